@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import quality, sales, staging
+from orderlake.operators import analytics, audits, fulfilment, quality, sales, sketches, staging
 from orderlake.plans.context import Tables
 
 
@@ -171,3 +171,146 @@ def quality_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_failures(quality_results(spark, source_dir))
+
+
+# Rankings, running figures and customer behaviour
+def seller_sales_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.seller_sales_rank(t.stg("orders"), t.stg("order_items"))
+
+
+def top_sellers_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.top_sellers_per_category(
+        t.stg("orders"), t.stg("order_items"), t.stg("products"), t.stg("category_translation")
+    )
+
+
+def daily_sales_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.daily_sales_running_total(t.stg("orders"), t.stg("order_items"))
+
+
+def daily_sales_moving_avg_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.daily_sales_moving_avg_7d(t.stg("orders"), t.stg("order_items"))
+
+
+def category_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.category_monthly_share(
+        t.stg("orders"), t.stg("order_items"), t.stg("products"), t.stg("category_translation")
+    )
+
+
+def seller_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.seller_concentration(t.stg("orders"), t.stg("order_items"))
+
+
+def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.repeat_customers(t.stg("orders"), t.stg("customers"))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.customer_rfm(t.stg("orders"), t.stg("order_items"), t.stg("customers"))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.cohort_retention(t.stg("orders"), t.stg("customers"))
+
+
+def active_sellers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.active_sellers_monthly(t.stg("orders"), t.stg("order_items"))
+
+
+def new_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return analytics.new_customers_monthly(t.stg("orders"), t.stg("customers"))
+
+
+# Fulfilment
+def delivery_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fulfilment.delivery_times(Tables(spark, source_dir).stg("orders"))
+
+
+def late_delivery_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return fulfilment.late_delivery_by_seller(t.stg("orders"), t.stg("order_items"))
+
+
+def late_delivery_by_customer_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return fulfilment.late_delivery_by_customer_state(t.stg("orders"), t.stg("customers"))
+
+
+def shipping_limit_misses(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return fulfilment.shipping_limit_misses(t.stg("orders"), t.stg("order_items"))
+
+
+# Audits
+def orphan_item_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return audits.orphan_item_rows(t.stg("order_items"), t.stg("orders"), t.stg("products"), t.stg("sellers"))
+
+
+def duplicate_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_order_keys(Tables(spark, source_dir).stg("orders"))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return audits.payment_reconciliation(t.stg("order_items"), t.stg("payments"))
+
+
+def order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.order_status_counts(Tables(spark, source_dir).stg("orders"))
+
+
+def lifecycle_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.lifecycle_anomalies(Tables(spark, source_dir).stg("orders"))
+
+
+def staging_cast_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return audits.staging_cast_audit({n: t.raw(n) for n in ("orders", "order_items", "products", "customers", "sellers", "payments")})
+
+
+def catalog_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return audits.catalog_completeness(t.stg("products"), t.stg("category_translation"))
+
+
+def translation_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.translation_conflicts(Tables(spark, source_dir).stg("category_translation"))
+
+
+def place_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return audits.place_name_variants(t.raw("customers"), t.raw("sellers"))
+
+
+# Sketches
+def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return sketches.approx_daily_customers(t.stg("orders"), t.stg("customers"))
+
+
+def approx_seller_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return sketches.approx_seller_customers(t.stg("orders"), t.stg("order_items"), t.stg("customers"))
+
+
+def approx_delivery_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return sketches.approx_delivery_percentiles(t.stg("orders"), t.stg("customers"))
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return sketches.heavy_hitter_products(t.stg("orders"), t.stg("order_items"))
