@@ -5,6 +5,11 @@ yields a typed value or fails the job with an error that names the column
 and the offending text. The checks do not depend on the session's ANSI
 setting: each one tries the cast and raises when a non-NULL input gives no
 value, so bad input never turns silently into NULL.
+
+Conversions are written as Spark SQL expression text. A whole staging
+projection is then handed to the JVM in one ``selectExpr`` call, which
+keeps plan construction cheap even for wide tables; the ``Column`` forms
+below wrap the same text.
 """
 
 from __future__ import annotations
@@ -26,67 +31,115 @@ ISO_TIMESTAMP_PATTERN = (
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def blank_to_null(c: Column) -> Column:
-    """Only the empty string becomes NULL; nothing is trimmed."""
-    return F.nullif(c, F.lit(""))
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(column: str) -> str:
+    """A back-quoted column reference."""
+    return "`" + column.replace("`", "``") + "`"
+
 
+def blank_to_null_sql(column: str) -> str:
+    return f"nullif({sql_name(column)}, '')"
 
-def _fail(kind: str, column: str, text: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(f"cannot convert {column} to {kind}: '"), text, F.lit("'")))
 
+def _fail_sql(kind: str, column: str, text: str) -> str:
+    message = sql_string(f"cannot convert {column} to {kind}: ")
+    return f"CASE WHEN {text} IS NOT NULL THEN raise_error(concat({message}, {text})) END"
 
-def _checked(text: Column, value: Column, valid: Column, kind: str, column: str) -> Column:
-    return F.when(text.isNull(), F.lit(None)).when(valid & value.isNotNull(), value).otherwise(
-        _fail(kind, column, text)
-    )
 
+def _guarded(value: str, text: str, kind: str, column: str, pattern: str | None) -> str:
+    if pattern is not None:
+        value = f"CASE WHEN {text} RLIKE {sql_string(pattern)} THEN {value} END"
+    return f"coalesce({value}, {_fail_sql(kind, column, text)})"
 
-def strict_int(c: Column, column: str) -> Column:
+
+def strict_int_sql(column: str) -> str:
     """Integer literal, surrounding white space allowed; '40.0' fails."""
-    text = blank_to_null(c)
-    value = text.try_cast("int")
-    return _checked(text, value, F.lit(True), "integer", column).cast("int")
+    t = blank_to_null_sql(column)
+    return f"CAST({_guarded(f'try_cast({t} AS INT)', t, 'integer', column, None)} AS INT)"
 
 
-def rounded_int(c: Column, column: str) -> Column:
+def rounded_int_sql(column: str) -> str:
     """Decimal text rounded half away from zero: '40.5' gives 41, '-40.5' gives -41."""
-    text = blank_to_null(c)
-    value = text.try_cast("decimal(38,0)").try_cast("int")
-    return _checked(text, value, text.rlike(DECIMAL_PATTERN), "rounded integer", column).cast("int")
+    t = blank_to_null_sql(column)
+    v = f"try_cast(try_cast({t} AS DECIMAL(38,0)) AS INT)"
+    return f"CAST({_guarded(v, t, 'rounded integer', column, DECIMAL_PATTERN)} AS INT)"
 
 
-def money(c: Column, column: str) -> Column:
+def money_sql(column: str) -> str:
     """Decimal text rounded half away from zero to cents as decimal(10,2)."""
-    text = blank_to_null(c)
-    value = text.try_cast("decimal(10,2)")
-    return _checked(text, value, text.rlike(DECIMAL_PATTERN), "money", column).cast("decimal(10,2)")
+    t = blank_to_null_sql(column)
+    v = f"try_cast({t} AS DECIMAL(10,2))"
+    return f"CAST({_guarded(v, t, 'money', column, DECIMAL_PATTERN)} AS DECIMAL(10,2))"
 
 
-def timestamp_ntz(c: Column, column: str) -> Column:
+def timestamp_ntz_sql(column: str) -> str:
     """Zone-less ISO date or date-time; a date alone is midnight."""
-    text = blank_to_null(c)
-    value = text.try_cast("timestamp_ntz")
-    return _checked(text, value, text.rlike(ISO_TIMESTAMP_PATTERN), "timestamp", column).cast(
-        "timestamp_ntz"
-    )
+    t = blank_to_null_sql(column)
+    v = f"try_cast({t} AS TIMESTAMP_NTZ)"
+    return f"CAST({_guarded(v, t, 'timestamp', column, ISO_TIMESTAMP_PATTERN)} AS TIMESTAMP_NTZ)"
 
 
-def accepted(kind: str, c: Column) -> Column:
-    """True when non-empty text ``c`` converts under ``kind``; NULL for NULL or empty text.
+def accepted_sql(kind: str, column: str) -> str:
+    """TRUE when non-empty text converts under ``kind``; NULL for NULL or empty text.
 
     Used by the cast audit to count rejected values without failing.
     """
     from orderlake import schemas as S
 
-    text = blank_to_null(c)
+    t = blank_to_null_sql(column)
     if kind == S.STRICT_INT:
-        ok = text.try_cast("int").isNotNull()
+        ok = f"try_cast({t} AS INT) IS NOT NULL"
     elif kind == S.ROUNDED_INT:
-        ok = text.rlike(DECIMAL_PATTERN) & text.try_cast("decimal(38,0)").try_cast("int").isNotNull()
+        ok = f"({t} RLIKE {sql_string(DECIMAL_PATTERN)} AND try_cast(try_cast({t} AS DECIMAL(38,0)) AS INT) IS NOT NULL)"
     elif kind == S.MONEY:
-        ok = text.rlike(DECIMAL_PATTERN) & text.try_cast("decimal(10,2)").isNotNull()
+        ok = f"({t} RLIKE {sql_string(DECIMAL_PATTERN)} AND try_cast({t} AS DECIMAL(10,2)) IS NOT NULL)"
     elif kind == S.TIMESTAMP:
-        ok = text.rlike(ISO_TIMESTAMP_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
+        ok = f"({t} RLIKE {sql_string(ISO_TIMESTAMP_PATTERN)} AND try_cast({t} AS TIMESTAMP_NTZ) IS NOT NULL)"
     else:
-        ok = F.lit(True)
-    return F.when(text.isNotNull(), ok)
+        ok = "TRUE"
+    return f"CASE WHEN {t} IS NOT NULL THEN {ok} END"
+
+
+def conversion_sql(kind: str, column: str) -> str:
+    """SQL text converting raw text column ``column`` by staging kind ``kind``."""
+    from orderlake import schemas as S
+
+    if kind == S.TEXT:
+        return sql_name(column)
+    if kind == S.BLANK_TO_NULL:
+        return blank_to_null_sql(column)
+    if kind == S.TIMESTAMP:
+        return timestamp_ntz_sql(column)
+    if kind == S.STRICT_INT:
+        return strict_int_sql(column)
+    if kind == S.ROUNDED_INT:
+        return rounded_int_sql(column)
+    if kind == S.MONEY:
+        return money_sql(column)
+    raise ValueError(f"unknown conversion kind: {kind}")
+
+
+# Column forms, for use on any DataFrame column by name.
+def blank_to_null(c: Column) -> Column:
+    """Only the empty string becomes NULL; nothing is trimmed."""
+    return F.nullif(c, F.lit(""))
+
+
+def strict_int(column: str) -> Column:
+    return F.expr(strict_int_sql(column))
+
+
+def rounded_int(column: str) -> Column:
+    return F.expr(rounded_int_sql(column))
+
+
+def money(column: str) -> Column:
+    return F.expr(money_sql(column))
+
+
+def timestamp_ntz(column: str) -> Column:
+    return F.expr(timestamp_ntz_sql(column))

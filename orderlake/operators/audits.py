@@ -99,21 +99,17 @@ def staging_cast_audit(raw: dict[str, DataFrame]) -> DataFrame:
         if not converted or table not in raw:
             continue
         aggs = []
-        for c in converted:
-            ok = casts.accepted(c.kind, F.col(c.source))
-            aggs.append(F.count_if(ok == F.lit(False)).alias(f"bad__{c.source}"))
-            aggs.append(F.count_if(casts.blank_to_null(F.col(c.source)).isNull()).alias(f"null__{c.source}"))
-        counted = raw[table].agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(f"raw_{table}").alias("table_name"),
-                F.lit(c.source).alias("column_name"),
-                F.col(f"bad__{c.source}").cast("bigint").alias("bad_values"),
-                F.col(f"null__{c.source}").cast("bigint").alias("null_values"),
+        rows = []
+        for i, c in enumerate(converted):
+            aggs.append(F.expr(f"count_if(({casts.accepted_sql(c.kind, c.source)}) = FALSE)").alias(f"bad{i}"))
+            aggs.append(F.expr(f"count_if({casts.blank_to_null_sql(c.source)} IS NULL)").alias(f"null{i}"))
+            rows.append(
+                f"named_struct('table_name', {casts.sql_string('raw_' + table)}, "
+                f"'column_name', {casts.sql_string(c.source)}, "
+                f"'bad_values', CAST(bad{i} AS BIGINT), 'null_values', CAST(null{i} AS BIGINT))"
             )
-            for c in converted
-        ]
-        frames.append(counted.select(F.inline(F.array(*rows))))
+        counted = raw[table].agg(*aggs)
+        frames.append(counted.selectExpr(f"inline(array({', '.join(rows)}))"))
     return reduce(DataFrame.unionByName, frames)
 
 

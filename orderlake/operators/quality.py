@@ -24,11 +24,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 from orderlake.functions.aggregates import SUM_TYPE
+from orderlake.functions.casts import sql_name, sql_string
 from orderlake.operators.sales import delivered_pairs
 
 CHECK_COLUMNS = ("check_name", "failed_count", "actual_value", "expected_condition")
@@ -79,35 +80,29 @@ NON_NEGATIVE: tuple[tuple[str, str, str], ...] = (
 TOTALS_TOLERANCE = "0.01"
 
 
-def check_row(name: str | Column, failed: Column, actual: Column, expected: str | Column) -> Column:
-    return F.struct(
-        _as_column(name).alias("check_name"),
-        failed.cast("bigint").alias("failed_count"),
-        actual.cast("string").alias("actual_value"),
-        _as_column(expected).alias("expected_condition"),
+def check_row(name: str, failed: str, actual: str, expected: str) -> str:
+    """SQL struct of one check row; arguments are SQL expressions."""
+    return (
+        f"named_struct('check_name', {name}, 'failed_count', CAST({failed} AS BIGINT), "
+        f"'actual_value', CAST({actual} AS STRING), 'expected_condition', {expected})"
     )
 
 
-def _as_column(v: str | Column) -> Column:
-    return F.lit(v) if isinstance(v, str) else v
+def emit(one_row: DataFrame, rows: list[str]) -> DataFrame:
+    """Turn a one-row aggregate into one check row per SQL struct in ``rows``."""
+    return one_row.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
-def _sum_text(v: Column) -> Column:
-    # A missing sum prints as 0; others print with their two places.
-    return F.coalesce(v.cast("string"), F.lit("0"))
-
-
-def emit(one_row: DataFrame, rows: list[Column]) -> DataFrame:
-    """Turn a one-row aggregate into one check row per entry of ``rows``."""
-    return one_row.select(F.inline(F.array(*rows)))
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def _flag(condition: str) -> str:
+    return f"CASE WHEN {condition} THEN 1 ELSE 0 END"
 
 
-def _flag(condition: Column) -> Column:
-    return F.when(condition, F.lit(1)).otherwise(F.lit(0))
+def _text(n: str) -> str:
+    return f"CAST({n} AS STRING)"
 
 
 @dataclass(frozen=True)
@@ -132,69 +127,71 @@ def profile(raw: DataFrame | None, staged: DataFrame | None, metrics: TableMetri
     each side, the other counts look at staged rows only.
     """
     parts = []
-    staged_cols = staged.columns if staged is not None else []
+    fields = list(staged.schema.fields) if staged is not None else []
     if raw is not None:
         parts.append(
-            raw.select(
-                F.lit(True).alias("_raw"),
-                *[F.lit(None).cast(staged.schema[c].dataType).alias(c) for c in staged_cols],
+            raw.selectExpr(
+                "TRUE AS _raw",
+                *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {sql_name(f.name)}" for f in fields],
             )
         )
     if staged is not None:
-        parts.append(staged.select(F.lit(False).alias("_raw"), *staged_cols))
+        parts.append(staged.selectExpr("FALSE AS _raw", *[sql_name(f.name) for f in fields]))
     rows = union_all(parts)
-    is_staged = ~F.col("_raw")
-    aggs = [
-        F.count_if(F.col("_raw")).alias("raw_rows"),
-        F.count_if(is_staged).alias("staged_rows"),
-    ]
-    aggs += [F.count_if(is_staged & F.col(c).isNull()).alias(_metric("null", c)) for c in metrics.not_null]
-    aggs += [F.count_distinct(F.col(c)).alias(_metric("distinct", c)) for c in metrics.unique]
+    aggs = ["count_if(_raw) AS raw_rows", "count_if(NOT _raw) AS staged_rows"]
+    aggs += [f"count_if(NOT _raw AND {sql_name(c)} IS NULL) AS {_metric('null', c)}" for c in metrics.not_null]
+    aggs += [f"count(DISTINCT {sql_name(c)}) AS {_metric('distinct', c)}" for c in metrics.unique]
     aggs += [
-        F.count_distinct(F.when(is_staged, F.struct(*cols))).alias(_metric("distinct", *cols))
+        f"count(DISTINCT CASE WHEN NOT _raw THEN struct({', '.join(sql_name(c) for c in cols)}) END) "
+        f"AS {_metric('distinct', *cols)}"
         for cols in metrics.composite
     ]
-    aggs += [F.count_if(F.col(c) < 0).alias(_metric("negative", c)) for c in metrics.negative]
-    return rows.agg(*aggs)
+    aggs += [f"count_if({sql_name(c)} < 0) AS {_metric('negative', c)}" for c in metrics.negative]
+    return rows.selectExpr(*aggs)
 
 
 # Check-row builders over a profile row.
-def not_empty_row(layer: str, entity: str, count: Column) -> Column:
+def not_empty_row(layer: str, entity: str, count: str) -> str:
     return check_row(
-        f"{layer}.{entity}_not_empty", _flag(count == 0), count, f"{layer}.{entity} row count > 0"
+        sql_string(f"{layer}.{entity}_not_empty"),
+        _flag(f"{count} = 0"),
+        count,
+        sql_string(f"{layer}.{entity} row count > 0"),
     )
 
 
-def row_count_row(entity: str) -> Column:
-    raw, staged = F.col("raw_rows"), F.col("staged_rows")
+def row_count_row(entity: str) -> str:
     return check_row(
-        f"row_count.raw_{entity}_vs_staging_{entity}",
-        F.abs(raw - staged),
-        F.concat_ws("", F.lit("raw="), raw, F.lit(", staging="), staged),
-        f"raw.{entity} count = staging.stg_{entity} count",
+        sql_string(f"row_count.raw_{entity}_vs_staging_{entity}"),
+        "abs(raw_rows - staged_rows)",
+        f"concat('raw=', {_text('raw_rows')}, ', staging=', {_text('staged_rows')})",
+        sql_string(f"raw.{entity} count = staging.stg_{entity} count"),
     )
 
 
-def not_null_row(entity: str, column: str) -> Column:
-    n = F.col(_metric("null", column))
+def not_null_row(entity: str, column: str) -> str:
+    n = _metric("null", column)
     return check_row(
-        f"null_check.stg_{entity}_{column}", n, n, f"staging.stg_{entity}.{column} IS NOT NULL"
+        sql_string(f"null_check.stg_{entity}_{column}"),
+        n,
+        n,
+        sql_string(f"staging.stg_{entity}.{column} IS NOT NULL"),
     )
 
 
-def unique_row(entity: str, cols: tuple[str, ...], key_name: str | None = None) -> Column:
-    total, distinct = F.col("staged_rows"), F.col(_metric("distinct", *cols))
+def unique_row(entity: str, cols: tuple[str, ...], key_name: str | None = None) -> str:
+    distinct = _metric("distinct", *cols)
     return check_row(
-        f"duplicate_check.stg_{entity}_{key_name or cols[0]}",
-        total - distinct,
-        F.concat_ws("", F.lit("total="), total, F.lit(", distinct="), distinct),
-        f"{' + '.join(cols)} should be unique in staging.stg_{entity}",
+        sql_string(f"duplicate_check.stg_{entity}_{key_name or cols[0]}"),
+        f"staged_rows - {distinct}",
+        f"concat('total=', {_text('staged_rows')}, ', distinct=', {_text(distinct)})",
+        sql_string(f"{' + '.join(cols)} should be unique in staging.stg_{entity}"),
     )
 
 
-def non_negative_row(name: str, entity: str, column: str) -> Column:
-    n = F.col(_metric("negative", column))
-    return check_row(name, n, n, f"staging.stg_{entity}.{column} >= 0")
+def non_negative_row(name: str, entity: str, column: str) -> str:
+    n = _metric("negative", column)
+    return check_row(sql_string(name), n, n, sql_string(f"staging.stg_{entity}.{column} >= 0"))
 
 
 def suite_metrics() -> dict[str, TableMetrics]:
@@ -213,7 +210,7 @@ def suite_metrics() -> dict[str, TableMetrics]:
 
 def reference_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
     """Child rows whose key has no parent row; a NULL key is an orphan."""
-    p = parent.select(F.col(parent_key or key).alias(key))
+    p = parent.selectExpr(f"{sql_name(parent_key or key)} AS {sql_name(key)}")
     return child.join(p, key, "left_anti")
 
 
@@ -222,45 +219,38 @@ def check_references(staged: dict[str, DataFrame], refs=REFERENCES) -> DataFrame
     frames = []
     for child, key, parent in refs:
         orphans = reference_orphans(staged[child].select(key), key, staged[parent])
-        n = F.col("n")
-        frames.append(
-            emit(
-                orphans.agg(F.count(F.lit(1)).alias("n")),
-                [
-                    check_row(
-                        f"referential_check.{child}_{key}_exists_in_{parent}",
-                        n,
-                        n,
-                        f"Every {child}.{key} should exist in {parent}",
-                    )
-                ],
-            )
+        row = check_row(
+            sql_string(f"referential_check.{child}_{key}_exists_in_{parent}"),
+            "n",
+            "n",
+            sql_string(f"Every {child}.{key} should exist in {parent}"),
         )
+        frames.append(emit(orphans.selectExpr("count(*) AS n"), [row]))
     return union_all(frames)
 
 
 def totals_row_frame(orders: DataFrame, items: DataFrame, daily: DataFrame, tolerance: str = TOTALS_TOLERANCE) -> DataFrame:
-    """Reconcile delivered item sales (all delivered pairs) with the daily mart total."""
-    pairs = delivered_pairs(orders, items).select(
-        F.col("price").cast(SUM_TYPE).alias("s"), F.lit(None).cast(SUM_TYPE).alias("m")
-    )
-    mart = daily.select(F.lit(None).cast(SUM_TYPE).alias("s"), F.col("total_sales").cast(SUM_TYPE).alias("m"))
-    sums = pairs.unionByName(mart).agg(
-        F.round(F.sum("s"), 2).alias("s"), F.round(F.sum("m"), 2).alias("m")
+    """Reconcile delivered item sales (all delivered pairs) with the daily mart total.
+
+    Both sums come from one aggregation over the stacked sides; a missing
+    sum prints as 0, others with their two places.
+    """
+    pairs = delivered_pairs(orders, items).selectExpr(
+        f"CAST(price AS {SUM_TYPE}) AS s", f"CAST(NULL AS {SUM_TYPE}) AS m"
     )
-    s, m = F.col("s"), F.col("m")
-    diff = F.abs(F.coalesce(s, F.lit(0)) - F.coalesce(m, F.lit(0)))
-    return emit(
-        sums,
-        [
-            check_row(
-                "reconciliation.staging_sales_vs_mart_daily_sales",
-                _flag(diff > F.lit(tolerance).cast("decimal(10,2)")),
-                F.concat(F.lit("staging_total="), _sum_text(s), F.lit(", mart_total="), _sum_text(m)),
-                "Delivered order item sales total should match mart.daily_sales total_sales",
-            )
-        ],
+    mart = daily.selectExpr(f"CAST(NULL AS {SUM_TYPE}) AS s", f"CAST(total_sales AS {SUM_TYPE}) AS m")
+    sums = pairs.unionByName(mart).selectExpr("round(sum(s), 2) AS s", "round(sum(m), 2) AS m")
+    row = check_row(
+        sql_string("reconciliation.staging_sales_vs_mart_daily_sales"),
+        _flag(f"abs(coalesce(s, 0) - coalesce(m, 0)) > CAST({sql_string(tolerance)} AS DECIMAL(10,2))"),
+        "concat('staging_total=', coalesce(CAST(s AS STRING), '0'), ', mart_total=', coalesce(CAST(m AS STRING), '0'))",
+        sql_string("Delivered order item sales total should match mart.daily_sales total_sales"),
     )
+    return emit(sums, [row])
+
+
+def mart_not_empty(name: str, mart: DataFrame) -> DataFrame:
+    return emit(mart.selectExpr("count(*) AS n"), [not_empty_row(S.MART, name, "n")])
 
 
 class Suite:
@@ -279,10 +269,8 @@ class Suite:
         return self._profiles[entity]
 
     def not_empty(self) -> DataFrame:
-        frames = [emit(self.profile(t), [not_empty_row(S.RAW, t, F.col("raw_rows"))]) for t in S.TABLES]
-        for m in S.MARTS:
-            counted = self.marts[m].agg(F.count(F.lit(1)).alias("n"))
-            frames.append(emit(counted, [not_empty_row(S.MART, m, F.col("n"))]))
+        frames = [emit(self.profile(t), [not_empty_row(S.RAW, t, "raw_rows")]) for t in S.TABLES]
+        frames += [mart_not_empty(m, self.marts[m]) for m in S.MARTS]
         return union_all(frames)
 
     def row_count(self) -> DataFrame:
@@ -312,9 +300,9 @@ class Suite:
         Check rows of the same table come from the same profile row, so each
         table is aggregated once however many checks read it.
         """
-        per_table: dict[str, list[Column]] = {t: [] for t in S.TABLES}
+        per_table: dict[str, list[str]] = {t: [] for t in S.TABLES}
         for t in S.TABLES:
-            per_table[t].append(not_empty_row(S.RAW, t, F.col("raw_rows")))
+            per_table[t].append(not_empty_row(S.RAW, t, "raw_rows"))
             per_table[t].append(row_count_row(t))
         for t, c in NOT_NULL_KEYS:
             per_table[t].append(not_null_row(t, c))
@@ -326,9 +314,7 @@ class Suite:
             per_table[t].append(non_negative_row(n, t, c))
         frames = [emit(self.profile(t), rows) for t, rows in per_table.items()]
         frames.append(self.references())
-        for m in S.MARTS:
-            counted = self.marts[m].agg(F.count(F.lit(1)).alias("n"))
-            frames.append(emit(counted, [not_empty_row(S.MART, m, F.col("n"))]))
+        frames += [mart_not_empty(m, self.marts[m]) for m in S.MARTS]
         frames.append(self.totals())
         return with_status(union_all(frames))
 
@@ -342,9 +328,8 @@ def payment_key_check(staged_payments: DataFrame) -> DataFrame:
 
 def with_status(results: DataFrame) -> DataFrame:
     """Add ``status`` last: PASS when nothing failed, else FAIL."""
-    return results.select(
-        *CHECK_COLUMNS,
-        F.when(F.col("failed_count") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)).alias("status"),
+    return results.selectExpr(
+        *CHECK_COLUMNS, f"CASE WHEN failed_count = 0 THEN '{PASS}' ELSE '{FAIL}' END AS status"
     )
 
 

@@ -14,32 +14,20 @@ partial aggregation drops repeats before they cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderlake import schemas as S
 from orderlake.functions import casts
 
 
-def convert(kind: str, c: Column, column: str) -> Column:
-    if kind == S.TEXT:
-        return c
-    if kind == S.BLANK_TO_NULL:
-        return casts.blank_to_null(c)
-    if kind == S.TIMESTAMP:
-        return casts.timestamp_ntz(c, column)
-    if kind == S.STRICT_INT:
-        return casts.strict_int(c, column)
-    if kind == S.ROUNDED_INT:
-        return casts.rounded_int(c, column)
-    if kind == S.MONEY:
-        return casts.money(c, column)
-    raise ValueError(f"unknown conversion kind: {kind}")
+def conversion_exprs(spec: tuple[S.StagedColumn, ...]) -> list[str]:
+    """SQL expressions converting raw columns by ``spec``, named by their targets."""
+    return [f"{casts.conversion_sql(c.kind, c.source)} AS {casts.sql_name(c.target)}" for c in spec]
 
 
 def typed(raw: DataFrame, spec: tuple[S.StagedColumn, ...]) -> DataFrame:
     """Convert the columns of ``raw`` by ``spec`` without de-duplicating."""
-    return raw.select(*[convert(c.kind, F.col(c.source), c.source).alias(c.target) for c in spec])
+    return raw.selectExpr(*conversion_exprs(spec))
 
 
 def stage(raw: DataFrame, spec: tuple[S.StagedColumn, ...]) -> DataFrame:

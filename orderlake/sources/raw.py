@@ -11,9 +11,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from orderlake import schemas as S
+from orderlake.functions.casts import sql_name
 
 
 def raw_path(source_dir: str, table: str) -> str:
@@ -22,7 +21,7 @@ def raw_path(source_dir: str, table: str) -> str:
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Project ``df`` onto the declared raw layout of ``table``."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in S.RAW_COLUMNS[table]])
+    return df.selectExpr(*[f"CAST({sql_name(c)} AS STRING) AS {sql_name(c)}" for c in S.RAW_COLUMNS[table]])
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

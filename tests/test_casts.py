@@ -14,13 +14,13 @@ from orderlake.functions.aggregates import mean_2dp
 
 def convert(spark, fn, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
-    return [r[0] for r in df.select(fn(F.col("s"), "s")).collect()]
+    return [r[0] for r in df.select(fn("s")).collect()]
 
 
 def fails(spark, fn, value):
     df = spark.createDataFrame([(value,)], "s string")
     with pytest.raises(Exception):
-        df.select(fn(F.col("s"), "s")).collect()
+        df.select(fn("s")).collect()
 
 
 def test_blank_to_null_keeps_spaces(spark):
