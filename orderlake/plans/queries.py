@@ -314,3 +314,18 @@ def approx_delivery_percentiles(spark: SparkSession, source_dir: str) -> DataFra
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return sketches.heavy_hitter_products(t.stg("orders"), t.stg("order_items"))
+
+
+# Loading and layered refresh
+def raw_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.sources.csv_export import load_counts
+
+    return load_counts(Tables(spark, source_dir).all_raw())
+
+
+def full_refresh(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild every layer into ``store_root`` (default: a new folder under the checkpoint folder)."""
+    from orderlake.plans import refresh
+    from orderlake.sources import files
+
+    return refresh.full_refresh(spark, source_dir, store_root or files.scratch_dir(spark, "refresh"))
