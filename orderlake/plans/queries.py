@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import analytics, audits, fulfilment, quality, sales, sketches, staging
+from orderlake.operators import (
+    analytics,
+    audits,
+    fulfilment,
+    graph,
+    mining,
+    models,
+    quality,
+    sales,
+    sketches,
+    staging,
+)
 from orderlake.plans.context import Tables
 
 
@@ -329,3 +340,51 @@ def full_refresh(spark: SparkSession, source_dir: str, store_root: str | None =
     from orderlake.sources import files
 
     return refresh.full_refresh(spark, source_dir, store_root or files.scratch_dir(spark, "refresh"))
+
+
+# Basket mining and graphs
+def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return mining.product_pair_cooccurrence(t.stg("orders"), t.stg("order_items"))
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return mining.frequent_product_sets(t.stg("orders"), t.stg("order_items"))
+
+
+def category_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return mining.category_association_rules(
+        t.stg("orders"), t.stg("order_items"), t.stg("products"), t.stg("category_translation")
+    )
+
+
+def seller_buyer_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return graph.seller_buyer_components(t.stg("orders"), t.stg("order_items"), t.stg("customers"))
+
+
+# Models
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return models.customer_segments(t.stg("orders"), t.stg("order_items"), t.stg("customers"))
+
+
+def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return models.delivery_days_model(
+        t.stg("orders"), t.stg("order_items"), t.stg("products"), t.stg("customers"), t.stg("sellers")
+    )
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return models.late_delivery_classifier(
+        t.stg("orders"), t.stg("order_items"), t.stg("products"), t.stg("customers"), t.stg("sellers")
+    )
+
+
+def daily_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return models.daily_sales_forecast(t.stg("orders"), t.stg("order_items"))
