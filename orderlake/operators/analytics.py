@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from orderlake.functions.aggregates import SUM_TYPE, exact_sum, ratio
 from orderlake.functions.ranking import descending_rank, prefix_sums, top_k_with_ties
 from orderlake.operators.sales import (
+    DAILY_CTE,
+    DELIVERED_PAIRS_CTE,
+    LABELLED_PAIRS_CTE,
     daily_sales,
     delivered_orders,
     delivered_pairs,
     with_category,
 )
+from orderlake.operators.staging import with_staged
 
 
 def _month(ts: str = "order_purchase_timestamp"):
@@ -241,3 +245,134 @@ def new_customers_monthly(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """People buying per purchase month, and how many buy for the first time."""
     po = delivered_person_orders(orders, customers, require_purchase_time=True)
     return _first_and_active(po, "customer_unique_id", "active_customers", "new_customers")
+
+
+# DuckDB statements of the same results, over the raw tables and the staging CTEs.
+_PERSON_ORDERS_CTE = """
+persons AS (SELECT DISTINCT customer_id, customer_unique_id FROM stg_customers WHERE customer_unique_id IS NOT NULL),
+person_orders AS (
+  SELECT o.order_id, o.order_purchase_timestamp, p.customer_unique_id
+  FROM stg_orders o JOIN persons p ON o.customer_id = p.customer_id
+  WHERE o.order_status = 'delivered')
+"""
+
+SELLER_SALES_RANK_SQL = with_staged(
+    f""", {DELIVERED_PAIRS_CTE},
+totals AS (SELECT seller_id, CAST(sum(price) AS DECIMAL(20, 2)) AS total_sales FROM pairs GROUP BY seller_id),
+grand AS (SELECT sum(total_sales) AS g FROM totals)
+SELECT t.seller_id, t.total_sales,
+  CASE WHEN t.total_sales IS NOT NULL THEN
+    CAST(1 + (SELECT count(*) FROM totals u WHERE u.total_sales > t.total_sales) AS BIGINT) END AS sales_rank,
+  CASE WHEN g <> 0 THEN CAST(t.total_sales AS DOUBLE) / CAST(g AS DOUBLE) END AS sales_share
+FROM totals t, grand"""
+)
+
+TOP_SELLERS_PER_CATEGORY_SQL = with_staged(
+    f""", {DELIVERED_PAIRS_CTE}, {LABELLED_PAIRS_CTE},
+totals AS (
+  SELECT category AS product_category_name, seller_id, CAST(sum(price) AS DECIMAL(20, 2)) AS total_sales
+  FROM labelled GROUP BY 1, 2),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY product_category_name ORDER BY total_sales DESC) AS seller_rank
+  FROM totals WHERE total_sales IS NOT NULL)
+SELECT product_category_name, seller_id, total_sales, CAST(seller_rank AS BIGINT) AS seller_rank
+FROM ranked WHERE seller_rank <= 3"""
+)
+
+DAILY_SALES_RUNNING_TOTAL_SQL = with_staged(
+    f""", {DELIVERED_PAIRS_CTE}, {DAILY_CTE}
+SELECT order_date, total_sales,
+  CAST(sum(coalesce(total_sales, 0)) OVER (ORDER BY order_date) AS DECIMAL(20, 2)) AS cumulative_sales,
+  CAST(sum(order_count) OVER (ORDER BY order_date) AS BIGINT) AS cumulative_orders
+FROM daily ORDER BY order_date"""
+)
+
+# The moving average divides whole cents by 7 and rounds half away from
+# zero with integer arithmetic, so the check does not depend on floats.
+DAILY_SALES_MOVING_AVG_7D_SQL = with_staged(
+    f""", {DELIVERED_PAIRS_CTE}, {DAILY_CTE},
+windowed AS (
+  SELECT d.order_date, d.total_sales,
+    CAST((SELECT sum(coalesce(e.total_sales, 0)) FROM daily e
+          WHERE e.order_date BETWEEN d.order_date - INTERVAL 6 DAY AND d.order_date) * 100 AS HUGEINT) AS cents
+  FROM daily d)
+SELECT order_date, total_sales,
+  CAST(CAST(sign(cents) * ((2 * abs(cents) + 7) // 14) AS DECIMAL(20, 0)) * 0.01 AS DECIMAL(20, 2)) AS moving_avg_7d
+FROM windowed ORDER BY order_date"""
+)
+
+CATEGORY_MONTHLY_SHARE_SQL = with_staged(
+    f""", {DELIVERED_PAIRS_CTE}, {LABELLED_PAIRS_CTE},
+per AS (
+  SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month,
+    category AS product_category_name, CAST(sum(price) AS DECIMAL(20, 2)) AS total_sales
+  FROM labelled WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT order_month, product_category_name, total_sales,
+  CASE WHEN sum(total_sales) OVER (PARTITION BY order_month) <> 0 THEN
+    CAST(total_sales AS DOUBLE) / CAST(sum(total_sales) OVER (PARTITION BY order_month) AS DOUBLE) END AS month_share
+FROM per"""
+)
+
+SELLER_CONCENTRATION_SQL = with_staged(
+    f""", {DELIVERED_PAIRS_CTE},
+s AS (SELECT CAST(sum(price) AS DOUBLE) AS s FROM pairs GROUP BY seller_id HAVING sum(price) > 0)
+SELECT CAST(count(*) AS BIGINT) AS seller_count,
+  CASE WHEN sum(s) <> 0 THEN max(s) / sum(s) END AS top_seller_share,
+  CASE WHEN sum(s) <> 0 THEN sum(s * s) / (sum(s) * sum(s)) END AS hhi
+FROM s"""
+)
+
+REPEAT_CUSTOMERS_SQL = with_staged(
+    f""", {_PERSON_ORDERS_CTE}
+SELECT customer_unique_id, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+  min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
+FROM person_orders GROUP BY 1 HAVING count(DISTINCT order_id) >= 2"""
+)
+
+CUSTOMER_RFM_SQL = with_staged(
+    f""", {_PERSON_ORDERS_CTE},
+ref AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) AS d FROM stg_orders WHERE order_status = 'delivered'),
+po AS (
+  SELECT customer_unique_id, order_id, max(CAST(order_purchase_timestamp AS DATE)) AS day
+  FROM person_orders WHERE order_purchase_timestamp IS NOT NULL AND order_id IS NOT NULL GROUP BY 1, 2),
+val AS (SELECT order_id, sum(price) AS v FROM stg_order_items WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT customer_unique_id, CAST(datediff('day', max(day), (SELECT d FROM ref)) AS INTEGER) AS recency_days,
+  CAST(count(*) AS BIGINT) AS frequency, CAST(coalesce(sum(v), 0) AS DECIMAL(20, 2)) AS monetary
+FROM po LEFT JOIN val USING (order_id) GROUP BY 1"""
+)
+
+COHORT_RETENTION_SQL = with_staged(
+    f""", {_PERSON_ORDERS_CTE},
+pm AS (
+  SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m
+  FROM person_orders WHERE order_purchase_timestamp IS NOT NULL),
+first AS (SELECT customer_unique_id, min(m) AS cohort_month FROM pm GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT f.cohort_month,
+  CAST((year(pm.m) - year(f.cohort_month)) * 12 + month(pm.m) - month(f.cohort_month) AS INTEGER) AS months_since,
+  CAST(count(*) AS BIGINT) AS active, CAST(any_value(s.cohort_size) AS BIGINT) AS cohort_size
+FROM pm JOIN first f USING (customer_unique_id) JOIN sizes s ON s.cohort_month = f.cohort_month
+GROUP BY 1, 2"""
+)
+
+ACTIVE_SELLERS_MONTHLY_SQL = with_staged(
+    f""", {DELIVERED_PAIRS_CTE},
+sm AS (
+  SELECT DISTINCT seller_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month
+  FROM pairs WHERE order_purchase_timestamp IS NOT NULL AND seller_id IS NOT NULL),
+first AS (SELECT seller_id, min(order_month) AS f FROM sm GROUP BY 1)
+SELECT order_month, CAST(count(*) AS BIGINT) AS active_sellers,
+  CAST(count(*) FILTER (WHERE order_month = f) AS BIGINT) AS new_sellers
+FROM sm JOIN first USING (seller_id) GROUP BY 1 ORDER BY 1"""
+)
+
+NEW_CUSTOMERS_MONTHLY_SQL = with_staged(
+    f""", {_PERSON_ORDERS_CTE},
+pm AS (
+  SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month
+  FROM person_orders WHERE order_purchase_timestamp IS NOT NULL),
+first AS (SELECT customer_unique_id, min(order_month) AS f FROM pm GROUP BY 1)
+SELECT order_month, CAST(count(*) AS BIGINT) AS active_customers,
+  CAST(count(*) FILTER (WHERE order_month = f) AS BIGINT) AS new_customers
+FROM pm JOIN first USING (customer_unique_id) GROUP BY 1 ORDER BY 1"""
+)

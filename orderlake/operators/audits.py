@@ -16,6 +16,7 @@ from orderlake import schemas as S
 from orderlake.functions import casts
 from orderlake.functions.aggregates import SUM_TYPE
 from orderlake.operators.quality import reference_orphans
+from orderlake.operators.staging import with_staged
 
 
 def orphan_item_rows(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -181,3 +182,74 @@ def place_name_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
         )
         .where(F.size("variants") >= 2)
     )
+
+
+# DuckDB statements of the same results, over the raw tables and the staging CTEs.
+ORPHAN_ITEM_ROWS_SQL = with_staged(
+    """
+SELECT order_id, order_item_id, product_id, seller_id, price, 'order' AS missing FROM stg_order_items i
+WHERE NOT EXISTS (SELECT 1 FROM stg_orders o WHERE o.order_id = i.order_id)
+UNION ALL
+SELECT order_id, order_item_id, product_id, seller_id, price, 'product' FROM stg_order_items i
+WHERE NOT EXISTS (SELECT 1 FROM stg_products p WHERE p.product_id = i.product_id)
+UNION ALL
+SELECT order_id, order_item_id, product_id, seller_id, price, 'seller' FROM stg_order_items i
+WHERE NOT EXISTS (SELECT 1 FROM stg_sellers s WHERE s.seller_id = i.seller_id)"""
+)
+
+DUPLICATE_ORDER_KEYS_SQL = with_staged(
+    """
+SELECT order_id, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT order_status) AS BIGINT) AS status_count,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count
+FROM stg_orders WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+)
+
+PAYMENT_RECONCILIATION_SQL = with_staged(
+    """,
+i AS (SELECT order_id, coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS t
+      FROM stg_order_items WHERE order_id IS NOT NULL GROUP BY 1),
+p AS (SELECT order_id, coalesce(sum(payment_value), 0) AS t FROM stg_payments WHERE order_id IS NOT NULL GROUP BY 1),
+j AS (SELECT coalesce(i.order_id, p.order_id) AS order_id, CAST(coalesce(i.t, 0) AS DECIMAL(20, 2)) AS items_total,
+        CAST(coalesce(p.t, 0) AS DECIMAL(20, 2)) AS payments_total
+      FROM i FULL OUTER JOIN p ON i.order_id = p.order_id)
+SELECT order_id, items_total, payments_total, CAST(payments_total - items_total AS DECIMAL(21, 2)) AS difference
+FROM j WHERE abs(payments_total - items_total) > 0.01"""
+)
+
+ORDER_STATUS_COUNTS_SQL = with_staged(
+    """
+SELECT order_status, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS row_count
+FROM stg_orders GROUP BY 1"""
+)
+
+LIFECYCLE_ANOMALIES_SQL = with_staged(
+    """
+SELECT order_id, order_status, 'approved_before_purchase' AS anomaly FROM stg_orders
+WHERE order_approved_at < order_purchase_timestamp
+UNION ALL
+SELECT order_id, order_status, 'carrier_before_approval' FROM stg_orders
+WHERE order_delivered_carrier_date < order_approved_at
+UNION ALL
+SELECT order_id, order_status, 'delivered_before_carrier' FROM stg_orders
+WHERE order_delivered_customer_date < order_delivered_carrier_date"""
+)
+
+CATALOG_COMPLETENESS_SQL = with_staged(
+    """
+SELECT p.product_category_name, CAST(count(DISTINCT p.product_id) AS BIGINT) AS product_count,
+  CAST(count(DISTINCT CASE WHEN product_name_length IS NULL OR product_description_length IS NULL
+    OR product_photos_qty IS NULL OR product_weight_g IS NULL OR product_length_cm IS NULL
+    OR product_height_cm IS NULL OR product_width_cm IS NULL THEN p.product_id END) AS BIGINT) AS incomplete_count,
+  p.product_category_name IN (SELECT product_category_name FROM stg_category_translation
+    WHERE product_category_name IS NOT NULL) IS TRUE AS translated
+FROM stg_products p GROUP BY 1"""
+)
+
+TRANSLATION_CONFLICTS_SQL = with_staged(
+    """
+SELECT product_category_name, list_sort(list(DISTINCT product_category_name_english)) AS english_names,
+  CAST(count(DISTINCT product_category_name_english) AS BIGINT) AS name_count
+FROM stg_category_translation
+WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT product_category_name_english) >= 2"""
+)

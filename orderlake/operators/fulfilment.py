@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import ratio
 from orderlake.operators.sales import delivered_orders
+from orderlake.operators.staging import with_staged
 
 SECONDS_PER_DAY = 86400.0
 
@@ -79,3 +80,54 @@ def shipping_limit_misses(orders: DataFrame, items: DataFrame) -> DataFrame:
             F.count_if(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).alias("missed_count"),
         )
     )
+
+
+# DuckDB statements of the same results, over the raw tables and the staging CTEs.
+def _days_sql(start: str, end: str) -> str:
+    return f"(epoch({end}) - epoch({start})) / 86400.0"
+
+
+DELIVERY_TIMES_SQL = with_staged(
+    f"""
+SELECT order_id,
+  {_days_sql('order_purchase_timestamp', 'order_delivered_customer_date')} AS delivery_days,
+  {_days_sql('order_delivered_customer_date', 'order_estimated_delivery_date')} AS estimate_margin_days,
+  order_delivered_customer_date > order_estimated_delivery_date AS is_late
+FROM stg_orders
+WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+  AND order_delivered_customer_date IS NOT NULL"""
+)
+
+_LATENESS_SQL = """
+  CAST(count(DISTINCT order_id) AS BIGINT) AS delivered_orders,
+  CAST(count(DISTINCT CASE WHEN order_delivered_customer_date > order_estimated_delivery_date THEN order_id END)
+    AS BIGINT) AS late_orders,
+  CAST(count(DISTINCT CASE WHEN order_delivered_customer_date > order_estimated_delivery_date THEN order_id END)
+    AS DOUBLE) / NULLIF(count(DISTINCT order_id), 0) AS late_rate"""
+
+_JUDGED = """o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+  AND o.order_estimated_delivery_date IS NOT NULL"""
+
+LATE_DELIVERY_BY_SELLER_SQL = with_staged(
+    f"""
+SELECT seller_id, {_LATENESS_SQL}
+FROM (SELECT i.seller_id, o.order_id, o.order_delivered_customer_date, o.order_estimated_delivery_date
+      FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id WHERE {_JUDGED}) x
+GROUP BY 1"""
+)
+
+LATE_DELIVERY_BY_CUSTOMER_STATE_SQL = with_staged(
+    f"""
+SELECT c.customer_state, {_LATENESS_SQL}
+FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+WHERE {_JUDGED} GROUP BY 1"""
+)
+
+SHIPPING_LIMIT_MISSES_SQL = with_staged(
+    """
+SELECT i.seller_id, CAST(count(*) AS BIGINT) AS item_count,
+  CAST(count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS BIGINT) AS missed_count
+FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
+GROUP BY 1"""
+)

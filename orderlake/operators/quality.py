@@ -31,6 +31,7 @@ from orderlake import schemas as S
 from orderlake.functions.aggregates import SUM_TYPE
 from orderlake.functions.casts import sql_name, sql_string
 from orderlake.operators.sales import delivered_pairs
+from orderlake.operators.staging import with_staged
 
 CHECK_COLUMNS = ("check_name", "failed_count", "actual_value", "expected_condition")
 RESULT_COLUMNS = CHECK_COLUMNS + ("status",)
@@ -364,3 +365,162 @@ def standard_suite(raw: dict[str, DataFrame], staged: dict[str, DataFrame]) -> S
     }
     return Suite(raw, staged, marts)
 
+
+
+# DuckDB statements of the standard checks, over the raw tables and the staging CTEs.
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _check_sql(name: str, failed: str, actual: str, expected: str, source: str) -> str:
+    return (
+        f"SELECT {_q(name)} AS check_name, CAST({failed} AS BIGINT) AS failed_count, "
+        f"CAST({actual} AS VARCHAR) AS actual_value, {_q(expected)} AS expected_condition FROM {source}"
+    )
+
+
+def _mart_sources_sql() -> str:
+    from orderlake.operators.sales import DAILY_CTE, DELIVERED_PAIRS_CTE, LABELLED_PAIRS_CTE
+
+    return f""", {DELIVERED_PAIRS_CTE}, {LABELLED_PAIRS_CTE}, {DAILY_CTE},
+mart_counts AS (
+  SELECT (SELECT count(*) FROM daily) AS daily_sales,
+    (SELECT count(*) FROM (SELECT seller_id FROM pairs GROUP BY 1)) AS seller_order_summary,
+    (SELECT count(*) FROM (SELECT category FROM labelled GROUP BY 1)) AS category_sales_summary,
+    (SELECT count(*) FROM (SELECT p.payment_type FROM stg_payments p JOIN stg_orders o ON p.order_id = o.order_id
+       WHERE o.order_status = 'delivered' GROUP BY 1)) AS payment_type_summary)
+"""
+
+
+def _not_empty_sql() -> list[str]:
+    out = []
+    for t in S.TABLES:
+        n = f"(SELECT count(*) FROM raw_{t})"
+        out.append(_check_sql(f"raw.{t}_not_empty", f"CASE WHEN {n} = 0 THEN 1 ELSE 0 END", n, f"raw.{t} row count > 0", "(SELECT 1)"))
+    for m in S.MARTS:
+        out.append(
+            _check_sql(f"mart.{m}_not_empty", f"CASE WHEN {m} = 0 THEN 1 ELSE 0 END", m, f"mart.{m} row count > 0", "mart_counts")
+        )
+    return out
+
+
+def _row_count_sql() -> list[str]:
+    out = []
+    for t in S.TABLES:
+        r, s = f"(SELECT count(*) FROM raw_{t})", f"(SELECT count(*) FROM stg_{t})"
+        out.append(
+            _check_sql(
+                f"row_count.raw_{t}_vs_staging_{t}",
+                f"abs({r} - {s})",
+                f"'raw=' || {r} || ', staging=' || {s}",
+                f"raw.{t} count = staging.stg_{t} count",
+                "(SELECT 1)",
+            )
+        )
+    return out
+
+
+def _not_null_sql() -> list[str]:
+    return [
+        _check_sql(
+            f"null_check.stg_{t}_{c}",
+            f"count(*) FILTER (WHERE {c} IS NULL)",
+            f"count(*) FILTER (WHERE {c} IS NULL)",
+            f"staging.stg_{t}.{c} IS NOT NULL",
+            f"stg_{t}",
+        )
+        for t, c in NOT_NULL_KEYS
+    ]
+
+
+def _unique_sql(t: str, cols: tuple[str, ...], key_name: str) -> str:
+    distinct = f"count(DISTINCT {cols[0]})" if len(cols) == 1 else (
+        "count(DISTINCT struct_pack(" + ", ".join(f"{c} := {c}" for c in cols) + "))"
+    )
+    return _check_sql(
+        f"duplicate_check.stg_{t}_{key_name}",
+        f"count(*) - {distinct}",
+        f"'total=' || count(*) || ', distinct=' || {distinct}",
+        f"{' + '.join(cols)} should be unique in staging.stg_{t}",
+        f"stg_{t}",
+    )
+
+
+def _references_sql() -> list[str]:
+    out = []
+    for child, key, parent in REFERENCES:
+        n = f"count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM stg_{parent} p WHERE p.{key} = c.{key}))"
+        out.append(
+            _check_sql(
+                f"referential_check.{child}_{key}_exists_in_{parent}",
+                n,
+                n,
+                f"Every {child}.{key} should exist in {parent}",
+                f"stg_{child} c",
+            )
+        )
+    return out
+
+
+def _non_negative_sql() -> list[str]:
+    return [
+        _check_sql(name, f"count(*) FILTER (WHERE {c} < 0)", f"count(*) FILTER (WHERE {c} < 0)", f"staging.stg_{t}.{c} >= 0", f"stg_{t}")
+        for name, t, c in NON_NEGATIVE
+    ]
+
+
+def _totals_sql() -> str:
+    s = "(SELECT round(sum(price), 2) FROM pairs)"
+    m = "(SELECT round(sum(total_sales), 2) FROM daily)"
+    return _check_sql(
+        "reconciliation.staging_sales_vs_mart_daily_sales",
+        f"CASE WHEN abs(coalesce({s}, 0) - coalesce({m}, 0)) > 0.01 THEN 1 ELSE 0 END",
+        f"'staging_total=' || coalesce(CAST({s} AS VARCHAR), '0') || ', mart_total=' || coalesce(CAST({m} AS VARCHAR), '0')",
+        "Delivered order item sales total should match mart.daily_sales total_sales",
+        "(SELECT 1)",
+    )
+
+
+def _union_sql(parts: list[str]) -> str:
+    return with_staged(_mart_sources_sql() + "\n" + "\nUNION ALL\n".join(parts))
+
+
+CHECK_NOT_EMPTY_SQL = _union_sql(_not_empty_sql())
+CHECK_ROW_COUNT_SQL = _union_sql(_row_count_sql())
+CHECK_NOT_NULL_SQL = _union_sql(_not_null_sql())
+CHECK_UNIQUE_SQL = _union_sql([_unique_sql(t, (c,), c) for t, c in UNIQUE_KEYS])
+CHECK_UNIQUE_COMPOSITE_SQL = _union_sql([_unique_sql(t, cols, name) for t, cols, name in COMPOSITE_KEYS])
+CHECK_REFERENCES_SQL = _union_sql(_references_sql())
+CHECK_NON_NEGATIVE_SQL = _union_sql(_non_negative_sql())
+CHECK_TOTALS_SQL = _union_sql([_totals_sql()])
+CHECK_PAYMENT_KEY_SQL = _union_sql([_unique_sql(PAYMENT_KEY[0], PAYMENT_KEY[1], PAYMENT_KEY[2])])
+
+_ALL_CHECKS_SQL = (
+    _not_empty_sql()
+    + _row_count_sql()
+    + _not_null_sql()
+    + [_unique_sql(t, (c,), c) for t, c in UNIQUE_KEYS]
+    + [_unique_sql(t, cols, name) for t, cols, name in COMPOSITE_KEYS]
+    + _references_sql()
+    + _non_negative_sql()
+    + [_totals_sql()]
+)
+_RESULTS_CTE = "results AS (SELECT *, CASE WHEN failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM (" + (
+    "\nUNION ALL\n".join(_ALL_CHECKS_SQL)
+) + "))"
+
+QUALITY_RESULTS_SQL = with_staged(_mart_sources_sql() + ", " + _RESULTS_CTE + " SELECT * FROM results")
+QUALITY_REPORT_SQL = with_staged(
+    _mart_sources_sql() + ", " + _RESULTS_CTE
+    + " SELECT check_name, status, failed_count, actual_value, expected_condition FROM results"
+    + " ORDER BY CASE WHEN status = 'FAIL' THEN 0 ELSE 1 END, check_name"
+)
+QUALITY_STATUS_SUMMARY_SQL = with_staged(
+    _mart_sources_sql() + ", " + _RESULTS_CTE
+    + " SELECT status, CAST(count(*) AS BIGINT) AS check_count FROM results GROUP BY 1 ORDER BY 1"
+)
+QUALITY_FAILURES_SQL = with_staged(
+    _mart_sources_sql() + ", " + _RESULTS_CTE
+    + " SELECT check_name, failed_count, actual_value, expected_condition FROM results"
+    + " WHERE status = 'FAIL' ORDER BY check_name"
+)

@@ -6,7 +6,7 @@ and restates the job's definition independently of the Spark code.
 
 from __future__ import annotations
 
-from orderlake.operators import sales, staging
+from orderlake.operators import analytics, audits, fulfilment, quality, sales, staging
 
 ORACLE_SQL: dict[str, str] = {
     "stg_orders": staging.STG_ORDERS_SQL,
@@ -29,4 +29,39 @@ ORACLE_SQL: dict[str, str] = {
     "installments_summary": sales.INSTALLMENTS_SUMMARY_SQL,
     "product_weight_freight": sales.PRODUCT_WEIGHT_FREIGHT_SQL,
     "basket_size_distribution": sales.BASKET_SIZE_DISTRIBUTION_SQL,
+    "seller_sales_rank": analytics.SELLER_SALES_RANK_SQL,
+    "top_sellers_per_category": analytics.TOP_SELLERS_PER_CATEGORY_SQL,
+    "daily_sales_running_total": analytics.DAILY_SALES_RUNNING_TOTAL_SQL,
+    "daily_sales_moving_avg_7d": analytics.DAILY_SALES_MOVING_AVG_7D_SQL,
+    "category_monthly_share": analytics.CATEGORY_MONTHLY_SHARE_SQL,
+    "seller_concentration": analytics.SELLER_CONCENTRATION_SQL,
+    "repeat_customers": analytics.REPEAT_CUSTOMERS_SQL,
+    "customer_rfm": analytics.CUSTOMER_RFM_SQL,
+    "cohort_retention": analytics.COHORT_RETENTION_SQL,
+    "active_sellers_monthly": analytics.ACTIVE_SELLERS_MONTHLY_SQL,
+    "new_customers_monthly": analytics.NEW_CUSTOMERS_MONTHLY_SQL,
+    "delivery_times": fulfilment.DELIVERY_TIMES_SQL,
+    "late_delivery_by_seller": fulfilment.LATE_DELIVERY_BY_SELLER_SQL,
+    "late_delivery_by_customer_state": fulfilment.LATE_DELIVERY_BY_CUSTOMER_STATE_SQL,
+    "shipping_limit_misses": fulfilment.SHIPPING_LIMIT_MISSES_SQL,
+    "orphan_item_rows": audits.ORPHAN_ITEM_ROWS_SQL,
+    "duplicate_order_keys": audits.DUPLICATE_ORDER_KEYS_SQL,
+    "payment_reconciliation": audits.PAYMENT_RECONCILIATION_SQL,
+    "order_status_counts": audits.ORDER_STATUS_COUNTS_SQL,
+    "lifecycle_anomalies": audits.LIFECYCLE_ANOMALIES_SQL,
+    "catalog_completeness": audits.CATALOG_COMPLETENESS_SQL,
+    "translation_conflicts": audits.TRANSLATION_CONFLICTS_SQL,
+    "check_not_empty": quality.CHECK_NOT_EMPTY_SQL,
+    "check_row_count": quality.CHECK_ROW_COUNT_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "check_unique": quality.CHECK_UNIQUE_SQL,
+    "check_unique_composite": quality.CHECK_UNIQUE_COMPOSITE_SQL,
+    "check_references": quality.CHECK_REFERENCES_SQL,
+    "check_non_negative": quality.CHECK_NON_NEGATIVE_SQL,
+    "check_totals": quality.CHECK_TOTALS_SQL,
+    "check_payment_key": quality.CHECK_PAYMENT_KEY_SQL,
+    "quality_results": quality.QUALITY_RESULTS_SQL,
+    "quality_report": quality.QUALITY_REPORT_SQL,
+    "quality_status_summary": quality.QUALITY_STATUS_SUMMARY_SQL,
+    "quality_failures": quality.QUALITY_FAILURES_SQL,
 }
