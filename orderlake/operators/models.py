@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,14 +95,11 @@ def _feature_stages(extra_numeric: tuple[str, ...] = ()):
     return [*indexers, encoder, assembler]
 
 
-def delivery_days_model(
-    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
-) -> DataFrame:
-    """Held-out orders with actual and predicted days to delivery (gradient-boosted trees)."""
-    feats = order_features(orders, items, products, customers, sellers)
+def predict_held_out_days(feats: DataFrame) -> DataFrame:
+    """Fit a ridge regression of delivery days on the training orders; predict the held-out ones."""
     train, test = feats.where(~held_out()), feats.where(held_out())
     model = Pipeline(
-        stages=[*_feature_stages(), GBTRegressor(labelCol="delivery_days", maxIter=20, maxDepth=5, seed=SEED)]
+        stages=[*_feature_stages(("promised_days",)), LinearRegression(labelCol="delivery_days", regParam=0.1)]
     ).fit(train)
     return model.transform(test).select(
         "order_id",
@@ -111,6 +108,13 @@ def delivery_days_model(
     )
 
 
+def delivery_days_model(
+    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Held-out delivered orders with actual and predicted days to delivery."""
+    return predict_held_out_days(order_features(orders, items, products, customers, sellers))
+
+
 def late_delivery_classifier(
     orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:

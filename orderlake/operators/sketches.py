@@ -1,7 +1,8 @@
 """Approximate figures from mergeable sketches.
 
-Distinct buyers use HyperLogLog++ (``approx_count_distinct``) and
-percentiles use Spark's quantile summaries (``percentile_approx``). Both
+Distinct buyers use HyperLogLog sketches (``hll_sketch_agg``, whose
+list and set modes keep small groups exact) and percentiles use Spark's
+quantile summaries (``percentile_approx``). Both
 are partial aggregates that merge across tasks, so a hot day, seller or
 state costs one small sketch per task instead of a shuffle of its rows.
 """
@@ -15,18 +16,23 @@ from orderlake.operators.analytics import delivered_person_orders, persons
 from orderlake.operators.fulfilment import days_between
 from orderlake.operators.sales import delivered_orders, delivered_pairs
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every
-# group well within a 5% error bound.
-DISTINCT_RSD = 0.01
+# log2 of the sketch's register count: 2^14 registers give a relative
+# standard error near 0.8%, so every group stays well within 5%.
+SKETCH_LG_K = 14
 # Quantile accuracy: rank error at most n / PERCENTILE_ACCURACY.
 PERCENTILE_ACCURACY = 10000
 
 
+def distinct_estimate(column: str):
+    """Estimated number of distinct non-NULL values, rounded to a whole count."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))).cast("bigint")
+
+
 def approx_daily_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Estimated distinct buyers per purchase day over delivered orders."""
     po = delivered_person_orders(orders, customers, require_purchase_time=True)
     return po.groupBy(F.to_date("order_purchase_timestamp").alias("order_date")).agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("approx_customers")
+        distinct_estimate("customer_unique_id").alias("approx_customers")
     )
 
 
@@ -34,7 +40,7 @@ def approx_seller_customers(orders: DataFrame, items: DataFrame, customers: Data
     """Estimated distinct buyers per seller over delivered items."""
     pairs = delivered_pairs(orders, items, ("customer_id",)).join(persons(customers), "customer_id")
     return pairs.groupBy("seller_id").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("approx_customers")
+        distinct_estimate("customer_unique_id").alias("approx_customers")
     )
 
 
