@@ -68,7 +68,7 @@ def daily_sales_running_total(orders: DataFrame, items: DataFrame) -> DataFrame:
         "total_sales",
         F.col("cumulative_sales").cast(SUM_TYPE).alias("cumulative_sales"),
         F.col("cumulative_orders").cast("bigint").alias("cumulative_orders"),
-    ).orderBy("order_date")
+    )
 
 
 def daily_sales_moving_avg_7d(orders: DataFrame, items: DataFrame, days: int = 7) -> DataFrame:
@@ -91,7 +91,6 @@ def daily_sales_moving_avg_7d(orders: DataFrame, items: DataFrame, days: int = 7
             "total_sales",
             F.round(F.col("_window") / F.lit(days), 2).cast(SUM_TYPE).alias("moving_avg_7d"),
         )
-        .orderBy("order_date")
     )
 
 
@@ -229,7 +228,6 @@ def _first_and_active(pairs: DataFrame, who: str, active_name: str, new_name: st
             F.count(F.lit(1)).alias(active_name),
             F.count_if(F.col("order_month") == F.col("_first")).alias(new_name),
         )
-        .orderBy("order_month")
     )
 
 

@@ -108,10 +108,13 @@ def update_payment_summary(old: DataFrame, new_st: dict[str, DataFrame], st: dic
 class IncrementalStore:
     """Append-only staged history with one commit per applied batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parallel_writes = parallel_writes
+        self._schemas: dict[tuple[str, str], T.StructType] = {}
 
+    # Layout
     def _path(self, layer: str, name: str, batch_id: int | None = None) -> str:
         base = files.join(self.root, layer, name)
         return base if batch_id is None else files.join(base, f"batch={batch_id}")
@@ -120,33 +123,52 @@ class IncrementalStore:
         ids = [int(n) for n in files.list_names(self.spark, files.join(self.root, "_commits")) if n.isdigit()]
         return max(ids) if ids else None
 
-    def _history(self, layer: str, name: str, empty: DataFrame, upto: int | None) -> DataFrame:
-        path = self._path(layer, name)
-        if upto is None or not files.exists(self.spark, path):
-            return empty
-        df = self.spark.read.schema(empty.schema.add("batch", T.IntegerType())).parquet(path)
-        return df.where(F.col("batch") <= upto).drop("batch")
+    def _upto(self, upto: int | None) -> int | None:
+        return upto if upto is not None else self.committed()
 
+    # Schemas of empty tables, derived once from the jobs themselves
     def _empty_raw(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], S.raw_schema(table))
 
+    def _schema(self, layer: str, name: str) -> T.StructType:
+        key = (layer, name)
+        if key not in self._schemas:
+            if layer == "raw":
+                schema = S.raw_schema(name)
+            elif layer == "staging":
+                schema = staging.typed(self._empty_raw(name), S.STAGING_SPECS[name]).schema
+            else:
+                empty_st = {t: self._empty(("staging", t)) for t in S.TABLES}
+                schema = build_marts(empty_st)[name].schema
+            self._schemas[key] = schema
+        return self._schemas[key]
+
+    def _empty(self, key: tuple[str, str]) -> DataFrame:
+        return self.spark.createDataFrame([], self._schema(*key))
+
+    # Reading
+    def _history(self, layer: str, name: str, upto: int | None) -> DataFrame:
+        path = self._path(layer, name)
+        if upto is None or not files.exists(self.spark, path):
+            return self._empty((layer, name))
+        schema = T.StructType(list(self._schema(layer, name).fields) + [T.StructField("batch", T.IntegerType())])
+        df = self.spark.read.schema(schema).parquet(path)
+        return df.where(F.col("batch") <= upto).drop("batch")
+
     def raw(self, table: str, upto: int | None = None) -> DataFrame:
-        return self._history("raw", table, self._empty_raw(table), self._upto(upto))
+        """Raw rows of all batches up to ``upto`` (default: last commit)."""
+        return self._history("raw", table, self._upto(upto))
 
     def staged(self, table: str, upto: int | None = None) -> DataFrame:
-        return self._history("staging", table, staging.typed(self._empty_raw(table), S.STAGING_SPECS[table]), self._upto(upto))
-
-    def _upto(self, upto: int | None) -> int | None:
-        return upto if upto is not None else self.committed()
+        """Staged rows of all batches up to ``upto`` (default: last commit)."""
+        return self._history("staging", table, self._upto(upto))
 
     def mart(self, name: str, upto: int | None = None) -> DataFrame:
         """Mart snapshot as of batch ``upto`` (default: last commit)."""
-        empty_st = {t: staging.typed(self._empty_raw(t), S.STAGING_SPECS[t]) for t in S.TABLES}
-        empty = build_marts(empty_st)[name]
         v = self._upto(upto)
         if v is None:
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(self._path("mart", name, v))
+            return self._empty(("mart", name))
+        return self.spark.read.schema(self._schema("mart", name)).parquet(self._path("mart", name, v))
 
     def quality_results(self, upto: int | None = None) -> DataFrame:
         v = self._upto(upto)
@@ -154,6 +176,7 @@ class IncrementalStore:
             raise FileNotFoundError(f"no committed batch under {self.root}")
         return self.spark.read.parquet(self._path("quality", "results", v))
 
+    # Writing
     def apply(
         self,
         batch_id: int,
@@ -161,41 +184,55 @@ class IncrementalStore:
         marts: tuple[str, ...] = S.MARTS,
         with_quality: bool = True,
     ) -> bool:
-        """Apply one batch of raw rows; returns False when it was already committed."""
+        """Apply one batch of raw rows; returns False when it was already committed.
+
+        Tables are staged as concurrent jobs, then the mart snapshots are
+        written as concurrent jobs, then the checks; the commit marker
+        comes last.
+        """
+        from orderlake.concurrency import run_all
+
         last = self.committed()
         if last is not None and batch_id <= last:
             return False
-        new_st: dict[str, DataFrame] = {}
-        for t in S.TABLES:
-            if t in raw_batch:
+
+        def stage_table(t: str):
+            def task() -> None:
                 conform(raw_batch[t], t).write.mode("overwrite").parquet(self._path("raw", t, batch_id))
-                stored = self.spark.read.parquet(self._path("raw", t, batch_id))
+                stored = self.spark.read.schema(S.raw_schema(t)).parquet(self._path("raw", t, batch_id))
                 fresh = staging.stage_table(stored, t)
                 not_already(fresh, self.staged(t, upto=last)).write.mode("overwrite").parquet(
                     self._path("staging", t, batch_id)
                 )
-                new_st[t] = self.spark.read.parquet(self._path("staging", t, batch_id))
-            else:
-                new_st[t] = staging.typed(self._empty_raw(t), S.STAGING_SPECS[t])
-        st = {t: self._history_including(t, batch_id) for t in S.TABLES}
-        for name in marts:
-            snapshot = self._updated_mart(name, self.mart(name, upto=last), new_st, st)
-            snapshot.write.mode("overwrite").parquet(self._path("mart", name, batch_id))
+
+            return task
+
+        run_all({t: stage_table(t) for t in S.TABLES if t in raw_batch}, self.parallel_writes)
+        new_st = {
+            t: self.spark.read.schema(self._schema("staging", t)).parquet(self._path("staging", t, batch_id))
+            if t in raw_batch
+            else self._empty(("staging", t))
+            for t in S.TABLES
+        }
+        st = {t: self._history("staging", t, batch_id) for t in S.TABLES}
+
+        def snapshot(name: str):
+            def task() -> None:
+                fresh = self._updated_mart(name, self.mart(name, upto=last), new_st, st)
+                fresh.write.mode("overwrite").parquet(self._path("mart", name, batch_id))
+
+            return task
+
+        run_all({m: snapshot(m) for m in marts}, self.parallel_writes)
         if with_quality:
-            raw_all = {t: self._raw_including(t, batch_id) for t in S.TABLES}
-            mart_all = {m: self.mart(m, upto=batch_id) if m in marts else build_marts(st)[m] for m in S.MARTS}
+            raw_all = {t: self._history("raw", t, batch_id) for t in S.TABLES}
+            built = build_marts(st)
+            mart_all = {m: self.mart(m, upto=batch_id) if m in marts else built[m] for m in S.MARTS}
             results = quality.Suite(raw_all, st, mart_all).results()
             results.write.mode("overwrite").parquet(self._path("quality", "results", batch_id))
         files.create_text(self.spark, files.join(self.root, "_commits", str(batch_id)), "")
         return True
 
-    def _history_including(self, table: str, batch_id: int) -> DataFrame:
-        empty = staging.typed(self._empty_raw(table), S.STAGING_SPECS[table])
-        return self._history("staging", table, empty, batch_id)
-
-    def _raw_including(self, table: str, batch_id: int) -> DataFrame:
-        return self._history("raw", table, self._empty_raw(table), batch_id)
-
     @staticmethod
     def _updated_mart(name: str, old: DataFrame, new_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
         if name == "daily_sales":

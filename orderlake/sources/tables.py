@@ -39,9 +39,10 @@ KEYED_TABLES: dict[str, str] = {
 class LayerStore:
     """Versioned layers under ``root`` with atomic commit per layer."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parallel_writes = parallel_writes
 
     # Locations
     def _layer_dir(self, layer: str) -> str:
@@ -91,15 +92,24 @@ class LayerStore:
     ) -> int:
         """Write every frame into a new version, then commit it as the layer.
 
-        ``on_table_written(layer, table)`` is called after each table write;
-        if it (or a write) raises, the layer keeps its previous version.
+        Tables are written as concurrent jobs. ``on_table_written(layer,
+        table)`` is called after each table write; if it (or a write)
+        raises, the layer keeps its previous version.
         """
+        from orderlake.concurrency import run_all
+
         version = self._next_version(layer)
-        for table, df in frames.items():
-            path = files.join(self._version_dir(layer, version), table)
-            write_keyed(df, path, KEYED_TABLES.get(table) if layer == S.STAGING else None)
-            if on_table_written is not None:
-                on_table_written(layer, table)
+
+        def write(table: str, df: DataFrame) -> Callable[[], None]:
+            def task() -> None:
+                path = files.join(self._version_dir(layer, version), table)
+                write_keyed(df, path, KEYED_TABLES.get(table) if layer == S.STAGING else None)
+                if on_table_written is not None:
+                    on_table_written(layer, table)
+
+            return task
+
+        run_all({t: write(t, df) for t, df in frames.items()}, self.parallel_writes)
         payload = json.dumps({"version": version, "tables": sorted(frames)})
         files.create_text(self.spark, self._marker(layer, version), payload)
         return version
