@@ -24,6 +24,7 @@ from orderlake.operators.sales import (
     with_category,
 )
 from orderlake.operators.staging import with_staged
+from orderlake.session import checkpoint_dir
 
 
 def _month(ts: str = "order_purchase_timestamp"):
@@ -32,7 +33,11 @@ def _month(ts: str = "order_purchase_timestamp"):
 
 def seller_sales_rank(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Sellers by delivered sales: rank (ties share) and share of the grand total."""
-    totals = delivered_pairs(orders, items).groupBy("seller_id").agg(exact_sum("price").alias("total_sales"))
+    checkpoint_dir(orders.sparkSession)
+    # One row per seller, written once: the grand total and the ranks both read it.
+    totals = (
+        delivered_pairs(orders, items).groupBy("seller_id").agg(exact_sum("price").alias("total_sales")).checkpoint()
+    )
     grand = totals.agg(F.sum("total_sales")).scalar()
     ranked = descending_rank(totals, "total_sales", "sales_rank")
     return ranked.select(

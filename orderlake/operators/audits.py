@@ -15,19 +15,33 @@ from pyspark.sql import types as T
 from orderlake import schemas as S
 from orderlake.functions import casts
 from orderlake.functions.aggregates import SUM_TYPE
-from orderlake.operators.quality import reference_orphans
 from orderlake.operators.staging import with_staged
 
 
 def orphan_item_rows(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Staged item rows whose order, product or seller does not exist (NULL is missing)."""
+    """Staged item rows whose order, product or seller does not exist (NULL is missing).
+
+    One pass over the items: each is looked up in the distinct keys of the
+    three parents (left joins, so no row is multiplied), and the missing
+    references are exploded into rows.
+    """
     cols = ["order_id", "order_item_id", "product_id", "seller_id", "price"]
-    parts = [
-        reference_orphans(items.select(*cols), "order_id", orders).withColumn("missing", F.lit("order")),
-        reference_orphans(items.select(*cols), "product_id", products).withColumn("missing", F.lit("product")),
-        reference_orphans(items.select(*cols), "seller_id", sellers).withColumn("missing", F.lit("seller")),
-    ]
-    return reduce(DataFrame.unionByName, [p.select(*cols, "missing") for p in parts])
+
+    def keys(df: DataFrame, key: str, flag: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
+
+    looked_up = (
+        items.select(*cols)
+        .join(keys(orders, "order_id", "_has_order"), "order_id", "left")
+        .join(keys(products, "product_id", "_has_product"), "product_id", "left")
+        .join(keys(sellers, "seller_id", "_has_seller"), "seller_id", "left")
+    )
+    missing = F.array(
+        F.when(F.col("_has_order").isNull(), F.lit("order")),
+        F.when(F.col("_has_product").isNull(), F.lit("product")),
+        F.when(F.col("_has_seller").isNull(), F.lit("seller")),
+    )
+    return looked_up.select(*cols, F.explode(F.filter(missing, lambda m: m.isNotNull())).alias("missing"))
 
 
 def duplicate_order_keys(orders: DataFrame) -> DataFrame:

@@ -35,16 +35,24 @@ def label_baskets(orders: DataFrame, items: DataFrame, products: DataFrame, tran
     return pairs.select("order_id", F.col("category").alias("item")).distinct()
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def frequent_sets(baskets: DataFrame, min_orders: int, max_size: int | None = None) -> DataFrame:
     """Item sets contained in at least ``min_orders`` baskets.
 
-    ``baskets`` holds distinct (order_id, item) rows. Returns ``items``
-    (sorted array), ``set_size`` and ``order_count`` for every frequent set
-    up to ``max_size`` items.
+    ``baskets`` holds distinct (order_id, item) rows and is read twice, so
+    callers pass it materialized. Returns ``items`` (sorted array),
+    ``set_size`` and ``order_count`` for every frequent set up to
+    ``max_size`` items.
     """
     spark = baskets.sparkSession
     checkpoint_dir(spark)
-    frequent_items = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    frequent_items = (
+        baskets.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders).checkpoint()
+    )
     pruned = baskets.join(frequent_items.select("item"), "item", "left_semi").checkpoint()
     occurrences = pruned.select("order_id", F.array("item").alias("items"), F.col("item").alias("last"))
     level = frequent_items.select(F.array("item").alias("items"), F.col("n").alias("order_count"))
@@ -73,7 +81,9 @@ def frequent_sets(baskets: DataFrame, min_orders: int, max_size: int | None = No
 
 def product_pair_cooccurrence(orders: DataFrame, items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of distinct products bought together in at least ``min_orders`` delivered orders."""
-    sets = frequent_sets(product_baskets(orders, items), min_orders, max_size=2).where(F.col("set_size") == 2)
+    sets = frequent_sets(_materialized(product_baskets(orders, items)), min_orders, max_size=2).where(
+        F.col("set_size") == 2
+    )
     return sets.select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "order_count"
     )
@@ -81,7 +91,7 @@ def product_pair_cooccurrence(orders: DataFrame, items: DataFrame, min_orders: i
 
 def frequent_product_sets(orders: DataFrame, items: DataFrame, min_orders: int = 20) -> DataFrame:
     """Every product set contained in at least ``min_orders`` delivered orders."""
-    return frequent_sets(product_baskets(orders, items), min_orders).select(
+    return frequent_sets(_materialized(product_baskets(orders, items)), min_orders).select(
         F.col("items").alias("products"), "set_size", "order_count"
     )
 
@@ -99,7 +109,7 @@ def category_association_rules(
     delivered orders with at least one label; both directions of every
     label pair with at least ``min_orders`` joint orders are returned.
     """
-    baskets = label_baskets(orders, items, products, translation)
+    baskets = _materialized(label_baskets(orders, items, products, translation))
     n = baskets.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
     sets = frequent_sets(baskets, min_orders, max_size=2)
     singles = sets.where(F.col("set_size") == 1).select(F.col("items")[0].alias("label"), F.col("order_count").alias("n_label"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.analytics import customer_rfm
 from orderlake.operators.fulfilment import days_between
 from orderlake.operators.sales import daily_sales, delivered_orders
+from orderlake.session import checkpoint_dir
 
 HELD_OUT_BUCKETS = 5  # one bucket in five is held out
 SEED = 7
@@ -95,8 +96,15 @@ def _feature_stages(extra_numeric: tuple[str, ...] = ()):
     return [*indexers, encoder, assembler]
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write features once; estimators make several passes over their input."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def predict_held_out_days(feats: DataFrame) -> DataFrame:
     """Fit a ridge regression of delivery days on the training orders; predict the held-out ones."""
+    feats = _materialized(feats)
     train, test = feats.where(~held_out()), feats.where(held_out())
     model = Pipeline(
         stages=[*_feature_stages(("promised_days",)), LinearRegression(labelCol="delivery_days", regParam=0.1)]
@@ -119,8 +127,8 @@ def late_delivery_classifier(
     orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """Held-out delivered orders with the predicted chance of arriving after the estimate."""
-    feats = order_features(orders, items, products, customers, sellers).withColumn(
-        "label", F.col("is_late").cast("double")
+    feats = _materialized(
+        order_features(orders, items, products, customers, sellers).withColumn("label", F.col("is_late").cast("double"))
     )
     train, test = feats.where(~held_out()), feats.where(held_out())
     model = Pipeline(
@@ -142,7 +150,7 @@ def signed_log(c):
 
 def customer_segments(orders: DataFrame, items: DataFrame, customers: DataFrame, k: int = 4) -> DataFrame:
     """k-means segments of people over log-scaled recency, frequency and monetary value."""
-    rfm = customer_rfm(orders, items, customers)
+    rfm = _materialized(customer_rfm(orders, items, customers))
     logged = rfm.select(
         "*",
         signed_log(F.col("recency_days")).alias("r"),
@@ -184,7 +192,7 @@ def daily_sales_forecast(orders: DataFrame, items: DataFrame, horizon_days: int
     A linear model of trend and weekday is fitted on the whole daily
     series; its forecasts are floored at zero.
     """
-    series = daily_series(orders, items)
+    series = _materialized(daily_series(orders, items))
     origin = series.agg(F.min("order_date")).scalar()
     train = _calendar(series, origin)
     future = _calendar(

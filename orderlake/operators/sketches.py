@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.analytics import delivered_person_orders, persons
 from orderlake.operators.fulfilment import days_between
 from orderlake.operators.sales import delivered_orders, delivered_pairs
+from orderlake.session import checkpoint_dir
 
 # log2 of the sketch's register count: 2^14 registers give a relative
 # standard error near 0.8%, so every group stays well within 5%.
@@ -72,10 +73,12 @@ def heavy_hitter_products(orders: DataFrame, items: DataFrame, share: float = 0.
     """Products holding at least ``share`` of delivered item pairs, with their counts.
 
     Counts are exact per-product partial aggregates (a hot product reaches
-    the shuffle as one partial count per task); the total number of pairs
-    enters as a scalar subquery.
+    the shuffle as one partial count per task), written once; the total
+    number of pairs is summed from them.
     """
-    pairs = delivered_pairs(orders, items).select("product_id")
-    n = pairs.agg(F.count(F.lit(1))).scalar()
-    counts = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_items"))
+    checkpoint_dir(orders.sparkSession)
+    counts = (
+        delivered_pairs(orders, items).groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_items")).checkpoint()
+    )
+    n = counts.agg(F.sum("approx_items")).scalar()
     return counts.where(F.col("approx_items") >= F.lit(share) * n)

@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas as S
 from orderlake.operators import staging
+from orderlake.session import checkpoint_dir
 from orderlake.sources import raw as raw_source
 
 
 class Tables:
     """Raw tables read from ``source_dir`` and their staged forms.
 
-    Frames are built once per instance and reused, so a query that reads a
-    staged table twice hands Catalyst the same plan twice, which lets
-    Spark reuse the shuffle that de-duplicates it.
+    With ``materialize`` the staged tables are checkpointed (written once to
+    the session's shared checkpoint folder) the first time they are asked
+    for. Jobs that read a staged table in several branches use this: the
+    branches push different filters below the de-duplication, so Spark
+    cannot share one shuffle between them and would otherwise re-stage the
+    table once per branch.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, materialize: bool = False):
         self.spark = spark
         self.source_dir = source_dir
+        self.materialize = materialize
         self._raw: dict[str, DataFrame] = {}
         self._stg: dict[str, DataFrame] = {}
 
@@ -30,11 +35,20 @@ class Tables:
 
     def stg(self, table: str) -> DataFrame:
         if table not in self._stg:
-            self._stg[table] = staging.stage_table(self.raw(table), table)
+            staged = staging.stage_table(self.raw(table), table)
+            if self.materialize:
+                checkpoint_dir(self.spark)
+                staged = staged.checkpoint()
+            self._stg[table] = staged
         return self._stg[table]
 
     def all_raw(self) -> dict[str, DataFrame]:
         return {t: self.raw(t) for t in S.TABLES}
 
     def all_staged(self) -> dict[str, DataFrame]:
+        """All seven staged tables; when materializing, they are written as concurrent jobs."""
+        if self.materialize:
+            from orderlake.concurrency import run_all
+
+            run_all({t: (lambda t=t: self.stg(t)) for t in S.TABLES if t not in self._stg})
         return {t: self.stg(t) for t in S.TABLES}

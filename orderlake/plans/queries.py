@@ -128,7 +128,7 @@ def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Quality checks
 def _suite(spark: SparkSession, source_dir: str) -> quality.Suite:
-    t = Tables(spark, source_dir)
+    t = Tables(spark, source_dir, materialize=True)
     return quality.standard_suite(t.all_raw(), t.all_staged())
 
 
