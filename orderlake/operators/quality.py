@@ -21,6 +21,7 @@ when a table is empty.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -257,7 +258,7 @@ def mart_not_empty(name: str, mart: DataFrame) -> DataFrame:
 class Suite:
     """Builds the standard checks over given raw, staged and mart frames."""
 
-    def __init__(self, raw: dict[str, DataFrame], staged: dict[str, DataFrame], marts: dict[str, DataFrame]):
+    def __init__(self, raw: Mapping[str, DataFrame], staged: Mapping[str, DataFrame], marts: Mapping[str, DataFrame]):
         self.raw, self.staged, self.marts = raw, staged, marts
         self._metrics = suite_metrics()
         self._profiles: dict[str, DataFrame] = {}
@@ -351,19 +352,31 @@ def quality_failures(results: DataFrame) -> DataFrame:
     return results.where(F.col("status") == FAIL).select(*CHECK_COLUMNS).orderBy("check_name")
 
 
-def standard_suite(raw: dict[str, DataFrame], staged: dict[str, DataFrame]) -> Suite:
-    """The standard suite with the four marts built from ``staged``."""
-    from orderlake.operators import sales
+def standard_suite(raw: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> Suite:
+    """The standard suite with the four marts built from ``staged`` when first needed."""
+    from orderlake.operators.sales import build_marts
 
-    marts = {
-        "daily_sales": sales.daily_sales(staged["orders"], staged["order_items"]),
-        "seller_order_summary": sales.seller_order_summary(staged["orders"], staged["order_items"]),
-        "category_sales_summary": sales.category_sales_summary(
-            staged["orders"], staged["order_items"], staged["products"], staged["category_translation"]
-        ),
-        "payment_type_summary": sales.payment_type_summary(staged["orders"], staged["payments"]),
-    }
-    return Suite(raw, staged, marts)
+    return Suite(raw, staged, _Lazy(S.MARTS, lambda name: build_marts(staged, only=name)[name]))
+
+
+class _Lazy(Mapping):
+    """Read-only mapping that builds each frame on first access."""
+
+    def __init__(self, names: tuple[str, ...], build):
+        self._names, self._build, self._built = names, build, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
 
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas as S
@@ -52,3 +54,25 @@ class Tables:
 
             run_all({t: (lambda t=t: self.stg(t)) for t in S.TABLES if t not in self._stg})
         return {t: self.stg(t) for t in S.TABLES}
+
+
+class LazyTables(Mapping):
+    """Read-only mapping that builds each table on first access."""
+
+    def __init__(self, names: tuple[str, ...], build: Callable[[str], DataFrame]):
+        self._names = names
+        self._build = build
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from orderlake import schemas as S
 from orderlake.operators import quality, sales, staging
-from orderlake.plans.refresh import build_marts
+from orderlake.operators.sales import build_marts
 from orderlake.sources import files
 from orderlake.sources.raw import conform
 

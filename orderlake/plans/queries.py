@@ -22,7 +22,8 @@ from orderlake.operators import (
     sketches,
     staging,
 )
-from orderlake.plans.context import Tables
+from orderlake import schemas as S
+from orderlake.plans.context import LazyTables, Tables
 
 
 # Staging
@@ -127,41 +128,50 @@ def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Quality checks
-def _suite(spark: SparkSession, source_dir: str) -> quality.Suite:
-    t = Tables(spark, source_dir, materialize=True)
-    return quality.standard_suite(t.all_raw(), t.all_staged())
+def _suite(spark: SparkSession, source_dir: str, materialize: bool, prefetch: bool = False) -> quality.Suite:
+    """The standard suite over lazily read tables.
+
+    Checks that read a staged table in several branches (references, marts,
+    reconciliation) materialize the staged tables they touch; checks that
+    read each table in one aggregation leave them lazy. ``prefetch`` writes
+    all seven staged tables up front as concurrent jobs.
+    """
+    t = Tables(spark, source_dir, materialize=materialize)
+    if prefetch:
+        t.all_staged()
+    return quality.standard_suite(LazyTables(S.TABLES, t.raw), LazyTables(S.TABLES, t.stg))
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).not_empty()
+    return _suite(spark, source_dir, materialize=True).not_empty()
 
 
 def check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).row_count()
+    return _suite(spark, source_dir, materialize=False).row_count()
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).not_null()
+    return _suite(spark, source_dir, materialize=False).not_null()
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).unique()
+    return _suite(spark, source_dir, materialize=False).unique()
 
 
 def check_unique_composite(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).unique_composite()
+    return _suite(spark, source_dir, materialize=False).unique_composite()
 
 
 def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).references()
+    return _suite(spark, source_dir, materialize=True).references()
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).non_negative()
+    return _suite(spark, source_dir, materialize=False).non_negative()
 
 
 def check_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).totals()
+    return _suite(spark, source_dir, materialize=True).totals()
 
 
 def check_payment_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +179,7 @@ def check_payment_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir).results()
+    return _suite(spark, source_dir, materialize=True, prefetch=True).results()
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

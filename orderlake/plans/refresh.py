@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas as S
-from orderlake.operators import quality, sales, staging
+from orderlake.operators import quality, staging
+from orderlake.operators.sales import build_marts
 from orderlake.sources import files
 from orderlake.sources.raw import raw_path, read_raw
 from orderlake.sources.tables import LayerStore
@@ -25,18 +26,6 @@ from orderlake.sources.tables import LayerStore
 QUALITY_TABLE = "data_quality_results"
 
 
-def build_marts(st: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four sales marts from staged tables keyed by entity name."""
-    return {
-        "daily_sales": sales.daily_sales(st["orders"], st["order_items"]),
-        "seller_order_summary": sales.seller_order_summary(st["orders"], st["order_items"]),
-        "category_sales_summary": sales.category_sales_summary(
-            st["orders"], st["order_items"], st["products"], st["category_translation"]
-        ),
-        "payment_type_summary": sales.payment_type_summary(st["orders"], st["payments"]),
-    }
-
-
 def staged_from_store(store: LayerStore) -> dict[str, DataFrame]:
     return {t: store.read(S.STAGING, S.staged_name(t)) for t in S.TABLES}
 

@@ -11,7 +11,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from conftest import raw_frame
+from support import raw_frame
 from orderlake import schemas as S
 from orderlake.operators import quality, sales, staging
 
