@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "orderlake", **conf: str) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "orderlake", conf: dict[str, str] | None = None
+) -> SparkSession:
     """Create or get a session with adaptive execution on and the web UI off.
 
-    Extra settings are passed as keyword arguments with dots written as
-    underscores, e.g. ``spark_sql_shuffle_partitions="8"``.
+    ``conf`` adds or overrides settings, e.g. ``{"spark.sql.shuffle.partitions": "8"}``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,7 +26,7 @@ def build_session(master: str | None = None, app_name: str = "orderlake", **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
     }
-    defaults.update({k.replace("_", "."): v for k, v in conf.items()})
+    defaults.update(conf or {})
     for k, v in defaults.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
