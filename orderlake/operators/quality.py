@@ -152,7 +152,12 @@ def profile(raw: DataFrame | None, staged: DataFrame | None, metrics: TableMetri
     return rows.selectExpr(*aggs)
 
 
-# Check-row builders over a profile row.
+# Check-row builders over a profile row; ``prefix`` selects one table's
+# columns when several tables' counts share a row.
+def _col(prefix: str, name: str) -> str:
+    return sql_name(prefix + name)
+
+
 def not_empty_row(layer: str, entity: str, count: str) -> str:
     return check_row(
         sql_string(f"{layer}.{entity}_not_empty"),
@@ -162,17 +167,18 @@ def not_empty_row(layer: str, entity: str, count: str) -> str:
     )
 
 
-def row_count_row(entity: str) -> str:
+def row_count_row(entity: str, prefix: str = "") -> str:
+    raw, staged = _col(prefix, "raw_rows"), _col(prefix, "staged_rows")
     return check_row(
         sql_string(f"row_count.raw_{entity}_vs_staging_{entity}"),
-        "abs(raw_rows - staged_rows)",
-        f"concat('raw=', {_text('raw_rows')}, ', staging=', {_text('staged_rows')})",
+        f"abs({raw} - {staged})",
+        f"concat('raw=', {_text(raw)}, ', staging=', {_text(staged)})",
         sql_string(f"raw.{entity} count = staging.stg_{entity} count"),
     )
 
 
-def not_null_row(entity: str, column: str) -> str:
-    n = _metric("null", column)
+def not_null_row(entity: str, column: str, prefix: str = "") -> str:
+    n = _col(prefix, _metric("null", column))
     return check_row(
         sql_string(f"null_check.stg_{entity}_{column}"),
         n,
@@ -181,21 +187,51 @@ def not_null_row(entity: str, column: str) -> str:
     )
 
 
-def unique_row(entity: str, cols: tuple[str, ...], key_name: str | None = None) -> str:
-    distinct = _metric("distinct", *cols)
+def unique_row(entity: str, cols: tuple[str, ...], key_name: str | None = None, prefix: str = "") -> str:
+    total, distinct = _col(prefix, "staged_rows"), _col(prefix, _metric("distinct", *cols))
     return check_row(
         sql_string(f"duplicate_check.stg_{entity}_{key_name or cols[0]}"),
-        f"staged_rows - {distinct}",
-        f"concat('total=', {_text('staged_rows')}, ', distinct=', {_text(distinct)})",
+        f"{total} - {distinct}",
+        f"concat('total=', {_text(total)}, ', distinct=', {_text(distinct)})",
         sql_string(f"{' + '.join(cols)} should be unique in staging.stg_{entity}"),
     )
 
 
-def non_negative_row(name: str, entity: str, column: str) -> str:
-    n = _metric("negative", column)
+def non_negative_row(name: str, entity: str, column: str, prefix: str = "") -> str:
+    n = _col(prefix, _metric("negative", column))
     return check_row(sql_string(name), n, n, sql_string(f"staging.stg_{entity}.{column} >= 0"))
 
 
+def reference_row(child: str, key: str, parent: str, count: str) -> str:
+    return check_row(
+        sql_string(f"referential_check.{child}_{key}_exists_in_{parent}"),
+        count,
+        count,
+        sql_string(f"Every {child}.{key} should exist in {parent}"),
+    )
+
+
+def totals_row(s: str, m: str, tolerance: str = TOTALS_TOLERANCE) -> str:
+    """Reconciliation row from two SQL sums; a NULL sum prints as 0."""
+    return check_row(
+        sql_string("reconciliation.staging_sales_vs_mart_daily_sales"),
+        _flag(f"abs(coalesce({s}, 0) - coalesce({m}, 0)) > CAST({sql_string(tolerance)} AS DECIMAL(10,2))"),
+        f"concat('staging_total=', coalesce(CAST({s} AS STRING), '0'), "
+        f"', mart_total=', coalesce(CAST({m} AS STRING), '0'))",
+        sql_string("Delivered order item sales total should match mart.daily_sales total_sales"),
+    )
+
+
+def table_rows(entity: str, prefix: str = "") -> list[str]:
+    """The suite's check rows computed from one table's counts, in suite order."""
+    rows = [not_empty_row(S.RAW, entity, _col(prefix, "raw_rows")), row_count_row(entity, prefix)]
+    rows += [not_null_row(t, c, prefix) for t, c in NOT_NULL_KEYS if t == entity]
+    rows += [unique_row(t, (c,), None, prefix) for t, c in UNIQUE_KEYS if t == entity]
+    rows += [unique_row(t, cols, name, prefix) for t, cols, name in COMPOSITE_KEYS if t == entity]
+    rows += [non_negative_row(n, t, c, prefix) for n, t, c in NON_NEGATIVE if t == entity]
+    return rows
+
+
 def suite_metrics() -> dict[str, TableMetrics]:
     """Per-entity measurements needed by the standard suite."""
     m: dict[str, dict[str, list]] = {t: {"not_null": [], "unique": [], "composite": [], "negative": []} for t in S.TABLES}
@@ -221,13 +257,7 @@ def check_references(staged: dict[str, DataFrame], refs=REFERENCES) -> DataFrame
     frames = []
     for child, key, parent in refs:
         orphans = reference_orphans(staged[child].select(key), key, staged[parent])
-        row = check_row(
-            sql_string(f"referential_check.{child}_{key}_exists_in_{parent}"),
-            "n",
-            "n",
-            sql_string(f"Every {child}.{key} should exist in {parent}"),
-        )
-        frames.append(emit(orphans.selectExpr("count(*) AS n"), [row]))
+        frames.append(emit(orphans.selectExpr("count(*) AS n"), [reference_row(child, key, parent, "n")]))
     return union_all(frames)
 
 
@@ -242,13 +272,7 @@ def totals_row_frame(orders: DataFrame, items: DataFrame, daily: DataFrame, tole
     )
     mart = daily.selectExpr(f"CAST(NULL AS {SUM_TYPE}) AS s", f"CAST(total_sales AS {SUM_TYPE}) AS m")
     sums = pairs.unionByName(mart).selectExpr("round(sum(s), 2) AS s", "round(sum(m), 2) AS m")
-    row = check_row(
-        sql_string("reconciliation.staging_sales_vs_mart_daily_sales"),
-        _flag(f"abs(coalesce(s, 0) - coalesce(m, 0)) > CAST({sql_string(tolerance)} AS DECIMAL(10,2))"),
-        "concat('staging_total=', coalesce(CAST(s AS STRING), '0'), ', mart_total=', coalesce(CAST(m AS STRING), '0'))",
-        sql_string("Delivered order item sales total should match mart.daily_sales total_sales"),
-    )
-    return emit(sums, [row])
+    return emit(sums, [totals_row("s", "m", tolerance)])
 
 
 def mart_not_empty(name: str, mart: DataFrame) -> DataFrame:
@@ -302,19 +326,7 @@ class Suite:
         Check rows of the same table come from the same profile row, so each
         table is aggregated once however many checks read it.
         """
-        per_table: dict[str, list[str]] = {t: [] for t in S.TABLES}
-        for t in S.TABLES:
-            per_table[t].append(not_empty_row(S.RAW, t, "raw_rows"))
-            per_table[t].append(row_count_row(t))
-        for t, c in NOT_NULL_KEYS:
-            per_table[t].append(not_null_row(t, c))
-        for t, c in UNIQUE_KEYS:
-            per_table[t].append(unique_row(t, (c,)))
-        for t, cols, name in COMPOSITE_KEYS:
-            per_table[t].append(unique_row(t, cols, name))
-        for n, t, c in NON_NEGATIVE:
-            per_table[t].append(non_negative_row(n, t, c))
-        frames = [emit(self.profile(t), rows) for t, rows in per_table.items()]
+        frames = [emit(self.profile(t), table_rows(t)) for t in S.TABLES]
         frames.append(self.references())
         frames += [mart_not_empty(m, self.marts[m]) for m in S.MARTS]
         frames.append(self.totals())

@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas as S
-from orderlake.operators import quality, sales, staging
+from orderlake.operators import sales, staging
 from orderlake.operators.sales import build_marts
+from orderlake.plans import incremental_checks
 from orderlake.sources import files
 from orderlake.sources.raw import conform
 
@@ -44,8 +45,29 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Iterable[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def not_already(new: DataFrame, existing: DataFrame) -> DataFrame:
-    """Rows of ``new`` with no equal row in ``existing`` (all columns, NULLs equal)."""
+# Column on which staged history is narrowed before rows are compared.
+LOOKUP_KEYS: dict[str, str] = {
+    "orders": "order_id",
+    "order_items": "order_id",
+    "payments": "order_id",
+    "products": "product_id",
+    "customers": "customer_id",
+    "sellers": "seller_id",
+    "category_translation": "product_category_name",
+}
+
+
+def not_already(new: DataFrame, existing: DataFrame, key: str | None = None) -> DataFrame:
+    """Rows of ``new`` with no equal row in ``existing`` (all columns, NULLs equal).
+
+    With ``key``, ``existing`` is first narrowed to rows whose key occurs
+    in ``new`` (NULL matching NULL): equal rows share their key, so the
+    result is unchanged, and only history rows that can match reach the
+    row-by-row comparison.
+    """
+    if key is not None:
+        keys = new.select(F.col(key).alias("_key")).distinct()
+        existing = existing.join(keys, existing[key].eqNullSafe(keys["_key"]), "left_semi")
     return new.join(existing, _null_safe_on(new, existing, new.columns), "left_anti")
 
 
@@ -201,7 +223,7 @@ class IncrementalStore:
                 conform(raw_batch[t], t).write.mode("overwrite").parquet(self._path("raw", t, batch_id))
                 stored = self.spark.read.schema(S.raw_schema(t)).parquet(self._path("raw", t, batch_id))
                 fresh = staging.stage_table(stored, t)
-                not_already(fresh, self.staged(t, upto=last)).write.mode("overwrite").parquet(
+                not_already(fresh, self.staged(t, upto=last), LOOKUP_KEYS[t]).write.mode("overwrite").parquet(
                     self._path("staging", t, batch_id)
                 )
 
@@ -225,14 +247,47 @@ class IncrementalStore:
 
         run_all({m: snapshot(m) for m in marts}, self.parallel_writes)
         if with_quality:
-            raw_all = {t: self._history("raw", t, batch_id) for t in S.TABLES}
-            built = build_marts(st)
-            mart_all = {m: self.mart(m, upto=batch_id) if m in marts else built[m] for m in S.MARTS}
-            results = quality.Suite(raw_all, st, mart_all).results()
-            results.write.mode("overwrite").parquet(self._path("quality", "results", batch_id))
+            self._update_checks(batch_id, last, raw_batch, new_st, st, marts)
         files.create_text(self.spark, files.join(self.root, "_commits", str(batch_id)), "")
         return True
 
+    def _check_state(self, batch_id: int | None) -> DataFrame | None:
+        """Counters after batch ``batch_id``, rebuilt from history if that batch kept none."""
+        if batch_id is None:
+            return None
+        path = self._path("checks", "counters", batch_id)
+        if files.exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        empty = {t: self._empty(("staging", t)) for t in S.TABLES}
+        history = {t: self._history("staging", t, batch_id) for t in S.TABLES}
+        raw = {t: self._history("raw", t, batch_id) for t in S.TABLES}
+        return incremental_checks.fold(None, incremental_checks.batch_deltas(raw, history, empty, history))
+
+    def _update_checks(
+        self,
+        batch_id: int,
+        last: int | None,
+        raw_batch: dict[str, DataFrame],
+        new_st: dict[str, DataFrame],
+        st: dict[str, DataFrame],
+        marts: tuple[str, ...],
+    ) -> None:
+        """Carry the check counters forward by this batch and write the 39 results."""
+        new_raw = {
+            t: self.spark.read.schema(S.raw_schema(t)).parquet(self._path("raw", t, batch_id))
+            if t in raw_batch
+            else self._empty(("raw", t))
+            for t in S.TABLES
+        }
+        old_st = {t: self._history("staging", t, last) for t in S.TABLES}
+        deltas = incremental_checks.batch_deltas(new_raw, new_st, old_st, st)
+        counters = incremental_checks.fold(self._check_state(last), deltas)
+        counters.write.mode("overwrite").parquet(self._path("checks", "counters", batch_id))
+        counters = self.spark.read.parquet(self._path("checks", "counters", batch_id))
+        built = {m: self.mart(m, upto=batch_id) if m in marts else build_marts(st, only=m)[m] for m in S.MARTS}
+        results = incremental_checks.results(counters, built)
+        results.write.mode("overwrite").parquet(self._path("quality", "results", batch_id))
+
     @staticmethod
     def _updated_mart(name: str, old: DataFrame, new_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
         if name == "daily_sales":
