@@ -21,7 +21,7 @@ when a table is empty.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -261,13 +261,20 @@ def check_references(staged: dict[str, DataFrame], refs=REFERENCES) -> DataFrame
     return union_all(frames)
 
 
-def totals_row_frame(orders: DataFrame, items: DataFrame, daily: DataFrame, tolerance: str = TOTALS_TOLERANCE) -> DataFrame:
+def totals_row_frame(
+    orders: DataFrame,
+    items: DataFrame,
+    daily: DataFrame,
+    tolerance: str = TOTALS_TOLERANCE,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
     """Reconcile delivered item sales (all delivered pairs) with the daily mart total.
 
     Both sums come from one aggregation over the stacked sides; a missing
-    sum prints as 0, others with their two places.
+    sum prints as 0, others with their two places. ``pairs`` reuses an
+    already joined set of delivered pairs.
     """
-    pairs = delivered_pairs(orders, items).selectExpr(
+    pairs = (pairs if pairs is not None else delivered_pairs(orders, items)).selectExpr(
         f"CAST(price AS {SUM_TYPE}) AS s", f"CAST(NULL AS {SUM_TYPE}) AS m"
     )
     mart = daily.selectExpr(f"CAST(NULL AS {SUM_TYPE}) AS s", f"CAST(total_sales AS {SUM_TYPE}) AS m")
@@ -282,11 +289,25 @@ def mart_not_empty(name: str, mart: DataFrame) -> DataFrame:
 class Suite:
     """Builds the standard checks over given raw, staged and mart frames."""
 
-    def __init__(self, raw: Mapping[str, DataFrame], staged: Mapping[str, DataFrame], marts: Mapping[str, DataFrame]):
+    def __init__(
+        self,
+        raw: Mapping[str, DataFrame],
+        staged: Mapping[str, DataFrame],
+        marts: Mapping[str, DataFrame],
+        pairs: DataFrame | Callable[[], DataFrame] | None = None,
+    ):
         self.raw, self.staged, self.marts = raw, staged, marts
+        self._pairs = pairs
         self._metrics = suite_metrics()
         self._profiles: dict[str, DataFrame] = {}
 
+    @property
+    def pairs(self) -> DataFrame | None:
+        """Shared delivered pairs, built on first use when given as a factory."""
+        if callable(self._pairs):
+            self._pairs = self._pairs()
+        return self._pairs
+
     def profile(self, entity: str) -> DataFrame:
         if entity not in self._profiles:
             self._profiles[entity] = profile(
@@ -318,7 +339,9 @@ class Suite:
         return union_all([emit(self.profile(t), [non_negative_row(n, t, c)]) for n, t, c in NON_NEGATIVE])
 
     def totals(self) -> DataFrame:
-        return totals_row_frame(self.staged["orders"], self.staged["order_items"], self.marts["daily_sales"])
+        return totals_row_frame(
+            self.staged["orders"], self.staged["order_items"], self.marts["daily_sales"], pairs=self.pairs
+        )
 
     def results(self) -> DataFrame:
         """All 39 checks with ``status``.
@@ -364,11 +387,21 @@ def quality_failures(results: DataFrame) -> DataFrame:
     return results.where(F.col("status") == FAIL).select(*CHECK_COLUMNS).orderBy("check_name")
 
 
-def standard_suite(raw: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> Suite:
-    """The standard suite with the four marts built from ``staged`` when first needed."""
+def standard_suite(
+    raw: Mapping[str, DataFrame],
+    staged: Mapping[str, DataFrame],
+    pairs: Callable[[], DataFrame] | None = None,
+) -> Suite:
+    """The standard suite with the four marts built from ``staged`` when first needed.
+
+    ``pairs`` builds the delivered item pairs (with purchase time) that the
+    item marts and the reconciliation then share; it is called at most once.
+    """
     from orderlake.operators.sales import build_marts
 
-    return Suite(raw, staged, _Lazy(S.MARTS, lambda name: build_marts(staged, only=name)[name]))
+    suite = Suite(raw, staged, {}, pairs)
+    suite.marts = _Lazy(S.MARTS, lambda name: build_marts(staged, only=name, pairs=suite.pairs)[name])
+    return suite
 
 
 class _Lazy(Mapping):

@@ -139,7 +139,13 @@ def _suite(spark: SparkSession, source_dir: str, materialize: bool, prefetch: bo
     t = Tables(spark, source_dir, materialize=materialize)
     if prefetch:
         t.all_staged()
-    return quality.standard_suite(LazyTables(S.TABLES, t.raw), LazyTables(S.TABLES, t.stg))
+    staged = LazyTables(S.TABLES, t.stg)
+
+    def pairs() -> DataFrame:
+        # Items joined to delivered orders once, for the three item marts and the reconciliation.
+        return sales.shared_pairs(staged).checkpoint()
+
+    return quality.standard_suite(LazyTables(S.TABLES, t.raw), staged, pairs if materialize else None)
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas as S
 from orderlake.operators import quality, staging
-from orderlake.operators.sales import build_marts
+from orderlake.operators.sales import build_marts, shared_pairs
+from orderlake.session import checkpoint_dir
 from orderlake.sources import files
 from orderlake.sources.raw import raw_path, read_raw
 from orderlake.sources.tables import LayerStore
@@ -48,8 +49,12 @@ def refresh_from_raw(
         S.STAGING, {S.staged_name(t): staging.stage_table(raw[t], t) for t in S.TABLES}, on_table_written
     )
     st = staged_from_store(store)
-    store.replace_layer(S.MART, build_marts(st), on_table_written)
-    results = quality.Suite(raw, st, marts_from_store(store)).results()
+    # Items joined to delivered orders once; the item marts and the
+    # reconciliation aggregate this one join.
+    checkpoint_dir(store.spark)
+    pairs = shared_pairs(st).checkpoint()
+    store.replace_layer(S.MART, build_marts(st, pairs=pairs), on_table_written)
+    results = quality.Suite(raw, st, marts_from_store(store), pairs).results()
     store.replace_layer(S.QUALITY, {QUALITY_TABLE: results}, on_table_written)
     return store.read(S.QUALITY, QUALITY_TABLE)
 

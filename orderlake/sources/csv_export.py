@@ -2,15 +2,15 @@
 
 Each export is read with Spark's CSV reader in fail-fast mode, with no type
 inference: every value stays text, so ids keep their leading zeros. Fields
-bind to the declared raw columns by header name, the NULL tokens of common
-spreadsheet and dataframe exports become NULL, and the row count of every
-table is observed on the write itself, so no second scan is needed.
+bind to the declared raw columns by header name, and the NULL tokens of
+common spreadsheet and dataframe exports become NULL. Rows loaded are
+counted on the committed Parquet tables, which Spark answers from the file
+footers without reading the data again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas as S
 from orderlake.functions.casts import sql_name, sql_string
@@ -103,17 +103,9 @@ def ingest(
     layer is committed only if every table was written.
     """
     check_exports(spark, exports)
-    observations: dict[str, Observation] = {}
-    frames: dict[str, DataFrame] = {}
-    for table, path in exports.items():
-        obs = Observation(f"rows_{table}")
-        frames[table] = read_export(spark, path, table, null_tokens, multiline).observe(
-            obs, F.count(F.lit(1)).alias("rows")
-        )
-        observations[table] = obs
+    frames = {table: read_export(spark, path, table, null_tokens, multiline) for table, path in exports.items()}
     store.replace_layer(S.RAW, frames)
-    counts = [(t, int(observations[t].get["rows"])) for t in exports]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return load_counts({t: store.read(S.RAW, t) for t in exports})
 
 
 def load_counts(raw: dict[str, DataFrame]) -> DataFrame:
