@@ -1,10 +1,10 @@
 """Predictive jobs on Spark ML: delivery time, lateness, customer segments, sales forecast.
 
 Features come from the staged tables with DataFrame joins and aggregates;
-models are Spark ML estimators, trained on all executors. Orders are
-split into training and held-out sets by a hash of ``order_id``, so the
-split is the same on every run and needs no random state; the held-out
-predictions are the jobs' outputs, so their accuracy can be read off them.
+models are Spark ML estimators, trained on all executors. Every order is
+scored. One order in five, chosen by a hash of ``order_id`` (the same on
+every run, no random state), is held out of training and flagged
+``held_out``, so accuracy can be read off the job's own output.
 """
 
 from __future__ import annotations
@@ -102,43 +102,45 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def predict_held_out_days(feats: DataFrame) -> DataFrame:
-    """Fit a ridge regression of delivery days on the training orders; predict the held-out ones."""
-    feats = _materialized(feats)
-    train, test = feats.where(~held_out()), feats.where(held_out())
+def predict_delivery_days(feats: DataFrame) -> DataFrame:
+    """Fit a ridge regression of delivery days on the training orders; score every order."""
+    feats = _materialized(feats.withColumn("held_out", held_out()))
     model = Pipeline(
         stages=[*_feature_stages(("promised_days",)), LinearRegression(labelCol="delivery_days", regParam=0.1)]
-    ).fit(train)
-    return model.transform(test).select(
+    ).fit(feats.where(~F.col("held_out")))
+    return model.transform(feats).select(
         "order_id",
         F.col("delivery_days").alias("actual_days"),
         F.col("prediction").alias("predicted_days"),
+        "held_out",
     )
 
 
 def delivery_days_model(
     orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """Held-out delivered orders with actual and predicted days to delivery."""
-    return predict_held_out_days(order_features(orders, items, products, customers, sellers))
+    """Delivered orders with actual and predicted days to delivery."""
+    return predict_delivery_days(order_features(orders, items, products, customers, sellers))
 
 
 def late_delivery_classifier(
     orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """Held-out delivered orders with the predicted chance of arriving after the estimate."""
+    """Delivered orders with the predicted chance of arriving after the estimate."""
     feats = _materialized(
-        order_features(orders, items, products, customers, sellers).withColumn("label", F.col("is_late").cast("double"))
+        order_features(orders, items, products, customers, sellers)
+        .withColumn("label", F.col("is_late").cast("double"))
+        .withColumn("held_out", held_out())
     )
-    train, test = feats.where(~held_out()), feats.where(held_out())
     model = Pipeline(
         stages=[*_feature_stages(("promised_days",)), LogisticRegression(maxIter=50, regParam=0.01)]
-    ).fit(train)
-    return model.transform(test).select(
+    ).fit(feats.where(~F.col("held_out")))
+    return model.transform(feats).select(
         "order_id",
         "is_late",
         vector_to_array("probability")[1].alias("late_probability"),
         (F.col("prediction") == 1.0).alias("predicted_late"),
+        "held_out",
     )
 
 

@@ -16,7 +16,10 @@ def _rmse_vs_mean(rows):
 
 
 def test_delivery_model_no_worse_than_mean(spark, sf001):
-    rows = queries.delivery_days_model(spark, sf001).collect()
+    scored = queries.delivery_days_model(spark, sf001)
+    total, held = scored.count(), scored.where("held_out").count()
+    assert 0.1 * total < held < 0.3 * total
+    rows = scored.where("held_out").collect()
     assert len(rows) > 100
     rmse_model, rmse_mean = _rmse_vs_mean(rows)
     assert rmse_model <= 1.02 * rmse_mean
@@ -26,7 +29,7 @@ def test_delivery_model_learns_a_planted_relation(spark):
     # Made-up orders: crossing states adds ten days, heavy parcels two more.
     from pyspark.sql import functions as F
 
-    from orderlake.operators.models import predict_held_out_days
+    from orderlake.operators.models import predict_delivery_days
 
     base = spark.range(4000).select(
         F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"),
@@ -44,7 +47,7 @@ def test_delivery_model_learns_a_planted_relation(spark):
         F.lit(3).alias("purchase_dow"),
         F.lit(20.0).alias("promised_days"),
     ).withColumn("delivery_days", 5 + 10 * (1 - F.col("same_state")) + 2 * F.col("weight_g") / 7)
-    rmse_model, rmse_mean = _rmse_vs_mean(predict_held_out_days(feats).collect())
+    rmse_model, rmse_mean = _rmse_vs_mean(predict_delivery_days(feats).where("held_out").collect())
     assert rmse_model < 0.2 * rmse_mean
 
 
@@ -56,7 +59,7 @@ def _auc(scored):
 
 
 def test_late_classifier_ranks_better_than_chance(spark, sf001):
-    rows = queries.late_delivery_classifier(spark, sf001).collect()
+    rows = queries.late_delivery_classifier(spark, sf001).where("held_out").collect()
     scored = [(r.late_probability, r.is_late) for r in rows]
     assert all(0.0 <= s <= 1.0 for s, _ in scored)
     assert _auc(scored) > 0.55
