@@ -370,21 +370,29 @@ def with_status(results: DataFrame) -> DataFrame:
     )
 
 
+def _sorted_small(df: DataFrame, *order) -> DataFrame:
+    # The suite has a fixed number of checks, so its reports fit one task:
+    # sorting there avoids the sampling pass of a range-partitioned sort.
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def quality_report(results: DataFrame) -> DataFrame:
     """All checks with status second, failures first, then by name (binary order)."""
-    return results.select(
-        "check_name", "status", "failed_count", "actual_value", "expected_condition"
-    ).orderBy(F.when(F.col("status") == FAIL, 0).otherwise(1), "check_name")
+    return _sorted_small(
+        results.select("check_name", "status", "failed_count", "actual_value", "expected_condition"),
+        F.when(F.col("status") == FAIL, 0).otherwise(1),
+        "check_name",
+    )
 
 
 def quality_status_summary(results: DataFrame) -> DataFrame:
     """Number of checks per status that occurs."""
-    return results.groupBy("status").agg(F.count(F.lit(1)).alias("check_count")).orderBy("status")
+    return _sorted_small(results.groupBy("status").agg(F.count(F.lit(1)).alias("check_count")), "status")
 
 
 def quality_failures(results: DataFrame) -> DataFrame:
     """Failed checks by name, without the status column."""
-    return results.where(F.col("status") == FAIL).select(*CHECK_COLUMNS).orderBy("check_name")
+    return _sorted_small(results.where(F.col("status") == FAIL).select(*CHECK_COLUMNS), "check_name")
 
 
 def standard_suite(
