@@ -371,9 +371,10 @@ def with_status(results: DataFrame) -> DataFrame:
 
 
 def _sorted_small(df: DataFrame, *order) -> DataFrame:
-    # The suite has a fixed number of checks, so its reports fit one task:
-    # sorting there avoids the sampling pass of a range-partitioned sort.
-    return df.coalesce(1).sortWithinPartitions(*order)
+    # The suite has a fixed number of checks, so its reports fit one task.
+    from orderlake.operators.sales import sorted_small
+
+    return sorted_small(df, *order)
 
 
 def quality_report(results: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def update_daily_sales(old: DataFrame, new_st: dict[str, DataFrame], st: dict[st
     affected = days_new_orders.unionByName(days_new_items).distinct()
     orders_of_days = delivered.join(affected, F.to_date(delivered["order_purchase_timestamp"]) == affected["order_date"], "left_semi")
     fresh = sales.daily_sales(orders_of_days, st["order_items"])
-    return _replace_groups(old, fresh, affected, "order_date").orderBy("order_date")
+    return sales.sorted_small(_replace_groups(old, fresh, affected, "order_date"), "order_date")
 
 
 def update_seller_summary(old: DataFrame, new_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
@@ -122,8 +122,10 @@ def update_payment_summary(old: DataFrame, new_st: dict[str, DataFrame], st: dic
     )
     payments = _restrict(st["payments"], affected, "payment_type", null_safe=True)
     fresh = sales.payment_type_summary(st["orders"], payments)
-    return _replace_groups(old, fresh, affected, "payment_type").orderBy(
-        F.col("total_payment_value").desc_nulls_first(), F.col("payment_type").asc_nulls_last()
+    return sales.sorted_small(
+        _replace_groups(old, fresh, affected, "payment_type"),
+        F.col("total_payment_value").desc_nulls_first(),
+        F.col("payment_type").asc_nulls_last(),
     )
 
 
