@@ -37,7 +37,7 @@ def delivery_times(orders: DataFrame) -> DataFrame:
     )
 
 
-def _judged(orders: DataFrame) -> DataFrame:
+def _with_outcome(orders: DataFrame) -> DataFrame:
     return delivered_orders(orders).where(
         F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
     )
@@ -52,14 +52,14 @@ def _lateness(grouped) -> DataFrame:
 
 def late_delivery_by_seller(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Share of each seller's delivered orders that arrived after the estimate."""
-    o = _judged(orders).select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
+    o = _with_outcome(orders).select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
     pairs = items.select("order_id", "seller_id").join(o, "order_id")
     return _lateness(pairs.groupBy("seller_id"))
 
 
 def late_delivery_by_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Share of delivered orders arriving after the estimate, per customer state."""
-    o = _judged(orders).select(
+    o = _with_outcome(orders).select(
         "order_id", "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date"
     )
     c = customers.select("customer_id", "customer_state")
@@ -105,14 +105,14 @@ _LATENESS_SQL = """
   CAST(count(DISTINCT CASE WHEN order_delivered_customer_date > order_estimated_delivery_date THEN order_id END)
     AS DOUBLE) / NULLIF(count(DISTINCT order_id), 0) AS late_rate"""
 
-_JUDGED = """o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+_WITH_OUTCOME = """o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
   AND o.order_estimated_delivery_date IS NOT NULL"""
 
 LATE_DELIVERY_BY_SELLER_SQL = with_staged(
     f"""
 SELECT seller_id, {_LATENESS_SQL}
 FROM (SELECT i.seller_id, o.order_id, o.order_delivered_customer_date, o.order_estimated_delivery_date
-      FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id WHERE {_JUDGED}) x
+      FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id WHERE {_WITH_OUTCOME}) x
 GROUP BY 1"""
 )
 
@@ -120,7 +120,7 @@ LATE_DELIVERY_BY_CUSTOMER_STATE_SQL = with_staged(
     f"""
 SELECT c.customer_state, {_LATENESS_SQL}
 FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
-WHERE {_JUDGED} GROUP BY 1"""
+WHERE {_WITH_OUTCOME} GROUP BY 1"""
 )
 
 SHIPPING_LIMIT_MISSES_SQL = with_staged(

@@ -10,7 +10,7 @@ Evaluation is shaped for large tables:
   (raw rows, staged rows, NULL keys, distinct keys, negative amounts), by
   aggregating the raw and staged rows together in a single pass instead
   of one scan per check;
-* reference checks are ``left_anti`` joins, counted in place;
+* referential checks are ``left_anti`` joins, counted in place;
 * single-row aggregates are turned into check rows with ``inline`` and
   stacked with ``unionByName``, so no check is computed on the driver and
   no cross join is needed.

@@ -1,4 +1,4 @@
-"""Model jobs judged on their held-out outputs against naive baselines."""
+"""Model jobs evaluated on their held-out outputs against naive baselines."""
 
 from __future__ import annotations
 
