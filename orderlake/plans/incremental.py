@@ -19,9 +19,10 @@ without losing or repeating rows.
 Staged rows are added only if no equal row (NULLs equal) is already
 staged, so the staged tables always equal the staging jobs over all rows
 seen so far. Marts are rebuilt only for the groups a batch can change:
-the purchase days, sellers and payment methods touched by new orders,
-items or payments; the category mart, whose labels also depend on the
-product and translation lookups, is rebuilt whole.
+the purchase days, sellers, payment methods and category labels touched
+by new orders, items or payments. The category mart is rebuilt whole only
+when a batch changes the product or translation lookups, since those can
+move existing pairs to other labels.
 """
 
 from __future__ import annotations
@@ -129,6 +130,52 @@ def update_payment_summary(old: DataFrame, new_st: dict[str, DataFrame], st: dic
     )
 
 
+def new_delivered_pairs(new_st: dict[str, DataFrame], old_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
+    """Delivered pairs a batch adds: new items with any delivered order row, earlier items with new ones."""
+    new_orders = sales.delivered_orders(new_st["orders"]).select("order_id")
+    all_orders = _restrict(sales.delivered_orders(st["orders"]), new_st["order_items"], "order_id", null_safe=False)
+    old_items = _restrict(old_st["order_items"], new_orders, "order_id", null_safe=False)
+    return new_st["order_items"].join(all_orders.select("order_id"), "order_id").unionByName(
+        old_items.join(new_orders, "order_id")
+    )
+
+
+def update_category_summary(
+    old: DataFrame, new_st: dict[str, DataFrame], old_st: dict[str, DataFrame], st: dict[str, DataFrame]
+) -> DataFrame:
+    """Rebuild the labels of a batch's new delivered pairs; everything when the lookups change.
+
+    A label's total can only change through new pairs while products and
+    translations stay as they were. Its pairs are those whose product
+    carries the label, plus, for ``unknown``, pairs whose product is absent.
+    """
+    if not (new_st["products"].isEmpty() and new_st["category_translation"].isEmpty()):
+        return build_marts(st, only="category_sales_summary")["category_sales_summary"]
+    products, translation = st["products"], st["category_translation"]
+    touched = sales.with_category(new_delivered_pairs(new_st, old_st, st), products, translation)
+    labels = touched.select(F.col("category").alias("product_category_name")).distinct()
+    product_labels = sales.with_category(products.select("product_id").distinct(), products, translation)
+    affected_products = product_labels.join(
+        labels, product_labels["category"] == labels["product_category_name"], "left_semi"
+    ).select("product_id")
+    known = st["order_items"].join(affected_products, "product_id", "left_semi")
+    unknown = (
+        st["order_items"]
+        .join(products.select("product_id"), "product_id", "left_anti")
+        .withColumn("_label", F.lit(sales.UNKNOWN_LABEL))
+    )
+    unknown = unknown.join(labels, unknown["_label"] == labels["product_category_name"], "left_semi").drop("_label")
+    pairs = sales.delivered_pairs(st["orders"], known.unionByName(unknown))
+    fresh = sales.category_summary_from_pairs(pairs, products, translation).join(
+        labels, "product_category_name", "left_semi"
+    )
+    return sales.sorted_small(
+        _replace_groups(old, fresh, labels, "product_category_name"),
+        F.col("total_sales").desc_nulls_first(),
+        F.col("product_category_name").asc_nulls_last(),
+    )
+
+
 class IncrementalStore:
     """Append-only staged history with one commit per applied batch."""
 
@@ -240,9 +287,11 @@ class IncrementalStore:
         }
         st = {t: self._history("staging", t, batch_id) for t in S.TABLES}
 
+        old_st = {t: self._history("staging", t, last) for t in S.TABLES}
+
         def snapshot(name: str):
             def task() -> None:
-                fresh = self._updated_mart(name, self.mart(name, upto=last), new_st, st)
+                fresh = self._updated_mart(name, self.mart(name, upto=last), new_st, old_st, st)
                 fresh.write.mode("overwrite").parquet(self._path("mart", name, batch_id))
 
             return task
@@ -291,11 +340,17 @@ class IncrementalStore:
         results.write.mode("overwrite").parquet(self._path("quality", "results", batch_id))
 
     @staticmethod
-    def _updated_mart(name: str, old: DataFrame, new_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
+    def _updated_mart(
+        name: str,
+        old: DataFrame,
+        new_st: dict[str, DataFrame],
+        old_st: dict[str, DataFrame],
+        st: dict[str, DataFrame],
+    ) -> DataFrame:
         if name == "daily_sales":
             return update_daily_sales(old, new_st, st)
         if name == "seller_order_summary":
             return update_seller_summary(old, new_st, st)
         if name == "payment_type_summary":
             return update_payment_summary(old, new_st, st)
-        return build_marts(st)[name]
+        return update_category_summary(old, new_st, old_st, st)
