@@ -53,13 +53,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):

@@ -8,15 +8,14 @@ Parquet scan and a reordered file still binds correctly.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from orderlake import schemas as S
 from orderlake.functions.casts import sql_name
+from orderlake.sources import files
 
 
 def raw_path(source_dir: str, table: str) -> str:
-    return os.path.join(source_dir, f"raw_{table}.parquet")
+    return files.join(source_dir, f"raw_{table}.parquet")
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -34,8 +33,3 @@ def read_raw_tables(
 ) -> dict[str, DataFrame]:
     """Read the raw tables named in ``tables`` (all seven by default)."""
     return {t: read_raw(spark, source_dir, t) for t in tables}
-
-
-def missing_inputs(source_dir: str, tables: tuple[str, ...] = S.TABLES) -> list[str]:
-    """Names of raw tables whose stored file is absent under a local ``source_dir``."""
-    return [t for t in tables if not os.path.exists(raw_path(source_dir, t))]
