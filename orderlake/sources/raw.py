@@ -9,6 +9,7 @@ Parquet scan and a reordered file still binds correctly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from orderlake import schemas as S
 from orderlake.functions.casts import sql_name
 from orderlake.sources import files
