@@ -90,6 +90,17 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_status_monthly(orders: DataFrame) -> DataFrame:
+    """Orders and rows per purchase month and status text (NULL month for no purchase time).
+
+    Shows where orders sit in their lifecycle month by month, so orders
+    stuck before delivery stand out.
+    """
+    return orders.groupBy(
+        F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("order_month"), "order_status"
+    ).agg(F.count_distinct("order_id").alias("order_count"), F.count(F.lit(1)).alias("row_count"))
+
+
 # (rule name, later time, earlier time): the later time must not precede the earlier.
 LIFECYCLE_RULES: tuple[tuple[str, str, str], ...] = (
     ("approved_before_purchase", "order_approved_at", "order_purchase_timestamp"),
@@ -267,3 +278,10 @@ FROM stg_category_translation
 WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT product_category_name_english) >= 2"""
 )
+
+ORDER_STATUS_MONTHLY_SQL = with_staged(
+    """
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month, order_status,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS row_count
+FROM stg_orders GROUP BY 1, 2"""
+)

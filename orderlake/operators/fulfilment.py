@@ -82,6 +82,39 @@ def shipping_limit_misses(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller, late hand-overs to the carrier next to late deliveries, in one pass.
+
+    Pairs are staged items with every staged order row of the same id. A
+    pair with both a shipping limit and a carrier time counts as a
+    hand-over, missed when the carrier took it after the limit; a pair of a
+    delivered order with delivery and estimate times counts its order as
+    delivered, late when delivery came after the estimate.
+    """
+    judged = (F.col("order_status") == F.lit("delivered")) & F.col("order_delivered_customer_date").isNotNull() & F.col(
+        "order_estimated_delivery_date"
+    ).isNotNull()
+    o = orders.select(
+        "order_id",
+        "order_status",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+    )
+    pairs = items.select("order_id", "seller_id", "shipping_limit_date").join(o, "order_id")
+    handed = F.col("shipping_limit_date").isNotNull() & F.col("order_delivered_carrier_date").isNotNull()
+    return (
+        pairs.groupBy("seller_id")
+        .agg(
+            F.count_if(handed).alias("handover_count"),
+            F.count_if(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).alias("missed_handovers"),
+            F.count_distinct(F.when(judged, F.col("order_id"))).alias("delivered_orders"),
+            F.count_distinct(F.when(judged & is_late(), F.col("order_id"))).alias("late_orders"),
+        )
+        .withColumn("late_rate", ratio(F.col("late_orders"), F.col("delivered_orders")))
+    )
+
+
 # DuckDB statements of the same results, over the raw tables and the staging CTEs.
 def _days_sql(start: str, end: str) -> str:
     return f"(epoch({end}) - epoch({start})) / 86400.0"
@@ -131,3 +164,21 @@ FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
 WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
 GROUP BY 1"""
 )
+
+SELLER_DELIVERY_PERFORMANCE_SQL = with_staged(
+    """
+SELECT i.seller_id,
+  CAST(count(*) FILTER (WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL)
+    AS BIGINT) AS handover_count,
+  CAST(count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS BIGINT) AS missed_handovers,
+  CAST(count(DISTINCT CASE WHEN o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL THEN o.order_id END) AS BIGINT) AS delivered_orders,
+  CAST(count(DISTINCT CASE WHEN o.order_status = 'delivered'
+    AND o.order_delivered_customer_date > o.order_estimated_delivery_date THEN o.order_id END) AS BIGINT) AS late_orders,
+  CAST(count(DISTINCT CASE WHEN o.order_status = 'delivered'
+    AND o.order_delivered_customer_date > o.order_estimated_delivery_date THEN o.order_id END) AS DOUBLE)
+    / NULLIF(count(DISTINCT CASE WHEN o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL THEN o.order_id END), 0) AS late_rate
+FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+GROUP BY 1"""
+)

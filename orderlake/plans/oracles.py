@@ -44,6 +44,8 @@ ORACLE_SQL: dict[str, str] = {
     "late_delivery_by_seller": fulfilment.LATE_DELIVERY_BY_SELLER_SQL,
     "late_delivery_by_customer_state": fulfilment.LATE_DELIVERY_BY_CUSTOMER_STATE_SQL,
     "shipping_limit_misses": fulfilment.SHIPPING_LIMIT_MISSES_SQL,
+    "seller_delivery_performance": fulfilment.SELLER_DELIVERY_PERFORMANCE_SQL,
+    "order_status_monthly": audits.ORDER_STATUS_MONTHLY_SQL,
     "orphan_item_rows": audits.ORPHAN_ITEM_ROWS_SQL,
     "duplicate_order_keys": audits.DUPLICATE_ORDER_KEYS_SQL,
     "payment_reconciliation": audits.PAYMENT_RECONCILIATION_SQL,

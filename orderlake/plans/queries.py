@@ -280,6 +280,11 @@ def shipping_limit_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     return fulfilment.shipping_limit_misses(t.stg("orders"), t.stg("order_items"))
 
 
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return fulfilment.seller_delivery_performance(t.stg("orders"), t.stg("order_items"))
+
+
 # Audits
 def orphan_item_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
@@ -299,6 +304,10 @@ def order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.order_status_counts(Tables(spark, source_dir).stg("orders"))
 
 
+def order_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.order_status_monthly(Tables(spark, source_dir).stg("orders"))
+
+
 def lifecycle_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.lifecycle_anomalies(Tables(spark, source_dir).stg("orders"))
 
