@@ -76,3 +76,23 @@ def full_refresh(
     store = LayerStore(spark, store_root)
     store.replace_layer(S.RAW, {t: read_raw(spark, source_dir, t) for t in S.TABLES}, on_table_written)
     return refresh_from_raw(store, on_table_written)
+
+
+def quality_history(store: LayerStore) -> DataFrame:
+    """The check results of every committed refresh, with the refresh's version number.
+
+    Each refresh stores its results as a new version of the quality layer,
+    so failures can be followed from one refresh to the next.
+    """
+    frames = [
+        store.spark.read.parquet(store.table_path(S.QUALITY, QUALITY_TABLE, v)).selectExpr(
+            f"{v} AS version", *quality.RESULT_COLUMNS
+        )
+        for v in store.committed_versions(S.QUALITY)
+    ]
+    if not frames:
+        raise FileNotFoundError(f"no committed quality results under {store.root}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -58,6 +58,10 @@ class LayerStore:
         names = files.list_names(self.spark, self._layer_dir(layer))
         return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
 
+    def committed_versions(self, layer: str) -> list[int]:
+        """Every committed version of a layer, oldest first."""
+        return [v for v in self._versions(layer) if files.exists(self.spark, self._marker(layer, v))]
+
     def current_version(self, layer: str) -> int | None:
         for v in reversed(self._versions(layer)):
             if files.exists(self.spark, self._marker(layer, v)):
