@@ -69,5 +69,18 @@ def add_columns(
     return source.mapInArrow(run, schema)
 
 
+def where_text(df: DataFrame, make: Callable[[], Callable[[list], list]], text: str = "text") -> DataFrame:
+    """The rows of ``df`` for whose ``text`` the function that ``make`` returns says true."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = make()
+        for whole in batches:
+            for part in slices(whole, text):
+                texts = part.column(part.schema.get_field_index(text)).to_pylist()
+                yield part.filter(pa.array(function(texts), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{table}.parquet"))

@@ -19,6 +19,7 @@ from orderlake.llm import (
     grammar_files,
     packing,
     quality_cascade,
+    repeated_phrases,
     resharding,
     simhash,
     toxicity,
@@ -104,3 +105,12 @@ def compressed_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality cascade's verdict on every document, with the counts behind it."""
     return quality_cascade.quality_report(read_table(spark, source_dir, "documents"), keep=["doc_id"])
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document after phrases of 13 words that an earlier one holds are cut, as a digest."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return repeated_phrases.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256")
+    )

@@ -2,8 +2,8 @@
 
 A document is kept if no rule rejects it. Rules differ widely in what they
 cost and in how many documents they reject, so ``rule_order`` measures both
-on a sample and sorts the rules by rejections per second; ``cascade`` then
-stops at the first rule that rejects. The order changes the run time only,
+on a sample and sorts the rules by rejections per second; ``passes`` then stops
+at the first rule that rejects. The order changes the run time only,
 never the verdict.
 
 A NULL text counts as an empty one; a text without words is rejected.
@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import add_columns
+from orderlake.llm.batches import add_columns, where_text
 
 WINDOW_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
@@ -133,10 +133,10 @@ def passes(document: Text, order: list[str]) -> bool:
     return not any(RULES[name](document) for name in order)
 
 
-def cascade(docs: DataFrame, text: str = "text", order: list[str] | None = None) -> DataFrame:
-    """``docs`` with a boolean column ``kept``; rules run in ``order`` (default: measured)."""
+def keep_good(docs: DataFrame, text: str = "text", order: list[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` that no rule rejects; rules run in ``order`` (default: measured)."""
     order = order or rule_order(docs, text)
-    return add_columns(docs, "kept boolean", lambda: lambda texts: [[passes(Text(t), order) for t in texts]], text)
+    return where_text(docs, lambda: lambda texts: [passes(Text(t), order) for t in texts], text)
 
 
 def quality_report(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.components import components
@@ -192,27 +192,45 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return sorted_runs.mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int, radius: int, text: str = "text", doc_id: str = "doc_id"
-) -> DataFrame:
-    """(``doc_id``, ``fingerprint``, ``component_id``) for every row of ``docs``.
+def near_duplicates(docs: DataFrame, shingle_words: int, radius: int, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (default: ``doc_id``) of every row with its fingerprint and component.
 
-    ``component_id`` is the smallest id in the component that links of at
-    most ``radius`` differing bits form.
+    ``component_id`` is the smallest ``doc_id`` in the component that links of
+    at most ``radius`` differing bits form; ``component`` is the smallest
+    fingerprint in it.
     """
-    prints = stored(
-        fingerprints(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), shingle_words, keep=["doc_id"]),
-        "simhash",
-    )
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "simhash-nodes")
-    # Fingerprints are the graph's nodes, as rows without an id may share one.
+    keep = keep or ["doc_id"]
+    prints = stored(fingerprints(docs, shingle_words, keep=keep), "simhash")
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "simhash-nodes")
     linked = components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), radius))
-    named = nodes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component")
+    named = nodes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    classes = named.select("fingerprint", "component").join(smallest, "component")
+    return prints.join(classes, "fingerprint").select(*keep, "fingerprint", "component_id", "component")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """The row with the smallest id of each component of near-duplicates.
+
+    Rows are known by id and text, so that repeated rows count once and
+    different texts under one id are judged apart.
+    """
+    content = F.xxhash64(F.coalesce("text", F.lit("")))
+    known = near_duplicates(
+        docs.select("doc_id", "text", content.alias("content")), shingle_words, radius, ["doc_id", "content"]
+    )
+    first = known.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("r"))
+    chosen = first.select(F.coalesce("r.doc_id", F.lit(-(1 << 63))).alias("_id"), F.col("r.content").alias("_content"))
+    rows = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-(1 << 63))), "_content": content})
+    repeats = Window.partitionBy("_id", "_content").orderBy(F.lit(0))
+    return (
+        rows.join(chosen, ["_id", "_content"], "left_semi")
+        .withColumn("_copy", F.row_number().over(repeats))
+        .where("_copy = 1")
+        .select(*docs.columns)
     )
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = named.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def hexadecimal(fingerprint_column: str = "fingerprint"):

@@ -29,7 +29,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import add_columns
+from orderlake.llm.batches import add_columns, where_text
 
 #: Look-alike letters of other scripts, then digits and signs written for letters.
 LOOK_ALIKES = str.maketrans(
@@ -232,3 +232,13 @@ def score(docs: DataFrame, lexicon: Lexicon, keep: list[str] | None = None) -> D
         return run
 
     return add_columns(docs, "score double, predicted int", make, keep=keep)
+
+
+def keep_harmless(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The rows of ``docs`` that are not predicted toxic."""
+
+    def make():
+        match = lexicon.matcher()
+        return lambda texts: [lexicon.score(strength_of(*match(t))) < TOXIC_FROM for t in texts]
+
+    return where_text(docs, make)
