@@ -19,6 +19,7 @@ from orderlake.llm import (
     grammar_files,
     packing,
     quality_cascade,
+    repeated_bytes,
     repeated_phrases,
     resharding,
     simhash,
@@ -114,3 +115,9 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     return repeated_phrases.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document after strings of 100 bytes that occur earlier are cut, as a digest."""
+    kept = repeated_bytes.remove_repeats(read_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
