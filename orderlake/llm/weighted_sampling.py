@@ -32,6 +32,8 @@ DIGITS = 4
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Text characters that a task of the sampling stage should get.
 TASK_CHARS = 6_000_000
+#: Stands for a NULL id, which sorts before all others.
+NO_ID = -(1 << 63)
 
 
 def _uniform(bits: Column) -> Column:
@@ -110,17 +112,20 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     document by ``doc_id``. Returns ``doc_id``, ``n_chars``,
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` and the
     likeness of ``fingerprint`` to the edited text's and to the next
-    document's. A NULL id sorts first; rows that share an id are ordered by text.
+    document's. A NULL id sorts first; rows that share an id are ordered by length.
     """
     spark = docs.sparkSession
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    copy = F.row_number().over(Window.partitionBy("k").orderBy("text"))
-    named = docs.select("doc_id", key.alias("k"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sizes // TASK_CHARS + 1)
-    base = named.repartition(tasks, "k").withColumn("copy", copy)
-    order = successors(base.select("k", "copy", F.length("text").alias("n")), ["k", "copy"])
-    order = stored(order, "document-order").withColumnsRenamed({"copy": "copy_"})
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("k")
+    text = F.coalesce("text", F.lit(""))
+    # Rows that share an id are told apart by length and hash, which need no text to be shuffled.
+    copy = F.row_number().over(Window.partitionBy("k").orderBy("n", "h"))
+    sizes = docs.select(key, F.length(text).alias("n"), F.xxhash64(text).alias("h"))
+    chars = sizes.agg(F.sum("n")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // TASK_CHARS + 1)
+    order = stored(successors(sizes.select("k", "n", copy.alias("copy")), ["k", "copy"]), "document-order")
+    order = order.withColumnsRenamed({"copy": "copy_"})
+    texts = docs.select(key, text.alias("text")).repartition(tasks, "k")
+    base = texts.withColumns({"n": F.length("text"), "h": F.xxhash64("text")}).select("k", "text", copy.alias("copy"))
     # Rows are joined on the id alone, so that texts stay where the first shuffle put them.
     same_copy = F.col("copy") - F.col("copy_") == 0
     half = F.floor(F.col("n") / 2).cast("int")
@@ -131,7 +136,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         .repartition(tasks, "k")
     )
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n") - half).cast("int")), "beginning")
-    pairs = base.join(beginnings, "k").where(same_copy).select("doc_id", "k", "copy", "n", "text", edited.alias("edited"))
+    pairs = base.join(beginnings, "k").where(same_copy).select("k", "copy", "n", "text", edited.alias("edited"))
     both = pairs.select("k", "copy", F.posexplode(F.array("text", "edited")).alias("form", "text"))
     prints = signatures(both, ["k", "copy", "form"])
     side_by_side = prints.groupBy("k", "copy").agg(
@@ -139,7 +144,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("form") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
     )
     digests = pairs.select(
-        "doc_id", "k", F.col("copy").alias("copy_"), F.col("n").cast("long").alias("n_chars"),
+        "k", F.col("copy").alias("copy_"), F.col("n").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
     )
     result = stored(side_by_side.join(digests, "k").where(same_copy).drop("copy_"), "fingerprints")
@@ -148,8 +153,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         .join(order, ["next_k", "next_copy"])
         .select("k", F.col("copy_").alias("copy"), "next_fingerprint")
     )
+    doc_id = F.nullif("k", F.lit(NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id")
     return result.join(following, ["k", "copy"]).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        doc_id, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
