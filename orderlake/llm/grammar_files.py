@@ -26,8 +26,10 @@ from orderlake.llm.tokenization import load
 from orderlake.sources import files
 
 #: A pair is replaced if it occurs at least so often in a shard.
-MIN_COUNT = 8
-MAX_PASSES = 12
+MIN_COUNT = 64
+MAX_PASSES = 8
+BUCKET_BITS = 20
+BUCKET_FACTOR = np.int64(-0x61C8864680B583EB)
 FILE_FIELDS = (
     "shard int, part int, doc_ids array<long>, n_ids array<long>, starts array<long>, first_rule int, "
     "left binary, right binary, expansion binary, symbols binary"
@@ -45,34 +47,34 @@ def compress(ids: np.ndarray, owner: np.ndarray, first_rule: int) -> tuple[np.nd
     for _ in range(MAX_PASSES):
         if len(symbols) < 2:
             break
-        pairs = np.where(owner[1:] == owner[:-1], symbols[:-1] << 32 | symbols[1:], -1)
-        distinct, counts = np.unique(pairs, return_counts=True)
-        frequent = (counts >= MIN_COUNT) & (distinct >= 0)
-        order = np.argsort(-counts[frequent], kind="stable")
-        candidates = distinct[frequent][order]
-        if not len(candidates):
-            break
+        # Only pairs in well-filled hash buckets can be frequent; the others are not looked at again.
+        pairs = symbols[:-1] << 32 | symbols[1:]
+        bucket = (pairs * BUCKET_FACTOR).view(np.uint64) >> np.uint64(64 - BUCKET_BITS)
+        filled = np.bincount(bucket.view(np.int64), minlength=1 << BUCKET_BITS) >= MIN_COUNT
+        where = np.flatnonzero(filled[bucket] & (owner[1:] == owner[:-1]))
+        distinct, which, counts = np.unique(pairs[where], return_inverse=True, return_counts=True)
+        frequent = np.flatnonzero(counts >= MIN_COUNT)
+        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
         # A symbol may serve one side only in a pass, so that chosen pairs cannot overlap.
-        a, b = candidates >> 32, candidates & 0xFFFFFFFF
-        side = np.zeros(int(max(a.max(), b.max())) + 1, np.int8)
+        side: dict[int, int] = {}
         chosen = []
-        for k, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
-            if x != y and side[x] != 2 and side[y] != 1:
-                side[x], side[y] = 1, 2
+        for k, a, b in zip(frequent.tolist(), (distinct[frequent] >> 32).tolist(), (distinct[frequent] & 0xFFFFFFFF).tolist()):
+            if a != b and side.get(a) != 2 and side.get(b) != 1:
+                side[a], side[b] = 1, 2
                 chosen.append(k)
         if not chosen:
             break
-        picked = np.sort(candidates[chosen])
-        at = np.searchsorted(picked, pairs)
-        at[at == len(picked)] = 0
-        hits = np.flatnonzero(picked[at] == pairs)
-        symbols[hits] = first_rule + rules + at[hits]
+        rule = np.full(len(distinct), -1)
+        rule[chosen] = first_rule + rules + np.arange(len(chosen))
+        hit = rule[which] >= 0
+        hits = where[hit]
+        symbols[hits] = rule[which][hit]
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
         symbols, owner = symbols[keep], owner[keep]
-        left.append(picked >> 32)
-        right.append(picked & 0xFFFFFFFF)
-        rules += len(picked)
+        left.append(distinct[chosen] >> 32)
+        right.append(distinct[chosen] & 0xFFFFFFFF)
+        rules += len(chosen)
     join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
     return join(left), join(right), symbols, owner
 

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 900_000
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 SPACE_AFTER_WORD = re.compile(r"(?<=\S)(?= )")
 
@@ -29,8 +29,8 @@ def parts_keeping_space(text: str) -> list[str]:
 
 
 def parts_without_space(text: str) -> list[bytes]:
-    """Words between ASCII white space, for vocabularies that drop it."""
-    return text.encode("utf-8", "surrogatepass").split()
+    """Words between ASCII white space, for vocabularies that drop it and lower-case all letters."""
+    return text.encode("utf-8", "surrogatepass").lower().split()
 
 
 class WordMemory:
