@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from orderlake.functions.aggregates import SUM_TYPE, exact_sum, ratio
 from orderlake.functions.ranking import descending_rank, prefix_sums, top_k_with_ties
 from orderlake.operators.sales import (
-    DAILY_CTE,
-    DELIVERED_PAIRS_CTE,
-    LABELLED_PAIRS_CTE,
     daily_sales,
     delivered_orders,
     delivered_pairs,
     with_category,
 )
-from orderlake.operators.staging import with_staged
+from orderlake.operators.staging import over_staged
 from orderlake.session import checkpoint_dir
 
 
@@ -174,13 +171,15 @@ def repeat_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customer_rfm(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Recency (days), frequency (orders) and monetary value (item prices) per person."""
+    """Recency (days), frequency (orders) and monetary value (item prices) per person.
+
+    An order without an id counts for recency only.
+    """
     reference_day = (
         delivered_orders(orders).agg(F.max(F.to_date("order_purchase_timestamp"))).scalar()
     )
     po = (
         delivered_person_orders(orders, customers, require_purchase_time=True)
-        .where(F.col("order_id").isNotNull())
         .groupBy("customer_unique_id", "order_id")
         .agg(F.max(F.to_date("order_purchase_timestamp")).alias("_day"))
     )
@@ -190,7 +189,7 @@ def customer_rfm(orders: DataFrame, items: DataFrame, customers: DataFrame) -> D
         .groupBy("customer_unique_id")
         .agg(
             F.max("_day").alias("_last"),
-            F.count(F.lit(1)).alias("frequency"),
+            F.count("order_id").alias("frequency"),
             F.coalesce(F.sum("_value"), F.lit(0)).cast(SUM_TYPE).alias("monetary"),
         )
         .select(
@@ -259,8 +258,8 @@ person_orders AS (
   WHERE o.order_status = 'delivered')
 """
 
-SELLER_SALES_RANK_SQL = with_staged(
-    f""", {DELIVERED_PAIRS_CTE},
+SELLER_SALES_RANK_SQL = over_staged(
+    f""",
 totals AS (SELECT seller_id, CAST(sum(price) AS DECIMAL(20, 2)) AS total_sales FROM pairs GROUP BY seller_id),
 grand AS (SELECT sum(total_sales) AS g FROM totals)
 SELECT t.seller_id, t.total_sales,
@@ -270,8 +269,8 @@ SELECT t.seller_id, t.total_sales,
 FROM totals t, grand"""
 )
 
-TOP_SELLERS_PER_CATEGORY_SQL = with_staged(
-    f""", {DELIVERED_PAIRS_CTE}, {LABELLED_PAIRS_CTE},
+TOP_SELLERS_PER_CATEGORY_SQL = over_staged(
+    f""",
 totals AS (
   SELECT category AS product_category_name, seller_id, CAST(sum(price) AS DECIMAL(20, 2)) AS total_sales
   FROM labelled GROUP BY 1, 2),
@@ -282,8 +281,8 @@ SELECT product_category_name, seller_id, total_sales, CAST(seller_rank AS BIGINT
 FROM ranked WHERE seller_rank <= 3"""
 )
 
-DAILY_SALES_RUNNING_TOTAL_SQL = with_staged(
-    f""", {DELIVERED_PAIRS_CTE}, {DAILY_CTE}
+DAILY_SALES_RUNNING_TOTAL_SQL = over_staged(
+    f"""
 SELECT order_date, total_sales,
   CAST(sum(coalesce(total_sales, 0)) OVER (ORDER BY order_date) AS DECIMAL(20, 2)) AS cumulative_sales,
   CAST(sum(order_count) OVER (ORDER BY order_date) AS BIGINT) AS cumulative_orders
@@ -292,8 +291,8 @@ FROM daily ORDER BY order_date"""
 
 # The moving average divides whole cents by 7 and rounds half away from
 # zero with integer arithmetic, so the check does not depend on floats.
-DAILY_SALES_MOVING_AVG_7D_SQL = with_staged(
-    f""", {DELIVERED_PAIRS_CTE}, {DAILY_CTE},
+DAILY_SALES_MOVING_AVG_7D_SQL = over_staged(
+    f""",
 windowed AS (
   SELECT d.order_date, d.total_sales,
     CAST((SELECT sum(coalesce(e.total_sales, 0)) FROM daily e
@@ -304,8 +303,8 @@ SELECT order_date, total_sales,
 FROM windowed ORDER BY order_date"""
 )
 
-CATEGORY_MONTHLY_SHARE_SQL = with_staged(
-    f""", {DELIVERED_PAIRS_CTE}, {LABELLED_PAIRS_CTE},
+CATEGORY_MONTHLY_SHARE_SQL = over_staged(
+    f""",
 per AS (
   SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month,
     category AS product_category_name, CAST(sum(price) AS DECIMAL(20, 2)) AS total_sales
@@ -316,8 +315,8 @@ SELECT order_month, product_category_name, total_sales,
 FROM per"""
 )
 
-SELLER_CONCENTRATION_SQL = with_staged(
-    f""", {DELIVERED_PAIRS_CTE},
+SELLER_CONCENTRATION_SQL = over_staged(
+    f""",
 s AS (SELECT CAST(sum(price) AS DOUBLE) AS s FROM pairs GROUP BY seller_id HAVING sum(price) > 0)
 SELECT CAST(count(*) AS BIGINT) AS seller_count,
   CASE WHEN sum(s) <> 0 THEN max(s) / sum(s) END AS top_seller_share,
@@ -325,26 +324,26 @@ SELECT CAST(count(*) AS BIGINT) AS seller_count,
 FROM s"""
 )
 
-REPEAT_CUSTOMERS_SQL = with_staged(
+REPEAT_CUSTOMERS_SQL = over_staged(
     f""", {_PERSON_ORDERS_CTE}
 SELECT customer_unique_id, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
   min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
 FROM person_orders GROUP BY 1 HAVING count(DISTINCT order_id) >= 2"""
 )
 
-CUSTOMER_RFM_SQL = with_staged(
+CUSTOMER_RFM_SQL = over_staged(
     f""", {_PERSON_ORDERS_CTE},
 ref AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) AS d FROM stg_orders WHERE order_status = 'delivered'),
 po AS (
   SELECT customer_unique_id, order_id, max(CAST(order_purchase_timestamp AS DATE)) AS day
-  FROM person_orders WHERE order_purchase_timestamp IS NOT NULL AND order_id IS NOT NULL GROUP BY 1, 2),
+  FROM person_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2),
 val AS (SELECT order_id, sum(price) AS v FROM stg_order_items WHERE order_id IS NOT NULL GROUP BY 1)
 SELECT customer_unique_id, CAST(datediff('day', max(day), (SELECT d FROM ref)) AS INTEGER) AS recency_days,
-  CAST(count(*) AS BIGINT) AS frequency, CAST(coalesce(sum(v), 0) AS DECIMAL(20, 2)) AS monetary
+  CAST(count(order_id) AS BIGINT) AS frequency, CAST(coalesce(sum(v), 0) AS DECIMAL(20, 2)) AS monetary
 FROM po LEFT JOIN val USING (order_id) GROUP BY 1"""
 )
 
-COHORT_RETENTION_SQL = with_staged(
+COHORT_RETENTION_SQL = over_staged(
     f""", {_PERSON_ORDERS_CTE},
 pm AS (
   SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m
@@ -358,8 +357,8 @@ FROM pm JOIN first f USING (customer_unique_id) JOIN sizes s ON s.cohort_month =
 GROUP BY 1, 2"""
 )
 
-ACTIVE_SELLERS_MONTHLY_SQL = with_staged(
-    f""", {DELIVERED_PAIRS_CTE},
+ACTIVE_SELLERS_MONTHLY_SQL = over_staged(
+    f""",
 sm AS (
   SELECT DISTINCT seller_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month
   FROM pairs WHERE order_purchase_timestamp IS NOT NULL AND seller_id IS NOT NULL),
@@ -369,7 +368,7 @@ SELECT order_month, CAST(count(*) AS BIGINT) AS active_sellers,
 FROM sm JOIN first USING (seller_id) GROUP BY 1 ORDER BY 1"""
 )
 
-NEW_CUSTOMERS_MONTHLY_SQL = with_staged(
+NEW_CUSTOMERS_MONTHLY_SQL = over_staged(
     f""", {_PERSON_ORDERS_CTE},
 pm AS (
   SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from orderlake import schemas as S
 from orderlake.functions import casts
 from orderlake.functions.aggregates import SUM_TYPE
-from orderlake.operators.staging import with_staged
+from orderlake.operators.staging import over_staged
 
 
 def orphan_item_rows(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -210,7 +210,7 @@ def place_name_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the same results, over the raw tables and the staging CTEs.
-ORPHAN_ITEM_ROWS_SQL = with_staged(
+ORPHAN_ITEM_ROWS_SQL = over_staged(
     """
 SELECT order_id, order_item_id, product_id, seller_id, price, 'order' AS missing FROM stg_order_items i
 WHERE NOT EXISTS (SELECT 1 FROM stg_orders o WHERE o.order_id = i.order_id)
@@ -222,14 +222,14 @@ SELECT order_id, order_item_id, product_id, seller_id, price, 'seller' FROM stg_
 WHERE NOT EXISTS (SELECT 1 FROM stg_sellers s WHERE s.seller_id = i.seller_id)"""
 )
 
-DUPLICATE_ORDER_KEYS_SQL = with_staged(
+DUPLICATE_ORDER_KEYS_SQL = over_staged(
     """
 SELECT order_id, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT order_status) AS BIGINT) AS status_count,
   CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count
 FROM stg_orders WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
 )
 
-PAYMENT_RECONCILIATION_SQL = with_staged(
+PAYMENT_RECONCILIATION_SQL = over_staged(
     """,
 i AS (SELECT order_id, coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS t
       FROM stg_order_items WHERE order_id IS NOT NULL GROUP BY 1),
@@ -241,13 +241,13 @@ SELECT order_id, items_total, payments_total, CAST(payments_total - items_total
 FROM j WHERE abs(payments_total - items_total) > 0.01"""
 )
 
-ORDER_STATUS_COUNTS_SQL = with_staged(
+ORDER_STATUS_COUNTS_SQL = over_staged(
     """
 SELECT order_status, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS row_count
 FROM stg_orders GROUP BY 1"""
 )
 
-LIFECYCLE_ANOMALIES_SQL = with_staged(
+LIFECYCLE_ANOMALIES_SQL = over_staged(
     """
 SELECT order_id, order_status, 'approved_before_purchase' AS anomaly FROM stg_orders
 WHERE order_approved_at < order_purchase_timestamp
@@ -259,7 +259,7 @@ SELECT order_id, order_status, 'delivered_before_carrier' FROM stg_orders
 WHERE order_delivered_customer_date < order_delivered_carrier_date"""
 )
 
-CATALOG_COMPLETENESS_SQL = with_staged(
+CATALOG_COMPLETENESS_SQL = over_staged(
     """
 SELECT p.product_category_name, CAST(count(DISTINCT p.product_id) AS BIGINT) AS product_count,
   CAST(count(DISTINCT CASE WHEN product_name_length IS NULL OR product_description_length IS NULL
@@ -270,7 +270,7 @@ SELECT p.product_category_name, CAST(count(DISTINCT p.product_id) AS BIGINT) AS
 FROM stg_products p GROUP BY 1"""
 )
 
-TRANSLATION_CONFLICTS_SQL = with_staged(
+TRANSLATION_CONFLICTS_SQL = over_staged(
     """
 SELECT product_category_name, list_sort(list(DISTINCT product_category_name_english)) AS english_names,
   CAST(count(DISTINCT product_category_name_english) AS BIGINT) AS name_count
@@ -279,7 +279,7 @@ WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT
 GROUP BY 1 HAVING count(DISTINCT product_category_name_english) >= 2"""
 )
 
-ORDER_STATUS_MONTHLY_SQL = with_staged(
+ORDER_STATUS_MONTHLY_SQL = over_staged(
     """
 SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month, order_status,
   CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS row_count

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import ratio
 from orderlake.operators.sales import delivered_orders
-from orderlake.operators.staging import with_staged
+from orderlake.operators.staging import over_staged
 
 SECONDS_PER_DAY = 86400.0
 
 
 def days_between(start: str, end: str) -> Column:
-    """(end - start) in seconds divided by 86,400."""
-    return F.timestamp_diff("SECOND", F.col(start), F.col(end)).cast("double") / F.lit(SECONDS_PER_DAY)
+    """(end - start) in seconds divided by 86,400; the session's time zone plays no part."""
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    seconds = " + ".join(f"extract({part} FROM {end} - {start}) * {n}" for part, n in parts.items())
+    return F.floor(F.expr(seconds)).cast("double") / F.lit(SECONDS_PER_DAY)
 
 
 def is_late() -> Column:
@@ -120,7 +122,7 @@ def _days_sql(start: str, end: str) -> str:
     return f"(epoch({end}) - epoch({start})) / 86400.0"
 
 
-DELIVERY_TIMES_SQL = with_staged(
+DELIVERY_TIMES_SQL = over_staged(
     f"""
 SELECT order_id,
   {_days_sql('order_purchase_timestamp', 'order_delivered_customer_date')} AS delivery_days,
@@ -141,7 +143,7 @@ _LATENESS_SQL = """
 _WITH_OUTCOME = """o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
   AND o.order_estimated_delivery_date IS NOT NULL"""
 
-LATE_DELIVERY_BY_SELLER_SQL = with_staged(
+LATE_DELIVERY_BY_SELLER_SQL = over_staged(
     f"""
 SELECT seller_id, {_LATENESS_SQL}
 FROM (SELECT i.seller_id, o.order_id, o.order_delivered_customer_date, o.order_estimated_delivery_date
@@ -149,14 +151,14 @@ FROM (SELECT i.seller_id, o.order_id, o.order_delivered_customer_date, o.order_e
 GROUP BY 1"""
 )
 
-LATE_DELIVERY_BY_CUSTOMER_STATE_SQL = with_staged(
+LATE_DELIVERY_BY_CUSTOMER_STATE_SQL = over_staged(
     f"""
 SELECT c.customer_state, {_LATENESS_SQL}
 FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
 WHERE {_WITH_OUTCOME} GROUP BY 1"""
 )
 
-SHIPPING_LIMIT_MISSES_SQL = with_staged(
+SHIPPING_LIMIT_MISSES_SQL = over_staged(
     """
 SELECT i.seller_id, CAST(count(*) AS BIGINT) AS item_count,
   CAST(count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS BIGINT) AS missed_count
@@ -165,7 +167,7 @@ WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NO
 GROUP BY 1"""
 )
 
-SELLER_DELIVERY_PERFORMANCE_SQL = with_staged(
+SELLER_DELIVERY_PERFORMANCE_SQL = over_staged(
     """
 SELECT i.seller_id,
   CAST(count(*) FILTER (WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL)

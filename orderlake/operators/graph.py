@@ -1,14 +1,7 @@
 """Connected communities of sellers and buyers.
 
-Sellers and persons form a bipartite graph with an edge for each delivered
-purchase. Components are found by minimum-label propagation over the
-distinct edges: every seller starts with its own id as label, a person
-takes the smallest label among its sellers, and a seller takes the smallest
-label among its persons, until no label changes. Each round is two
-aggregations over the edge table (partial aggregation keeps a hot seller
-to one row per task) and its labels are checkpointed, so rounds do not
-build up lineage. The label that survives is the component's smallest
-seller id.
+Sellers and persons form a graph with a link for each delivered purchase. Its
+components are named after their smallest seller id.
 """
 
 from __future__ import annotations
@@ -16,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.components import components
 from orderlake.operators.analytics import persons
 from orderlake.operators.sales import delivered_pairs
-from orderlake.session import checkpoint_dir
 
 
 def seller_person_edges(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -27,51 +20,25 @@ def seller_person_edges(orders: DataFrame, items: DataFrame, customers: DataFram
     return pairs.join(persons(customers), "customer_id").select("seller_id", "customer_unique_id").distinct()
 
 
-def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 100
-) -> tuple[DataFrame, DataFrame]:
-    """Component label (smallest ``left`` id) of every node of a bipartite edge list.
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(``side``, ``node``, ``label``) of every node of a bipartite edge list.
 
-    Returns two frames: (``left``, ``label``) and (``right``, ``label``),
-    one row per node.
+    ``side`` is 0 for ``left`` and 1 for ``right`` nodes; ``label`` is the
+    smallest ``left`` id of the component, however long its chains are.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.checkpoint()
-    labels = e.select(left).distinct().select(left, F.col(left).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = (
-            e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        )
-        new_labels = (
-            e.join(right_labels, right)
-            .groupBy(left)
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), left).where(
-            F.col("label") != F.col("_old")
-        )
-        labels = new_labels
-        if changed.isEmpty():
-            break
-    right_final = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-    return labels, right_final
+    # Left nodes sort first, so the smallest node of a component is one of them.
+    node = lambda side, name: F.struct(F.lit(side).alias("side"), F.col(name).alias("id"))
+    labelled = components(edges.select(node(0, left).alias("a"), node(1, right).alias("b")))
+    return labelled.select("node.side", F.col("node.id").alias("node"), F.col("component.id").alias("label"))
 
 
 def seller_buyer_components(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per seller: its component (smallest seller id) and the component's seller and person counts."""
-    edges = seller_person_edges(orders, items, customers)
-    sellers, buyers = bipartite_components(edges, "seller_id", "customer_unique_id")
-    seller_counts = sellers.groupBy("label").agg(F.count(F.lit(1)).alias("component_sellers"))
-    person_counts = buyers.groupBy("label").agg(F.count(F.lit(1)).alias("component_persons"))
-    return (
-        sellers.join(seller_counts, "label")
-        .join(person_counts, "label")
-        .select(
-            "seller_id",
-            F.col("label").alias("component"),
-            F.col("component_sellers").cast("bigint"),
-            F.col("component_persons").cast("bigint"),
-        )
+    nodes = bipartite_components(seller_person_edges(orders, items, customers), "seller_id", "customer_unique_id")
+    sizes = nodes.groupBy("label").agg(
+        F.count_if(F.col("side") == 0).alias("component_sellers"),
+        F.count_if(F.col("side") == 1).alias("component_persons"),
+    )
+    return nodes.where("side = 0").join(sizes, "label").select(
+        F.col("node").alias("seller_id"), F.col("label").alias("component"), "component_sellers", "component_persons"
     )

@@ -58,7 +58,7 @@ def frequent_sets(baskets: DataFrame, min_orders: int, max_size: int | None = No
     level = frequent_items.select(F.array("item").alias("items"), F.col("n").alias("order_count"))
     results = [level.withColumn("set_size", F.lit(1))]
     size = 1
-    while max_size is None or size < max_size:
+    while size != max_size:
         extended = (
             occurrences.join(pruned.withColumnRenamed("item", "next"), "order_id")
             .where(F.col("next") > F.col("last"))
@@ -72,6 +72,8 @@ def frequent_sets(baskets: DataFrame, min_orders: int, max_size: int | None = No
             break
         size += 1
         results.append(counts.withColumn("set_size", F.lit(size)))
+        if size == max_size:
+            break
         occurrences = extended.join(counts.select("items"), "items", "left_semi").checkpoint()
     out = results[0]
     for r in results[1:]:

@@ -32,7 +32,7 @@ from orderlake import schemas as S
 from orderlake.functions.aggregates import SUM_TYPE
 from orderlake.functions.casts import sql_name, sql_string
 from orderlake.operators.sales import delivered_pairs
-from orderlake.operators.staging import with_staged
+from orderlake.operators.staging import over_staged
 
 CHECK_COLUMNS = ("check_name", "failed_count", "actual_value", "expected_condition")
 RESULT_COLUMNS = CHECK_COLUMNS + ("status",)
@@ -316,7 +316,8 @@ class Suite:
         return self._profiles[entity]
 
     def not_empty(self) -> DataFrame:
-        frames = [emit(self.profile(t), [not_empty_row(S.RAW, t, "raw_rows")]) for t in S.TABLES]
+        counts = {t: self.raw[t].agg(F.count(F.lit(1)).alias("raw_rows")) for t in S.TABLES}
+        frames = [emit(counts[t], [not_empty_row(S.RAW, t, "raw_rows")]) for t in S.TABLES]
         frames += [mart_not_empty(m, self.marts[m]) for m in S.MARTS]
         return union_all(frames)
 
@@ -447,9 +448,7 @@ def _check_sql(name: str, failed: str, actual: str, expected: str, source: str)
 
 
 def _mart_sources_sql() -> str:
-    from orderlake.operators.sales import DAILY_CTE, DELIVERED_PAIRS_CTE, LABELLED_PAIRS_CTE
-
-    return f""", {DELIVERED_PAIRS_CTE}, {LABELLED_PAIRS_CTE}, {DAILY_CTE},
+    return f""",
 mart_counts AS (
   SELECT (SELECT count(*) FROM daily) AS daily_sales,
     (SELECT count(*) FROM (SELECT seller_id FROM pairs GROUP BY 1)) AS seller_order_summary,
@@ -549,7 +548,7 @@ def _totals_sql() -> str:
 
 
 def _union_sql(parts: list[str]) -> str:
-    return with_staged(_mart_sources_sql() + "\n" + "\nUNION ALL\n".join(parts))
+    return over_staged(_mart_sources_sql() + "\n" + "\nUNION ALL\n".join(parts))
 
 
 CHECK_NOT_EMPTY_SQL = _union_sql(_not_empty_sql())
@@ -576,17 +575,17 @@ _RESULTS_CTE = "results AS (SELECT *, CASE WHEN failed_count = 0 THEN 'PASS' ELS
     "\nUNION ALL\n".join(_ALL_CHECKS_SQL)
 ) + "))"
 
-QUALITY_RESULTS_SQL = with_staged(_mart_sources_sql() + ", " + _RESULTS_CTE + " SELECT * FROM results")
-QUALITY_REPORT_SQL = with_staged(
+QUALITY_RESULTS_SQL = over_staged(_mart_sources_sql() + ", " + _RESULTS_CTE + " SELECT * FROM results")
+QUALITY_REPORT_SQL = over_staged(
     _mart_sources_sql() + ", " + _RESULTS_CTE
     + " SELECT check_name, status, failed_count, actual_value, expected_condition FROM results"
     + " ORDER BY CASE WHEN status = 'FAIL' THEN 0 ELSE 1 END, check_name"
 )
-QUALITY_STATUS_SUMMARY_SQL = with_staged(
+QUALITY_STATUS_SUMMARY_SQL = over_staged(
     _mart_sources_sql() + ", " + _RESULTS_CTE
     + " SELECT status, CAST(count(*) AS BIGINT) AS check_count FROM results GROUP BY 1 ORDER BY 1"
 )
-QUALITY_FAILURES_SQL = with_staged(
+QUALITY_FAILURES_SQL = over_staged(
     _mart_sources_sql() + ", " + _RESULTS_CTE
     + " SELECT check_name, failed_count, actual_value, expected_condition FROM results"
     + " WHERE status = 'FAIL' ORDER BY check_name"

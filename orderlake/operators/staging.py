@@ -79,76 +79,7 @@ def stage_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: stage_table(df, t) for t, df in raw.items()}
 
 
-# DuckDB form of the seven staging jobs, as common table expressions over the
-# raw tables registered under their raw_ names. Tests and oracles prefix their
-# own SQL with it.
-STAGED_TABLES_SQL = """
-stg_orders AS (
-  SELECT DISTINCT order_id, customer_id, order_status,
-    CAST(NULLIF(order_purchase_timestamp, '') AS TIMESTAMP) AS order_purchase_timestamp,
-    CAST(NULLIF(order_approved_at, '') AS TIMESTAMP) AS order_approved_at,
-    CAST(NULLIF(order_delivered_carrier_date, '') AS TIMESTAMP) AS order_delivered_carrier_date,
-    CAST(NULLIF(order_delivered_customer_date, '') AS TIMESTAMP) AS order_delivered_customer_date,
-    CAST(NULLIF(order_estimated_delivery_date, '') AS TIMESTAMP) AS order_estimated_delivery_date
-  FROM raw_orders),
-stg_order_items AS (
-  SELECT DISTINCT order_id,
-    CAST(NULLIF(order_item_id, '') AS INTEGER) AS order_item_id,
-    product_id, seller_id,
-    CAST(NULLIF(shipping_limit_date, '') AS TIMESTAMP) AS shipping_limit_date,
-    CAST(NULLIF(price, '') AS DECIMAL(10, 2)) AS price,
-    CAST(NULLIF(freight_value, '') AS DECIMAL(10, 2)) AS freight_value
-  FROM raw_order_items),
-stg_products AS (
-  SELECT DISTINCT product_id,
-    NULLIF(product_category_name, '') AS product_category_name,
-    CAST(CAST(NULLIF(product_name_lenght, '') AS DECIMAL(38, 0)) AS INTEGER) AS product_name_length,
-    CAST(CAST(NULLIF(product_description_lenght, '') AS DECIMAL(38, 0)) AS INTEGER)
-      AS product_description_length,
-    CAST(CAST(NULLIF(product_photos_qty, '') AS DECIMAL(38, 0)) AS INTEGER) AS product_photos_qty,
-    CAST(CAST(NULLIF(product_weight_g, '') AS DECIMAL(38, 0)) AS INTEGER) AS product_weight_g,
-    CAST(CAST(NULLIF(product_length_cm, '') AS DECIMAL(38, 0)) AS INTEGER) AS product_length_cm,
-    CAST(CAST(NULLIF(product_height_cm, '') AS DECIMAL(38, 0)) AS INTEGER) AS product_height_cm,
-    CAST(CAST(NULLIF(product_width_cm, '') AS DECIMAL(38, 0)) AS INTEGER) AS product_width_cm
-  FROM raw_products),
-stg_customers AS (
-  SELECT DISTINCT customer_id, customer_unique_id,
-    CAST(NULLIF(customer_zip_code_prefix, '') AS INTEGER) AS customer_zip_code_prefix,
-    customer_city, customer_state
-  FROM raw_customers),
-stg_sellers AS (
-  SELECT DISTINCT seller_id,
-    CAST(NULLIF(seller_zip_code_prefix, '') AS INTEGER) AS seller_zip_code_prefix,
-    seller_city, seller_state
-  FROM raw_sellers),
-stg_payments AS (
-  SELECT DISTINCT order_id,
-    CAST(NULLIF(payment_sequential, '') AS INTEGER) AS payment_sequential,
-    payment_type,
-    CAST(NULLIF(payment_installments, '') AS INTEGER) AS payment_installments,
-    CAST(NULLIF(payment_value, '') AS DECIMAL(10, 2)) AS payment_value
-  FROM raw_payments),
-stg_category_translation AS (
-  SELECT DISTINCT product_category_name, product_category_name_english
-  FROM raw_category_translation)
-"""
-
-
-def with_staged(body: str) -> str:
-    """Prefix a DuckDB query with the staging CTEs."""
-    return "WITH " + STAGED_TABLES_SQL + body if not body.lstrip().upper().startswith("WITH") else (
-        "WITH " + STAGED_TABLES_SQL + ", " + body.lstrip()[4:]
-    )
-
-
-def _select_all(table: str) -> str:
-    return with_staged(f"SELECT * FROM {table}")
-
-
-STG_ORDERS_SQL = _select_all("stg_orders")
-STG_ORDER_ITEMS_SQL = _select_all("stg_order_items")
-STG_PRODUCTS_SQL = _select_all("stg_products")
-STG_CUSTOMERS_SQL = _select_all("stg_customers")
-STG_SELLERS_SQL = _select_all("stg_sellers")
-STG_PAYMENTS_SQL = _select_all("stg_payments")
-STG_CATEGORY_TRANSLATION_SQL = _select_all("stg_category_translation")
+def over_staged(body: str) -> str:
+    """A DuckDB statement over views of the staged tables; ``body`` may begin with ", name AS (...)"."""
+    body = body.strip()
+    return f"WITH {body[1:]}" if body.startswith(",") else body

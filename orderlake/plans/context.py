@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas as S
 from orderlake.operators import staging
-from orderlake.session import checkpoint_dir
 from orderlake.sources import raw as raw_source
+from orderlake.sources.scratch import stored
 
 
 class Tables:
     """Raw tables read from ``source_dir`` and their staged forms.
 
-    With ``materialize`` the staged tables are checkpointed (written once to
-    the session's shared checkpoint folder) the first time they are asked
+    With ``materialize`` the staged tables are stored (written once as Parquet
+    to the session's shared scratch folder) the first time they are asked
     for. Jobs that read a staged table in several branches use this: the
     branches push different filters below the de-duplication, so Spark
     cannot share one shuffle between them and would otherwise re-stage the
@@ -39,8 +39,7 @@ class Tables:
         if table not in self._stg:
             staged = staging.stage_table(self.raw(table), table)
             if self.materialize:
-                checkpoint_dir(self.spark)
-                staged = staged.checkpoint()
+                staged = stored(staged, S.staged_name(table))
             self._stg[table] = staged
         return self._stg[table]
 

@@ -1,25 +1,15 @@
 """DuckDB statements of job results, keyed by job name, for cross-checking.
 
-Each statement reads views named like the raw tables (``raw_orders`` ...)
-and restates the job's definition independently of the Spark code.
+Each statement restates a job's definition independently of the Spark code. It
+reads views of the raw tables (``raw_orders`` ...), of the staged ones
+(``stg_orders`` ...) and of the results that ``operators/sales.py`` names.
 """
 
 from __future__ import annotations
 
-from orderlake.operators import analytics, audits, fulfilment, quality, sales, staging
+from orderlake.operators import analytics, audits, fulfilment, quality, sales
 
 ORACLE_SQL: dict[str, str] = {
-    "stg_orders": staging.STG_ORDERS_SQL,
-    "stg_order_items": staging.STG_ORDER_ITEMS_SQL,
-    "stg_products": staging.STG_PRODUCTS_SQL,
-    "stg_customers": staging.STG_CUSTOMERS_SQL,
-    "stg_sellers": staging.STG_SELLERS_SQL,
-    "stg_payments": staging.STG_PAYMENTS_SQL,
-    "stg_category_translation": staging.STG_CATEGORY_TRANSLATION_SQL,
-    "daily_sales": sales.DAILY_SALES_SQL,
-    "seller_order_summary": sales.SELLER_ORDER_SUMMARY_SQL,
-    "category_sales_summary": sales.CATEGORY_SALES_SUMMARY_SQL,
-    "payment_type_summary": sales.PAYMENT_TYPE_SUMMARY_SQL,
     "delivered_item_facts": sales.DELIVERED_ITEM_FACTS_SQL,
     "monthly_sales": sales.MONTHLY_SALES_SQL,
     "sales_by_customer_state": sales.SALES_BY_CUSTOMER_STATE_SQL,

@@ -3,12 +3,14 @@
 Each function takes a Spark session and the folder holding the raw tables
 (``raw_{table}.parquet``) and returns the job's result as a lazy
 DataFrame. They stage the raw tables in-plan, so every job reads the raw
-exports and scales with them.
+exports and scales with them. Jobs that make a table of the staging, mart or
+quality layer store it in a fresh layer store and return the stored table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import (
     analytics,
@@ -20,62 +22,76 @@ from orderlake.operators import (
     quality,
     sales,
     sketches,
-    staging,
 )
 from orderlake import schemas as S
 from orderlake.plans.context import LazyTables, Tables
+from orderlake.plans.refresh import QUALITY_TABLE
+from orderlake.sources import files
+from orderlake.sources.scratch import stored
+from orderlake.sources.tables import LayerStore
+
+
+def _kept(spark: SparkSession, layer: str, table: str, df: DataFrame) -> DataFrame:
+    """``df`` stored as ``table`` of ``layer`` and read back."""
+    store = LayerStore(spark, files.scratch_dir(spark, "layers"))
+    store.replace_layer(layer, {table: df})
+    return store.read(layer, table)
 
 
 # Staging
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stg_orders(Tables(spark, source_dir).raw("orders"))
+    return _kept(spark, S.STAGING, S.staged_name("orders"), Tables(spark, source_dir).stg("orders"))
 
 
 def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stg_order_items(Tables(spark, source_dir).raw("order_items"))
+    return _kept(spark, S.STAGING, S.staged_name("order_items"), Tables(spark, source_dir).stg("order_items"))
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stg_products(Tables(spark, source_dir).raw("products"))
+    return _kept(spark, S.STAGING, S.staged_name("products"), Tables(spark, source_dir).stg("products"))
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stg_customers(Tables(spark, source_dir).raw("customers"))
+    return _kept(spark, S.STAGING, S.staged_name("customers"), Tables(spark, source_dir).stg("customers"))
 
 
 def stg_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stg_sellers(Tables(spark, source_dir).raw("sellers"))
+    return _kept(spark, S.STAGING, S.staged_name("sellers"), Tables(spark, source_dir).stg("sellers"))
 
 
 def stg_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stg_payments(Tables(spark, source_dir).raw("payments"))
+    return _kept(spark, S.STAGING, S.staged_name("payments"), Tables(spark, source_dir).stg("payments"))
 
 
 def stg_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stg_category_translation(Tables(spark, source_dir).raw("category_translation"))
+    return _kept(spark, S.STAGING, S.staged_name("category_translation"), Tables(spark, source_dir).stg("category_translation"))
 
 
 # Marts and sales breakdowns
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return sales.daily_sales(t.stg("orders"), t.stg("order_items"))
+    return _kept(spark, S.MART, "daily_sales", sales.daily_sales(t.stg("orders"), t.stg("order_items")))
 
 
 def seller_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return sales.seller_order_summary(t.stg("orders"), t.stg("order_items"))
+    summary = _kept(
+        spark, S.MART, "seller_order_summary", sales.seller_order_summary(t.stg("orders"), t.stg("order_items"))
+    )
+    return summary.orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("seller_id"))
 
 
 def category_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return sales.category_sales_summary(
+    summary = sales.category_sales_summary(
         t.stg("orders"), t.stg("order_items"), t.stg("products"), t.stg("category_translation")
     )
+    return _kept(spark, S.MART, "category_sales_summary", summary)
 
 
 def payment_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return sales.payment_type_summary(t.stg("orders"), t.stg("payments"))
+    return _kept(spark, S.MART, "payment_type_summary", sales.payment_type_summary(t.stg("orders"), t.stg("payments")))
 
 
 def delivered_item_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,13 +159,13 @@ def _suite(spark: SparkSession, source_dir: str, materialize: bool, prefetch: bo
 
     def pairs() -> DataFrame:
         # Items joined to delivered orders once, for the three item marts and the reconciliation.
-        return sales.shared_pairs(staged).checkpoint()
+        return stored(sales.shared_pairs(staged), "pairs")
 
     return quality.standard_suite(LazyTables(S.TABLES, t.raw), staged, pairs if materialize else None)
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir, materialize=True).not_empty()
+    return _suite(spark, source_dir, materialize=False).not_empty()
 
 
 def check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,7 +201,8 @@ def check_payment_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _suite(spark, source_dir, materialize=True, prefetch=True).results()
+    results = _suite(spark, source_dir, materialize=True, prefetch=True).results()
+    return _kept(spark, S.QUALITY, QUALITY_TABLE, results)
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import schemas as S
 from orderlake.operators import quality, staging
 from orderlake.operators.sales import build_marts, shared_pairs
-from orderlake.session import checkpoint_dir
 from orderlake.sources import files
 from orderlake.sources.raw import raw_path, read_raw
+from orderlake.sources.scratch import stored
 from orderlake.sources.tables import LayerStore
 
 QUALITY_TABLE = "data_quality_results"
@@ -51,8 +51,7 @@ def refresh_from_raw(
     st = staged_from_store(store)
     # Items joined to delivered orders once; the item marts and the
     # reconciliation aggregate this one join.
-    checkpoint_dir(store.spark)
-    pairs = shared_pairs(st).checkpoint()
+    pairs = stored(shared_pairs(st), "pairs")
     store.replace_layer(S.MART, build_marts(st, pairs=pairs), on_table_written)
     results = quality.Suite(raw, st, marts_from_store(store), pairs).results()
     store.replace_layer(S.QUALITY, {QUALITY_TABLE: results}, on_table_written)

@@ -55,7 +55,8 @@ def read_export(
 ) -> DataFrame:
     """One headed, comma-separated UTF-8 export as a raw text table.
 
-    Rows with too few or too many fields fail the job when it runs;
+    Rows with too few or too many fields fail the job when it runs, and so does
+    a part file whose header differs from the first one's;
     ``multiline`` allows quoted line breaks at the cost of unsplittable files.
     """
     df = spark.read.csv(
@@ -64,6 +65,7 @@ def read_export(
         inferSchema=False,
         escape='"',
         mode="FAILFAST",
+        enforceSchema=False,
         encoding="UTF-8",
         multiLine=multiline,
     )

@@ -110,9 +110,17 @@ def _union_find_components(edges):
 def test_components_small(spark):
     # Made-up links: s1-p1-s2 form one community, s3-p2 another.
     edges = spark.createDataFrame([("s2", "p1"), ("s1", "p1"), ("s3", "p2")], "seller_id string, customer_unique_id string")
-    sellers, persons = graph.bipartite_components(edges, "seller_id", "customer_unique_id")
-    assert {r.seller_id: r.label for r in sellers.collect()} == {"s1": "s1", "s2": "s1", "s3": "s3"}
-    assert {r.customer_unique_id: r.label for r in persons.collect()} == {"p1": "s1", "p2": "s3"}
+    nodes = graph.bipartite_components(edges, "seller_id", "customer_unique_id").collect()
+    assert {r.node: r.label for r in nodes if r.side == 0} == {"s1": "s1", "s2": "s1", "s3": "s3"}
+    assert {r.node: r.label for r in nodes if r.side == 1} == {"p1": "s1", "p2": "s3"}
+
+
+def test_a_long_chain_is_one_component(spark):
+    # Made-up links: 300 sellers, each sharing a buyer with the next.
+    rows = [(f"s{i:03}", f"p{j:03}") for i in range(300) for j in (i, i + 1)]
+    edges = spark.createDataFrame(rows, "seller_id string, customer_unique_id string")
+    nodes = graph.bipartite_components(edges, "seller_id", "customer_unique_id").collect()
+    assert len(nodes) == 601 and {r.label for r in nodes} == {"s000"}
 
 
 def test_components_match_union_find(spark, sf001):

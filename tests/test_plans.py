@@ -2,7 +2,20 @@
 
 from __future__ import annotations
 
+from orderlake.operators import quality, sales
 from orderlake.plans import queries
+from orderlake.plans.context import Tables
+
+
+def _daily(spark, folder):
+    """The daily sales mart before it is stored."""
+    t = Tables(spark, folder)
+    return sales.daily_sales(t.stg("orders"), t.stg("order_items"))
+
+
+def _checks(spark, folder):
+    t = Tables(spark, folder)
+    return quality.standard_suite(t.all_raw(), t.all_staged(), None).results()
 
 
 def _plan(df) -> str:
@@ -15,10 +28,16 @@ def _formatted(df) -> str:
 
 
 def test_status_filter_reaches_the_scan(spark, sf001):
-    plan = _plan(queries.daily_sales(spark, sf001))
+    plan = _plan(_daily(spark, sf001))
     assert "EqualTo(order_status,delivered)" in plan
 
 
+def test_the_small_sort_does_not_take_in_the_aggregation(spark, sf001):
+    lines = [line for line in _plan(_daily(spark, sf001)).splitlines() if "Sort [" in line or "Exchange" in line or "HashAggregate" in line]
+    at = next(i for i, line in enumerate(lines) if "Sort [order_date" in line)
+    assert "Exchange SinglePartition" in lines[at + 1] and "HashAggregate" in lines[at + 2]
+
+
 def test_references_are_anti_joins(spark, sf001):
     plan = _formatted(queries.check_references(spark, sf001))
     assert plan.count("LeftAnti") == 5
@@ -26,7 +45,7 @@ def test_references_are_anti_joins(spark, sf001):
 
 
 def test_marts_and_checks_stay_in_the_jvm(spark, sf001):
-    for job in (queries.daily_sales, queries.category_sales_summary, queries.quality_results, queries.seller_sales_rank):
+    for job in (_daily, _checks, queries.freight_ratio_by_category, queries.seller_sales_rank):
         plan = _formatted(job(spark, sf001))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
@@ -52,5 +71,5 @@ def test_ranks_do_not_gather_rows_in_one_partition(spark, sf001):
 
 
 def test_checks_make_no_cross_join(spark, sf001):
-    plan = _formatted(queries.quality_results(spark, sf001))
+    plan = _formatted(_checks(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
