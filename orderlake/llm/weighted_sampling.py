@@ -36,26 +36,21 @@ TASK_CHARS = 6_000_000
 NO_ID = -(1 << 63)
 
 
-def _uniform(bits: Column) -> Column:
-    """A number in (0, 1) from the lowest 21 bits."""
-    return (bits.bitwiseAND(F.lit(0x1FFFFF)) + F.lit(0.5)) / F.lit(float(1 << 21))
-
-
-def _sample(term: Column, weight: Column, number: int) -> Column:
+def _sample(number: int, term: str = "_t", weight: str = "_n") -> Column:
     """Value of a term in sample ``number``, with an identity in the lowest 16 bits.
 
-    The quantile of c is a series in sqrt(2p), close for the small values that win.
+    The bits of one hash give three uniform numbers. With s = sqrt(2p), the
+    quantile of c is close to 1 / (1 / s - 1 / 3) for the small values that win.
     """
-    x = F.xxhash64(term, F.lit(number))
-    u, v, top = _uniform(x), _uniform(F.shiftrightunsigned(x, 43)), F.shiftrightunsigned(x, 42)
-    s = F.sqrt(_uniform(F.shiftrightunsigned(x, 21)) * 2.0)
-    c = s * (F.lit(1.0) + s * (F.lit(1 / 3) + s * (F.lit(11 / 72) + s * F.lit(43 / 540))))
-    r = -F.ln(u) - F.ln(v)
-    t = F.floor((F.ln(weight.cast("double")) - F.ln(v)) / r)
-    pack = lambda value, identity: F.shiftleft((value * F.lit(float(1 << 40))).cast("long"), 16).bitwiseOR(
-        identity.bitwiseAND(F.lit(0xFFFF))
-    )
-    return F.when(weight == 1, pack(c * u, top)).otherwise(pack(c * u * F.exp(-r * t), top + t * 40503))
+    x = f"xxhash64({term}, {number})"
+    uniform = lambda shift: f"((shiftrightunsigned({x}, {shift}) & 2097151L) + 0.5D)"
+    u, v = f"({uniform(0)} / 2097152D)", f"({uniform(43)} / 2097152D)"
+    c = f"(1D / (1024D / sqrt({uniform(21)}) - {1 / 3}D))"
+    r = f"-ln({u} * {v})"
+    t = f"floor((ln({weight}) - ln({v})) / ({r}))"
+    value = f"{c} * {u} * if({weight} = 1, 1D, exp({r.removeprefix('-')} * {t}))"
+    identity = f"shiftrightunsigned({x}, 42) + if({weight} = 1, 0L, {t} * 40503L)"
+    return F.expr(f"shiftleft(cast({value} * 1099511627776D AS long), 16) | (({identity}) & 65535L)")
 
 
 def signatures(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -71,9 +66,9 @@ def signatures(texts: DataFrame, keys: list[str], text: str = "text") -> DataFra
     term = F.xxhash64(*[F.get("_w", F.col("_i") + k) for k in range(SHINGLE_WORDS)])
     weighted = placed.select(*keys, term.alias("_t")).groupBy(*keys, "_t").agg(F.count(F.lit(1)).alias("_n"))
     smallest = weighted.groupBy(*keys).agg(
-        *[F.min(_sample(F.col("_t"), F.col("_n"), i)).alias(f"_s{i}") for i in range(SAMPLES)]
+        *[F.min(_sample(i)).alias(f"_s{i}") for i in range(SAMPLES)]
     )
-    digits = [F.lpad(F.lower(F.hex(F.col(f"_s{i}").bitwiseAND(F.lit(0xFFFF)))), DIGITS, "0") for i in range(SAMPLES)]
+    digits = [F.expr(f"lpad(lower(hex(_s{i} & 65535L)), {DIGITS}, '0')") for i in range(SAMPLES)]
     return smallest.select(*keys, F.concat(*digits).alias("fingerprint"))
 
 
