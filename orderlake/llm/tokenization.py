@@ -2,30 +2,39 @@
 
 Most of a corpus is words seen before, and a tokenizer never merges across the
 start of white space. So texts are cut there, each distinct part is encoded
-once, and the ids of a text are put together from its parts.
+once, and the ids of a text are put together from its parts. Signs at the end
+of a new part are encoded apart from its word, which may be known already.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 KNOWN_PARTS = 900_000
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-SPACE_AFTER_WORD = re.compile(r"(?<=\S)(?= )")
+SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
+#: Signs that a tokenizer never joins to a letter or digit before them. An apostrophe may begin "'s".
+SIGNS = string.punctuation.replace("'", "")
+SIGNS_IN_BYTES = SIGNS.encode()
 
 
-def parts_keeping_space(text: str) -> list[str]:
-    """Parts that each start with the white space before a word, for byte-level vocabularies."""
-    if SPACE_AFTER_SPACE.search(text):
-        return SPACE_AFTER_WORD.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[f" {word}" for word in rest]]
+def parts_after_space(text: str) -> list:
+    """The text cut at spaces that follow a word, for byte-level vocabularies.
+
+    Every part but the first stands for itself with the space before it. The
+    first, which has none, is a tuple to tell it apart.
+    """
+    parts = SPACE_AFTER_WORD.split(text) if SPACE_AFTER_SPACE.search(text) else text.split(" ")
+    parts[0] = (parts[0],)
+    return parts
 
 
 def parts_without_space(text: str) -> list[bytes]:
@@ -33,6 +42,22 @@ def parts_without_space(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split()
 
 
+def without_signs(part: tuple | str | bytes) -> tuple | str | bytes:
+    """The part without the signs at its end, if their ids simply follow those of the word."""
+    if isinstance(part, tuple):
+        return part
+    word = part.rstrip(SIGNS_IN_BYTES if isinstance(part, bytes) else SIGNS)
+    last = word[-1:]
+    return word if last.isalnum() and last.isascii() else part
+
+
+def text_of(part: tuple | str | bytes) -> str:
+    """What a part stands for in the text."""
+    if isinstance(part, bytes):
+        return part.decode("utf-8", "surrogatepass")
+    return part[0] if isinstance(part, tuple) else f" {part}"
+
+
 class WordMemory:
     """Encodes texts with the tokenizer of ``path``; strings of special tokens are ordinary text."""
 
@@ -40,19 +65,23 @@ class WordMemory:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.parts = parts_without_space if drops_space else parts_keeping_space
-        self.drops_space = drops_space
+        self.parts = parts_without_space if drops_space else parts_after_space
         self.known: dict = {}
+        self._alone = (lambda part: part) if drops_space else (lambda part: (part,))
 
     def encode(self, texts: list, end_id: int) -> list[np.ndarray]:
         """The ids of each text (None: empty), followed by ``end_id``."""
         parts = [self.parts(t or "") for t in texts]
         if len(self.known) > KNOWN_PARTS:
-            self.known.clear()
-        new = list({p for row in parts for p in row}.difference(self.known))
-        words = [p.decode("utf-8", "surrogatepass") for p in new] if self.drops_space else new
-        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            # Frequent words are met early, so the later half is forgotten.
+            self.known = dict(islice(self.known.items(), KNOWN_PARTS // 2))
+        new = {p: without_signs(p) for p in set().union(*parts).difference(self.known)}
+        signs = {p: self._alone(p[len(word) :]) for p, word in new.items() if len(word) < len(p)}
+        unread = list({*new.values(), *signs.values()}.difference(self.known))
+        for part, encoding in zip(unread, self.tokenizer.encode_batch_fast(list(map(text_of, unread)), add_special_tokens=False)):
             self.known[part] = array("I", encoding.ids).tobytes()
+        for part, after in signs.items():
+            self.known[part] = self.known[new[part]] + self.known[after]
         known, end = self.known.__getitem__, array("I", [end_id]).tobytes()
         return [np.frombuffer(b"".join([*map(known, row), end]), np.uint32) for row in parts]
 
