@@ -36,6 +36,11 @@ FILE_FIELDS = (
 )
 
 
+def bucket_of(pairs: np.ndarray) -> np.ndarray:
+    """A hash bucket for each pair."""
+    return ((pairs * BUCKET_FACTOR).view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+
+
 def compress(ids: np.ndarray, owner: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(left, right, symbols, owner): rule k replaces a pair by the symbol ``first_rule + k``.
 
@@ -49,10 +54,10 @@ def compress(ids: np.ndarray, owner: np.ndarray, first_rule: int) -> tuple[np.nd
             break
         # Only pairs in well-filled hash buckets can be frequent; the others are not looked at again.
         pairs = symbols[:-1] << 32 | symbols[1:]
-        bucket = (pairs * BUCKET_FACTOR).view(np.uint64) >> np.uint64(64 - BUCKET_BITS)
-        filled = np.bincount(bucket.view(np.int64), minlength=1 << BUCKET_BITS) >= MIN_COUNT
+        bucket = bucket_of(pairs)
+        filled = np.bincount(bucket, minlength=1 << BUCKET_BITS) >= MIN_COUNT
         where = np.flatnonzero(filled[bucket] & (owner[1:] == owner[:-1]))
-        distinct, which, counts = np.unique(pairs[where], return_inverse=True, return_counts=True)
+        distinct, counts = np.unique(pairs[where], return_counts=True)
         frequent = np.flatnonzero(counts >= MIN_COUNT)
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
         # A symbol may serve one side only in a pass, so that chosen pairs cannot overlap.
@@ -64,16 +69,21 @@ def compress(ids: np.ndarray, owner: np.ndarray, first_rule: int) -> tuple[np.nd
                 chosen.append(k)
         if not chosen:
             break
-        rule = np.full(len(distinct), -1)
-        rule[chosen] = first_rule + rules + np.arange(len(chosen))
-        hit = rule[which] >= 0
+        replaced = distinct[chosen]
+        order = np.argsort(replaced)
+        holds_one = np.zeros(1 << BUCKET_BITS, bool)
+        holds_one[bucket_of(replaced)] = True
+        where = where[holds_one[bucket[where]]]
+        at = np.searchsorted(replaced, pairs[where], sorter=order)
+        rule = order[np.minimum(at, len(order) - 1)]
+        hit = replaced[rule] == pairs[where]
         hits = where[hit]
-        symbols[hits] = rule[which][hit]
+        symbols[hits] = first_rule + rules + rule[hit]
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
         symbols, owner = symbols[keep], owner[keep]
-        left.append(distinct[chosen] >> 32)
-        right.append(distinct[chosen] & 0xFFFFFFFF)
+        left.append(replaced >> 32)
+        right.append(replaced & 0xFFFFFFFF)
         rules += len(chosen)
     join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
     return join(left), join(right), symbols, owner
