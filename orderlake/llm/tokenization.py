@@ -4,6 +4,7 @@ Most of a corpus is words seen before, and a tokenizer never merges across the
 start of white space. So texts are cut there, each distinct part is encoded
 once, and the ids of a text are put together from its parts. Signs at the end
 of a new part are encoded apart from its word, which may be known already.
+New words of letters only are encoded many at a time, as one line.
 """
 
 from __future__ import annotations
@@ -13,17 +14,19 @@ import re
 import string
 from array import array
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
 
 KNOWN_PARTS = 900_000
+WORDS_A_LINE = 500
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
 #: Signs that a tokenizer never joins to a letter or digit before them. An apostrophe may begin "'s".
 SIGNS = string.punctuation.replace("'", "")
 SIGNS_IN_BYTES = SIGNS.encode()
+SPACE_BYTE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"  # how byte-level vocabularies write a space
 
 
 def parts_after_space(text: str) -> list:
@@ -68,6 +71,37 @@ class WordMemory:
         self.parts = parts_without_space if drops_space else parts_after_space
         self.known: dict = {}
         self._alone = (lambda part: part) if drops_space else (lambda part: (part,))
+        # Every word of letters has one token with the mark: its last one, or its first one.
+        self.ends_marked = drops_space
+        marked = [i for t, i in self.tokenizer.get_vocab().items() if (t.endswith("</w>") if drops_space else t[0] == SPACE_BYTE)]
+        self.marks = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.marks[marked] = True
+
+    def _read(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, encoded by itself."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _read_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters, encoded as lines and cut at the marked tokens."""
+        lines = [words[k : k + WORDS_A_LINE] for k in range(0, len(words), WORDS_A_LINE)]
+        between, out = " " if self.ends_marked else "", []
+        for line, ids in zip(lines, self._read([between.join(line) for line in lines])):
+            cuts = np.flatnonzero(self.marks[np.frombuffer(ids, np.uint32)])
+            if len(cuts) != len(line):  # a letter that the tokenizer turns into something else
+                out += self._read(line)
+                continue
+            cuts = [0, *(4 * cuts + 4).tolist()] if self.ends_marked else [*(4 * cuts).tolist(), len(ids)]
+            out += [ids[a:b] for a, b in pairwise(cuts)]
+        return out
+
+    def _learn(self, parts: list) -> None:
+        words, others = [], []
+        for part in parts:
+            text = text_of(part)
+            of_letters = text.isalpha() if self.ends_marked else text[:1] == " " and text[1:].isalpha()
+            (words if of_letters else others).append((part, text))
+        for group, read in ((words, self._read_words), (others, self._read)):
+            self.known.update(zip((p for p, _ in group), read([t for _, t in group])))
 
     def encode(self, texts: list, end_id: int) -> list[np.ndarray]:
         """The ids of each text (None: empty), followed by ``end_id``."""
@@ -77,9 +111,7 @@ class WordMemory:
             self.known = dict(islice(self.known.items(), KNOWN_PARTS // 2))
         new = {p: without_signs(p) for p in set().union(*parts).difference(self.known)}
         signs = {p: self._alone(p[len(word) :]) for p, word in new.items() if len(word) < len(p)}
-        unread = list({*new.values(), *signs.values()}.difference(self.known))
-        for part, encoding in zip(unread, self.tokenizer.encode_batch_fast(list(map(text_of, unread)), add_special_tokens=False)):
-            self.known[part] = array("I", encoding.ids).tobytes()
+        self._learn(list({*new.values(), *signs.values()}.difference(self.known)))
         for part, after in signs.items():
             self.known[part] = self.known[new[part]] + self.known[after]
         known, end = self.known.__getitem__, array("I", [end_id]).tobytes()
