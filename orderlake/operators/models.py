@@ -57,7 +57,7 @@ def order_features(
         F.col("product_weight_g").cast("double").alias("weight_g"),
         (F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")).cast("double").alias("volume_cm3"),
     )
-    s = sellers.select("seller_id", "seller_state").dropDuplicates(["seller_id"])
+    s = sellers.groupBy("seller_id").agg(F.min("seller_state").alias("seller_state"))
     per_order = (
         items.where(F.col("order_id").isNotNull())
         .join(p, "product_id", "left")
@@ -72,14 +72,14 @@ def order_features(
             F.min("seller_state").alias("seller_state"),
         )
     )
-    c = customers.select("customer_id", "customer_state").dropDuplicates(["customer_id"])
-    feats = o.join(per_order, "order_id").join(c, "customer_id", "left")
+    c = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    feats = o.join(per_order, "order_id", "left").join(c, "customer_id", "left")
     return feats.select(
         "*",
         F.coalesce(F.col("seller_state"), F.lit("?")).alias("seller_place"),
         F.coalesce(F.col("customer_state"), F.lit("?")).alias("buyer_place"),
         (F.col("seller_state") == F.col("customer_state")).cast("double").alias("same_state"),
-    ).fillna({"freight": 0.0, "price": 0.0, "weight_g": 0.0, "volume_cm3": 0.0, "same_state": 0.0})
+    ).fillna({"item_rows": 0, "freight": 0.0, "price": 0.0, "weight_g": 0.0, "volume_cm3": 0.0, "same_state": 0.0})
 
 
 NUMERIC_FEATURES = ("item_rows", "freight", "price", "weight_g", "volume_cm3", "same_state", "purchase_dow")
@@ -126,20 +126,27 @@ def delivery_days_model(
 def late_delivery_classifier(
     orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """Delivered orders with the predicted chance of arriving after the estimate."""
+    """Delivered orders with the predicted chance of arriving after the estimate.
+
+    Late orders are few, so an order is predicted late when its chance is
+    above the share of late orders in training, not above one half.
+    """
     feats = _materialized(
         order_features(orders, items, products, customers, sellers)
         .withColumn("label", F.col("is_late").cast("double"))
         .withColumn("held_out", held_out())
     )
+    training = feats.where(~F.col("held_out"))
     model = Pipeline(
         stages=[*_feature_stages(("promised_days",)), LogisticRegression(maxIter=50, regParam=0.01)]
-    ).fit(feats.where(~F.col("held_out")))
+    ).fit(training)
+    late_share = training.agg(F.avg("label")).scalar()
+    chance = vector_to_array("probability")[1]
     return model.transform(feats).select(
         "order_id",
         "is_late",
-        vector_to_array("probability")[1].alias("late_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_late"),
+        chance.alias("late_probability"),
+        (chance > late_share).alias("predicted_late"),
         "held_out",
     )
 

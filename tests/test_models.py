@@ -63,6 +63,9 @@ def test_late_classifier_ranks_better_than_chance(spark, sf001):
     scored = [(r.late_probability, r.is_late) for r in rows]
     assert all(0.0 <= s <= 1.0 for s, _ in scored)
     assert _auc(scored) > 0.55
+    late = [r for r in rows if r.is_late]
+    caught, flagged = sum(r.predicted_late for r in late) / len(late), sum(r.predicted_late for r in rows) / len(rows)
+    assert caught > flagged and caught > 0.3
 
 
 def test_segments_cover_every_person(spark, sf001):
