@@ -3,7 +3,7 @@
 Documents are dealt to blocks of a few megabytes by their id. A block sends
 the hash of each distinct string once, with the smallest id that holds it
 there, packed into one row for each shard of the hash range. A shard answers
-with one bit per hash. However many documents share a string, a shard gets it
+with one or two bits per hash. However many documents share a string, a shard gets it
 at most once per block, and the texts are shuffled only once: every step reads
 the same exchange.
 """
@@ -23,7 +23,7 @@ BLOCKS_PER_TASK = 8
 #: Hashes that a shard should get.
 SHARD_HASHES = 2_000_000
 ASKED = "_shard int, _block int, hashes binary, docs binary"
-ANSWERED = "_shard int, _block int, bits binary"
+ANSWERED = "_shard int, _block int, bits binary, crowded binary"
 
 MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -54,14 +54,15 @@ class Question:
     """The distinct hashes of a block in the order in which they are sent.
 
     ``hashes`` and ``keys`` belong to the strings of the block; strings of one
-    hash are asked about once, for the smallest key.
+    hash are asked about once, for the smallest key. Shards are numbered from
+    ``first_shard``, so that the answers to two questions can be told apart.
     """
 
-    def __init__(self, hashes: np.ndarray, keys: np.ndarray, shards: int):
+    def __init__(self, hashes: np.ndarray, keys: np.ndarray, shards: int, first_shard: int = 0):
         order = np.lexsort((keys, hashes))
         new = np.r_[True, hashes[order][1:] != hashes[order][:-1]] if len(order) else np.zeros(0, bool)
         first = order[new]
-        shard = (hashes[first] % np.uint64(shards)).astype(np.int64)
+        shard = (hashes[first] % np.uint64(shards)).astype(np.int64) + first_shard
         # Sorted by key inside a shard: equal neighbours compress well.
         sent = np.lexsort((keys[first], shard))
         self.hashes, self.keys, self.shard = hashes[first][sent], keys[first][sent], shard[sent]
@@ -83,17 +84,22 @@ class Question:
             }
         )
 
-    def answers(self, answered: pa.Table) -> np.ndarray:
+    def answers(self, answered: pa.Table, column: str = "bits") -> np.ndarray:
         """The bit of each distinct hash, from the rows that the shards sent back."""
-        bits = dict(zip(answered.column("_shard").to_pylist(), answered.column("bits").to_pylist()))
+        bits = dict(zip(answered.column("_shard").to_pylist(), answered.column(column).to_pylist()))
         out = np.zeros(len(self.hashes), bool)
         for a, b in zip(self.bounds[:-1], self.bounds[1:]):
             out[a:b] = np.unpackbits(np.frombuffer(bits[int(self.shard[a])], np.uint8), count=b - a)
         return out
 
 
-def answer(asked: DataFrame, anywhere: bool = False) -> DataFrame:
-    """One bit per asked hash: whether a smaller id (``anywhere``: any other block) holds it too."""
+def answer(asked: DataFrame, crowd: int = 0) -> DataFrame:
+    """One bit per asked hash: whether a smaller id holds it too.
+
+    With ``crowd``, blocks send a number with each hash in place of an id. The
+    bit then says whether any other block holds the hash, and a second one,
+    ``crowded``, whether the numbers of all blocks add up to ``crowd``.
+    """
 
     def shard(table: pa.Table) -> pa.Table:
         parts = table.column("hashes").to_pylist()
@@ -102,14 +108,17 @@ def answer(asked: DataFrame, anywhere: bool = False) -> DataFrame:
         order = np.lexsort((keys, hashes))
         new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
         group = np.cumsum(new) - 1
-        found = np.empty(len(hashes), bool)
-        if anywhere:
+        found, crowded = np.empty(len(hashes), bool), np.zeros(len(hashes), bool)
+        if crowd:
             found[order] = (np.bincount(group) > 1)[group]
+            crowded[order] = (np.bincount(group, keys[order]) >= crowd)[group]
         else:
             found[order] = keys[order] > keys[order][new][group]
         ends = np.cumsum([len(p) // 8 for p in parts])
-        bits = [np.packbits(x).tobytes() for x in np.split(found, ends[:-1])]
-        return pa.table({"_shard": table.column("_shard"), "_block": table.column("_block"), "bits": pa.array(bits, pa.binary())})
+        pack = lambda bits: pa.array([np.packbits(x).tobytes() for x in np.split(bits, ends[:-1])], pa.binary())
+        return pa.table(
+            {"_shard": table.column("_shard"), "_block": table.column("_block"), "bits": pack(found), "crowded": pack(crowded)}
+        )
 
     return asked.groupBy("_shard").applyInArrow(shard, ANSWERED)
 

@@ -12,11 +12,15 @@ in fragments of the same gram:
 
 1. all blocks ask whether their grams occur anywhere else; the rest, most of a
    corpus, needs no further work;
-2. fragments with recurring grams go to the shard of their gram, equal ones of
+2. a line that many documents share lies in other surroundings in each, which
+   makes as many different fragments of one gram. Where a gram has ``CROWD`` of
+   them, the blocks ask about the strings themselves, and each recurring one
+   becomes a fragment of its own, known by its own hash;
+3. fragments with recurring grams go to the shard of their gram, equal ones of
    a block only once. The shard compares whole fragments, and where fragments
    of a gram differ, sorts their suffixes; suffixes with a common prefix of
    ``LENGTH`` bytes are occurrences of one string, of which the earliest stays;
-3. the blocks get back the spans to remove.
+4. the blocks get back the spans to remove.
 
 A NULL text is an empty one. Rows that share an id count as parts of one
 document, in any order; a NULL id comes before all others.
@@ -28,12 +32,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderlake.llm.exchange import Blocks, Question, answer, ask, mix
+from orderlake.llm.exchange import ASKED, Blocks, Question, answer, ask, mix
 from orderlake.llm.repeated_phrases import BYTE_FACTOR, powers
 from orderlake.llm.suffix_sorting import common_prefixes, suffix_array
 
 LENGTH = 100
 GRAM = 32
+#: Different fragments of a gram, added up over the blocks, that are too many for one shard.
+CROWD = 4_096
 #: Follows each text; no UTF-8 text holds this byte.
 END = b"\xff"
 FRAGMENTS = "_shard int, _block int, texts binary, grams binary, keys binary, places binary, sure binary"
@@ -49,13 +55,13 @@ class Fragments:
         self.offsets = np.cumsum([0, *[len(r) + 1 for r in self.raw]])
         self.joined = END.join([*self.raw, b""])
         self.first = self.count = self.doc = np.zeros(0, np.int64)
-        self.grams = np.zeros(0, np.uint64)
+        self.grams = self.sums = self.down = np.zeros(0, np.uint64)
         data = np.frombuffer(self.joined, np.uint8)
         n = len(data) - LENGTH + 1
         if n <= 0:
             return
-        sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BYTE_FACTOR, len(data)))]
-        down = powers(pow(BYTE_FACTOR, -1, 1 << 64), len(data) - GRAM + 1)
+        self.sums = sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BYTE_FACTOR, len(data)))]
+        self.down = down = powers(pow(BYTE_FACTOR, -1, 1 << 64), len(data) - GRAM + 1)
         hashes = mix((sums[GRAM:] - sums[:-GRAM]) * down)
         # The smallest hash of each string, and where it is: leftmost, if hashes agree.
         best = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
@@ -73,14 +79,35 @@ class Fragments:
         self.count = np.diff(np.r_[np.cumsum(inside)[self.first] - 1, inside.sum()])
         self.grams, self.doc = hashes[anchor[self.first]], doc[self.first]
 
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return mix((self.sums[starts + lengths] - self.sums[starts]) * self.down[starts])
+
     def question(self, shards: int) -> Question:
-        return Question(self.grams, self.keys[self.doc], shards)
+        """Asks about each gram, with the number of its different fragments."""
+        asked = Question(self.grams, np.zeros(len(self.grams), np.int64), shards)
+        bodies = self.hashes(self.first, self.count + LENGTH - 1)
+        order = np.lexsort((bodies, asked.of))
+        gram, bodies = asked.of[order], bodies[order]
+        new = np.r_[True, (gram[1:] != gram[:-1]) | (bodies[1:] != bodies[:-1])][: len(gram)]
+        asked.keys = np.bincount(gram[new], minlength=len(asked.hashes))
+        return asked
+
+    def strings(self, chosen: np.ndarray, shards: int) -> tuple[np.ndarray, Question]:
+        """The first bytes of all strings in the chosen fragments, and the question about them."""
+        first, count = self.first[chosen], self.count[chosen]
+        starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return starts, Question(self.hashes(starts, LENGTH), np.zeros(len(starts), np.int64), shards, first_shard=shards)
+
+    def keep(self, chosen: np.ndarray, strings: np.ndarray) -> None:
+        """Keep the chosen fragments, and make one of each string that starts at ``strings``."""
+        self.first = np.r_[self.first[chosen], strings]
+        self.count = np.r_[self.count[chosen], np.ones(len(strings), np.int64)]
+        self.grams = np.r_[self.grams[chosen], self.hashes(strings, LENGTH)]
+        self.doc = np.r_[self.doc[chosen], np.searchsorted(self.offsets, strings, "right") - 1]
 
-    def rows(self, block: int, recurring: np.ndarray, shards: int) -> pa.Table:
-        """The recurring fragments, packed for their shards; equal ones are sent once, for the earliest."""
-        chosen = np.flatnonzero(recurring)
-        keys = self.keys[self.doc[chosen]]
-        chosen = chosen[np.lexsort((self.first[chosen], keys))]
+    def rows(self, block: int, shards: int) -> pa.Table:
+        """The fragments, packed for their shards; equal ones are sent once, for the earliest."""
+        chosen = np.lexsort((self.first, self.keys[self.doc]))
         seen: set[bytes] = set()
         sent: dict[int, list[tuple[int, bytes]]] = {}
         sure = []
@@ -161,6 +188,38 @@ def spans_of_shard(table: pa.Table) -> pa.Table:
     return pa.table({"_block": pa.array(blocks, pa.int32()), "spans": pa.array(packed, pa.binary())})
 
 
+def recurring_fragments(blocks: Blocks, text: str) -> DataFrame:
+    """What the blocks send to the shards that compare fragments."""
+    asked_shards, shards = blocks.shards(blocks.chars // 30), blocks.count
+    grams = answer(ask(blocks, lambda table: Fragments(table, text).question(asked_shards)), crowd=CROWD)
+    texts = blocks.texts.groupBy("_block")
+
+    def judged(fragments: Fragments, answered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Which fragments have a recurring gram, and which of these a crowded one."""
+        asked = fragments.question(asked_shards)
+        found = (asked.answers(answered) | asked.repeated)[asked.of]
+        return found, found & asked.answers(answered, "crowded")[asked.of]
+
+    def ask_strings(table: pa.Table, answered: pa.Table) -> pa.Table:
+        if not any(any(bits) for bits in answered.column("crowded").to_pylist()):
+            return Question(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1).rows(0)
+        fragments = Fragments(table, text)
+        _, asked = fragments.strings(judged(fragments, answered)[1], asked_shards)
+        return asked.rows(table.column("_block")[0].as_py())
+
+    strings = answer(texts.cogroup(grams.groupBy("_block")).applyInArrow(ask_strings, ASKED), crowd=CROWD)
+
+    def send(table: pa.Table, answered: pa.Table) -> pa.Table:
+        fragments = Fragments(table, text)
+        found, crowded = judged(fragments, answered)
+        starts, asked = fragments.strings(crowded, asked_shards)
+        again = (asked.answers(answered) | asked.repeated)[asked.of]
+        fragments.keep(found & ~crowded, starts[again])
+        return fragments.rows(table.column("_block")[0].as_py(), shards)
+
+    return texts.cogroup(grams.union(strings).groupBy("_block")).applyInArrow(send, FRAGMENTS)
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``) for each row of ``docs``.
 
@@ -168,18 +227,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     """
     docs = docs.select(doc_id, text)
     blocks = Blocks(docs, text, doc_id)
-    asked_shards, shards = blocks.shards(blocks.chars // 30), blocks.count
-    recurring = answer(ask(blocks, lambda table: Fragments(table, text).question(asked_shards)), anywhere=True)
-
-    def send(table: pa.Table, answered: pa.Table) -> pa.Table:
-        fragments = Fragments(table, text)
-        asked = fragments.question(asked_shards)
-        found = (asked.answers(answered) | asked.repeated)[asked.of]
-        return fragments.rows(table.column("_block")[0].as_py(), found, shards)
-
     texts = blocks.texts.groupBy("_block")
-    sent = texts.cogroup(recurring.groupBy("_block")).applyInArrow(send, FRAGMENTS)
-    spans = sent.groupBy("_shard").applyInArrow(spans_of_shard, SPANS)
+    spans = recurring_fragments(blocks, text).groupBy("_shard").applyInArrow(spans_of_shard, SPANS)
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def cut(table: pa.Table, removals: pa.Table) -> pa.Table:

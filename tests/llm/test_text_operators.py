@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm import byte_bpe, grammar_files, packing, quality_cascade, repeated_bytes, repeated_phrases
+from orderlake.llm import byte_bpe, exchange, grammar_files, packing, quality_cascade, repeated_bytes, repeated_phrases
 from orderlake.llm import resharding, simhash, toxicity, weighted_sampling
 
 
@@ -44,9 +44,8 @@ def test_phrases_of_earlier_documents_go(docs, odd_docs, no_docs, rows):
     assert repeated_phrases.remove_repeats(no_docs, counts=()).collect() == []
 
 
-def test_bytes_that_occurred_earlier_go(docs, odd_docs, no_docs, rows):
+def check_removed_bytes(got: dict, rows: list) -> None:
     seen: set[bytes] = set()
-    got = by_id(repeated_bytes.remove_repeats(docs), "n_bytes", "n_removed", "n_spans", "kept")
     for i, text, *_ in rows:
         raw = (text or "").encode()
         gone = np.zeros(len(raw) + 1, bool)
@@ -57,10 +56,29 @@ def test_bytes_that_occurred_earlier_go(docs, odd_docs, no_docs, rows):
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         spans = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
         assert got[i] == (len(raw), len(raw) - len(kept), spans, bytearray(kept))
+
+
+def test_bytes_that_occurred_earlier_go(docs, odd_docs, no_docs, rows):
+    check_removed_bytes(by_id(repeated_bytes.remove_repeats(docs), "n_bytes", "n_removed", "n_spans", "kept"), rows)
     assert repeated_bytes.remove_repeats(odd_docs).count() == odd_docs.count()
     assert repeated_bytes.remove_repeats(no_docs).collect() == []
 
 
+def test_a_line_in_many_documents_is_not_compared_in_one_shard(spark, monkeypatch):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line = letters(130)
+    # Made-up documents that share a line, with other text around it in each.
+    rows = [(i, letters(90) + line + letters(90)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(exchange, "BLOCK_CHARS", 10_000)
+    monkeypatch.setattr(repeated_bytes, "CROWD", 50)
+    check_removed_bytes(by_id(repeated_bytes.remove_repeats(docs), "n_bytes", "n_removed", "n_spans", "kept"), rows)
+    sent = repeated_bytes.recurring_fragments(exchange.Blocks(docs), "text")
+    largest = max(r.n for r in sent.groupBy("_shard").agg(F.sum(F.length("texts")).alias("n")).collect())
+    assert largest < 30_000  # the fragments around the line's commonest gram hold about 100,000 bytes
+
+
 def test_simhash_components_match_all_pairs(docs, odd_docs, no_docs, rows):
     prints = {i: simhash.fingerprint(t, 3) for i, t, *_ in rows}
     component = {i: i for i in prints}
