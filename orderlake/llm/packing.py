@@ -6,7 +6,7 @@ each length matters for the plan, so the driver plans with at most ``capacity``
 counts, whatever the size of the corpus:
 
 * take the longest remaining length and enumerate the undominated fillings of
-  the space beside it, fullest first;
+  the space beside it, exact ones first, each only when it is needed;
 * a filling is used as many times as its lengths last;
 * a branch ends when the space it has wasted already costs as many sequences
   as the best plan so far; the first plan found is the best-fit one.
@@ -19,6 +19,7 @@ places of the plan in that order.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,7 +32,8 @@ from orderlake.llm.tokenization import load
 from orderlake.sources.scratch import stored
 
 SEARCH_STEPS = 20_000
-FILLINGS_TRIED = 400
+#: Fillings that are looked at and put in order together.
+LOOKED_AT = 400
 SALTS = 64
 
 
@@ -76,40 +78,54 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep: li
     return stored(rows.select(*keep, F.inline("pieces")), "pieces")
 
 
-def fillings(space: int, counts: dict[int, int], tried: int = FILLINGS_TRIED) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``space`` with the lengths in ``counts``, fullest and then longest first.
+def fillings(space: int, counts: dict[int, int], longest: int) -> Iterator[tuple[int, ...] | None]:
+    """Fillings of ``space`` beside a piece of ``longest``, with the lengths in ``counts``.
 
     A filling to which a remaining piece could be added is dominated, and so
-    is one that splits a length which is there in one piece. At most ``tried``
-    fillings are looked at, beginning with the longest pieces; an exact one
-    ends the search.
+    are all that share their first pieces with one whose rest is a single piece
+    that leaves no space. All others come one by one: exact ones as they are
+    found, beginning with the longest pieces, and after every ``LOOKED_AT``
+    fillings the inexact ones among these, fullest first, or None if there is
+    none. ``counts`` may change between two fillings if it is as before when
+    the next one is asked for.
     """
-    lengths = sorted((n for n, c in counts.items() if c and n <= space), reverse=True)
-    found: list[tuple[int, tuple[int, ...]]] = []
-    used: Counter = Counter()
-
-    def extend(at: int, left: int, chosen: tuple[int, ...]) -> bool:
-        fits = False
-        for i in range(at, len(lengths)):
-            n = lengths[i]
-            if n > left or used[n] >= counts[n]:
-                continue
-            fits = True
-            if counts.get(left, 0) > used[left]:  # one piece fills the rest: nothing else can do better
-                found.append((0, (*chosen, left)))
-                return True
-            used[n] += 1
-            done = extend(i, left - n, (*chosen, n))
-            used[n] -= 1
-            if done or len(found) >= tried:
-                return True
-        if not fits and not any(n <= left and used[n] < counts[n] for n in lengths[:at]):
-            found.append((left, chosen))
-            return left == 0
-        return False
-
-    extend(0, space, ())
-    return [f for _, f in sorted(found, key=lambda x: (x[0], tuple(-n for n in x[1])))[:3]]
+    used = Counter({longest: 1})
+    lengths = sorted((n for n, c in counts.items() if n <= space and c > used[n]), reverse=True)
+    inexact: list[tuple[int, tuple[int, ...]]] = []
+    best_fit = lambda: [f for _, f in sorted(inexact, key=lambda x: (x[0], tuple(-n for n in x[1])))]
+    chosen: list[int] = []  # places in ``lengths``, ascending
+    left, at, entered, looked = space, 0, True, 0
+    while True:
+        following = None
+        if entered and counts.get(left, 0) > used[left]:  # one piece fills the rest: nothing else can do better
+            if not chosen or left <= lengths[chosen[-1]]:  # else it came with the longer piece first
+                yield (*[lengths[i] for i in chosen], left)
+            if not chosen:
+                return
+            looked += 1
+        else:
+            at = max(at, bisect_left(lengths, -left, key=lambda n: -n))
+            following = next((i for i in range(at, len(lengths)) if used[lengths[i]] < counts[lengths[i]]), None)
+            if following is None and entered:
+                shortest = next((n for n in reversed(lengths) if used[n] < counts[n]), space + 1)
+                if shortest > left:
+                    inexact.append((left, tuple(lengths[i] for i in chosen)))
+                looked += 1
+        if looked == LOOKED_AT:
+            yield from best_fit() or [None]
+            inexact.clear()
+            looked = 0
+        if following is not None:
+            chosen.append(following)
+            used[lengths[following]] += 1
+            left, at, entered = left - lengths[following], following, True
+        elif chosen:
+            last = chosen.pop()
+            used[lengths[last]] -= 1
+            left, at, entered = left + lengths[last], last + 1, False
+        else:
+            break
+    yield from best_fit()
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -118,23 +134,21 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
     bound = -(-total // capacity)
     allowed = None  # tokens that a better plan may waste
     best: list = []
+    left = {n: c for n, c in counts.items() if c}
 
-    def branches(left: dict[int, int]) -> Iterator[tuple[tuple[int, ...], int]]:
+    def branches() -> Iterator[tuple[tuple[int, ...], int]]:
+        """Fillings for the longest piece and how often each can be used; 0 times: none found yet."""
         longest = max(left)
-        left[longest] -= 1
-        options = fillings(capacity - longest, left)
-        left[longest] += 1
-        for rest in options:
-            pattern = (longest, *rest)
-            yield pattern, min(left[n] // k for n, k in Counter(pattern).items())
+        for rest in fillings(capacity - longest, left, longest):
+            pattern = (longest, *(rest or ()))
+            yield pattern, 0 if rest is None else min(left[n] // k for n, k in Counter(pattern).items())
 
-    left = {n: c for n, c in counts.items() if c}
     steps, path, wasted = 0, [], 0
-    stack = [branches(left)] if left else []
+    stack = [branches()] if left else []
     while stack:
-        step = next(stack[-1], None)
+        step = None if best and steps >= SEARCH_STEPS else next(stack[-1], None)
         steps += 1
-        if step is None or (best and steps > SEARCH_STEPS):
+        if step is None:
             stack.pop()
             if path:
                 pattern, times = path.pop()
@@ -144,15 +158,17 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
             continue
         pattern, times = step
         waste = (capacity - sum(pattern)) * times
-        if allowed is not None and wasted + waste > allowed:
+        if not times or (allowed is not None and wasted + waste > allowed):
             continue
         for n in pattern:
             left[n] -= times
-        left = {n: c for n, c in left.items() if c}
+        for n in set(pattern):
+            if not left[n]:
+                del left[n]
         path.append(step)
         wasted += waste
         if left:
-            stack.append(branches(left))
+            stack.append(branches())
             continue
         best = list(path)
         used = sum(t for _, t in best)

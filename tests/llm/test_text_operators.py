@@ -155,7 +155,17 @@ def test_bin_completion_reaches_the_best_packing(seed):
         lengths += np.diff([0, *cuts, 100]).tolist()
     patterns = packing.plan(dict(Counter(lengths)), 100)
     used = Counter(n for pattern, times in patterns for n in pattern for _ in range(times))
-    assert used == Counter(lengths) and sum(t for _, t in patterns) <= 13
+    assert used == Counter(lengths) and sum(t for _, t in patterns) == 12
+
+
+def test_bin_completion_tries_other_exact_fillings():
+    # Made-up pieces: 60+39+1 fills a sequence, but only 60+25+15, 58+39+3 and 56+43+1 fit into three.
+    patterns = packing.plan(dict.fromkeys([60, 58, 56, 43, 39, 25, 15, 3, 1], 1), 100)
+    assert sum(times for _, times in patterns) == 3
+
+
+def test_a_sequence_may_hold_thousands_of_pieces():
+    assert packing.plan({1: 10_000}, 4_096) == [((1,) * 4_096, 2), ((1,) * 1_808, 1)]
 
 
 def test_token_files_round_trip(spark, docs, odd_docs, no_docs, rows):
