@@ -2,7 +2,8 @@
 
 Documents are sorted by id and cut into shards. In each shard, the most
 frequent pairs of neighbouring ids are replaced by new symbols, again and
-again (Re-Pair); pairs that share no symbol are replaced in the same pass. A
+again until none is frequent (Re-Pair); pairs that share no symbol are
+replaced in the same pass. A
 file row holds the rules, the length that every symbol expands to, the
 remaining symbols and where each document starts among them. Expansion
 lengths make it possible to decode one document, or a range of ids inside it,
@@ -26,8 +27,7 @@ from orderlake.llm.tokenization import load
 from orderlake.sources import files
 
 #: A pair is replaced if it occurs at least so often in a shard.
-MIN_COUNT = 64
-MAX_PASSES = 8
+MIN_COUNT = 8
 BUCKET_BITS = 20
 BUCKET_FACTOR = np.int64(-0x61C8864680B583EB)
 FILE_FIELDS = (
@@ -49,9 +49,7 @@ def compress(ids: np.ndarray, owner: np.ndarray, first_rule: int) -> tuple[np.nd
     """
     symbols, left, right = ids.astype(np.int64), [], []
     rules = 0
-    for _ in range(MAX_PASSES):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         # Only pairs in well-filled hash buckets can be frequent; the others are not looked at again.
         pairs = symbols[:-1] << 32 | symbols[1:]
         bucket = bucket_of(pairs)
@@ -60,11 +58,14 @@ def compress(ids: np.ndarray, owner: np.ndarray, first_rule: int) -> tuple[np.nd
         distinct, counts = np.unique(pairs[where], return_counts=True)
         frequent = np.flatnonzero(counts >= MIN_COUNT)
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
-        # A symbol may serve one side only in a pass, so that chosen pairs cannot overlap.
+        # A symbol may serve one side only in a pass, so that different chosen pairs cannot overlap.
         side: dict[int, int] = {}
         chosen = []
         for k, a, b in zip(frequent.tolist(), (distinct[frequent] >> 32).tolist(), (distinct[frequent] & 0xFFFFFFFF).tolist()):
-            if a != b and side.get(a) != 2 and side.get(b) != 1:
+            if a == b and a not in side:
+                side[a] = 3
+                chosen.append(k)
+            elif a != b and side.get(a, 1) == 1 and side.get(b, 2) == 2:
                 side[a], side[b] = 1, 2
                 chosen.append(k)
         if not chosen:
@@ -77,8 +78,13 @@ def compress(ids: np.ndarray, owner: np.ndarray, first_rule: int) -> tuple[np.nd
         at = np.searchsorted(replaced, pairs[where], sorter=order)
         rule = order[np.minimum(at, len(order) - 1)]
         hit = replaced[rule] == pairs[where]
-        hits = where[hit]
-        symbols[hits] = first_rule + rules + rule[hit]
+        hits, rule = where[hit], rule[hit]
+        # In a run of one symbol, every other pair is replaced.
+        number = np.arange(len(hits))
+        run = np.maximum.accumulate(np.where(np.r_[True, np.diff(hits) != 1], number, 0))
+        single = (number - run) % 2 == 0
+        hits, rule = hits[single], rule[single]
+        symbols[hits] = first_rule + rules + rule
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
         symbols, owner = symbols[keep], owner[keep]

@@ -188,6 +188,17 @@ def test_token_files_round_trip(spark, docs, odd_docs, no_docs, rows):
         assert grammar_files.read(spark, files).count() == table.count()
 
 
+def test_no_frequent_pair_of_ids_is_left():
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 1_000, 700)
+    ids = np.concatenate([*[passage] * 20, np.full(999, 5), rng.integers(0, 1_000, 500)])
+    owner = np.repeat([0, 1], [len(ids) // 2, len(ids) - len(ids) // 2])
+    left, right, symbols, owner = grammar_files.compress(ids, owner, 1_000)
+    assert grammar_files.expand(symbols, left, right, 1_000).tolist() == ids.tolist()
+    pairs = Counter((a, b) for a, b, c, d in zip(symbols, symbols[1:], owner, owner[1:]) if c == d)
+    assert max(pairs.values()) < 8
+
+
 def test_shards_are_even_and_slots_have_no_gaps(docs, odd_docs, no_docs):
     for table in (docs, odd_docs):
         small = table.where(F.length(F.coalesce("text", F.lit(""))) < 20_000)
