@@ -1,6 +1,7 @@
 """Asking all documents whether a string occurs elsewhere, in a compact form.
 
-Documents are dealt to blocks of a few megabytes by their id. A block sends
+Documents are dealt to blocks of a few megabytes by their id and text, so that
+many rows without an id, or with the same one, do not meet in one. A block sends
 the hash of each distinct string once, with the smallest id that holds it
 there, packed into one row for each shard of the hash range. A shard answers
 with one or two bits per hash. However many documents share a string, a shard gets it
@@ -43,7 +44,7 @@ class Blocks:
         self.count = self.chars // BLOCK_CHARS + 1
         self.tasks = self.count // BLOCKS_PER_TASK + 1
         key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
-        block = F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
+        block = F.pmod(F.xxhash64(key, F.col(text)), F.lit(self.count)).cast("int")
         self.texts = docs.withColumns({"_key": key, "_block": block}).repartition(self.tasks, "_block")
 
     def shards(self, expected_hashes: int) -> int:

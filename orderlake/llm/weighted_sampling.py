@@ -112,44 +112,43 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("k")
     text = F.coalesce("text", F.lit(""))
-    # Rows that share an id are told apart by length and hash, which need no text to be shuffled.
-    copy = F.row_number().over(Window.partitionBy("k").orderBy("n", "h"))
+    # Rows that share an id are told apart by length and hash, equal ones by a number.
+    content = ["k", "n", "h"]
+    row = [*content, "copy"]
+    copy = F.row_number().over(Window.partitionBy(*content).orderBy("h"))
     sizes = docs.select(key, F.length(text).alias("n"), F.xxhash64(text).alias("h"))
     chars = sizes.agg(F.sum("n")).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // TASK_CHARS + 1)
-    order = stored(successors(sizes.select("k", "n", copy.alias("copy")), ["k", "copy"]), "document-order")
-    order = order.withColumnsRenamed({"copy": "copy_"})
-    texts = docs.select(key, text.alias("text")).repartition(tasks, "k")
-    base = texts.withColumns({"n": F.length("text"), "h": F.xxhash64("text")}).select("k", "text", copy.alias("copy"))
-    # Rows are joined on the id alone, so that texts stay where the first shuffle put them.
-    same_copy = F.col("copy") - F.col("copy_") == 0
-    half = F.floor(F.col("n") / 2).cast("int")
+    order = stored(successors(sizes.withColumn("copy", copy), row), "document-order")
+    texts = docs.select(key, text.alias("text")).withColumns({"n": F.length("text"), "h": F.xxhash64("text")})
+    # Of equal rows one is enough to join with, so each row meets one text, which stays where this shuffle put it.
+    base = texts.repartition(tasks, *content).withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+    half = lambda n: F.floor(F.col(n) / 2).cast("int")
+    before = order.select(*[F.col(c).alias(f"before_{c}") for c in row], *[F.col(f"next_{c}").alias(c) for c in content])
     beginnings = (
-        base.join(order.select("copy_", "n", F.col("k").alias("before"), F.col("next_k").alias("k"), "next_copy"), "k")
-        .where(F.col("copy") - F.col("next_copy") == 0)
-        .select(F.col("before").alias("k"), "copy_", "n", F.substring("text", F.lit(1), half).alias("beginning"))
-        .repartition(tasks, "k")
+        base.join(before, content)
+        .select(*[F.col(f"before_{c}").alias(c) for c in row], F.substring("text", F.lit(1), half("before_n")).alias("beginning"))
+        .repartition(tasks, *content)
     )
-    edited = F.concat(F.substring("text", F.lit(1), (F.col("n") - half).cast("int")), "beginning")
-    pairs = base.join(beginnings, "k").where(same_copy).select("k", "copy", "n", "text", edited.alias("edited"))
-    both = pairs.select("k", "copy", F.posexplode(F.array("text", "edited")).alias("form", "text"))
-    prints = signatures(both, ["k", "copy", "form"])
-    side_by_side = prints.groupBy("k", "copy").agg(
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n") - half("n")), "beginning")
+    pairs = base.join(beginnings, content).select(*row, "text", edited.alias("edited"))
+    both = pairs.select(*row, F.posexplode(F.array("text", "edited")).alias("form", "text"))
+    prints = signatures(both, [*row, "form"])
+    side_by_side = prints.groupBy(*row).agg(
         F.max(F.when(F.col("form") == 0, F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("form") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
     )
     digests = pairs.select(
-        "k", F.col("copy").alias("copy_"), F.col("n").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        *row, F.col("n").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
     )
-    result = stored(side_by_side.join(digests, "k").where(same_copy).drop("copy_"), "fingerprints")
+    result = stored(side_by_side.join(digests, row), "fingerprints")
     following = (
-        result.select(F.col("k").alias("next_k"), F.col("copy").alias("next_copy"), F.col("fingerprint").alias("next_fingerprint"))
-        .join(order, ["next_k", "next_copy"])
-        .select("k", F.col("copy_").alias("copy"), "next_fingerprint")
+        result.select(*[F.col(c).alias(f"next_{c}") for c in row], F.col("fingerprint").alias("next_fingerprint"))
+        .join(order, [f"next_{c}" for c in row])
+        .select(*row, "next_fingerprint")
     )
     doc_id = F.nullif("k", F.lit(NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id")
-    return result.join(following, ["k", "copy"]).select(
+    return result.join(following, row).select(
         doc_id, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),

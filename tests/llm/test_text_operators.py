@@ -64,6 +64,12 @@ def test_bytes_that_occurred_earlier_go(docs, odd_docs, no_docs, rows):
     assert repeated_bytes.remove_repeats(no_docs).collect() == []
 
 
+def test_rows_without_an_id_are_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "BLOCK_CHARS", 1_000)
+    docs = spark.createDataFrame([(None, f"{i} " * 50) for i in range(100)], "doc_id long, text string")
+    assert exchange.Blocks(docs).texts.select("_block").distinct().count() > 5
+
+
 def test_a_line_in_many_documents_is_not_compared_in_one_shard(spark, monkeypatch):
     rng = random.Random(3)
     letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
