@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,20 @@ from pyspark.sql import functions as F
 from orderlake.llm import (
     byte_bpe,
     grammar_files,
+    merkle_manifest,
     packing,
+    piece_bpe,
     quality_cascade,
     repeated_bytes,
     repeated_phrases,
     resharding,
     simhash,
+    token_alignment,
     toxicity,
     weighted_sampling,
 )
 from orderlake.llm.batches import add_columns, read_table
+from orderlake.sources.scratch import stored
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
@@ -121,3 +126,51 @@ def documents_without_repeated_bytes(spark: SparkSession, source_dir: str) -> Da
     """Every document after strings of 100 bytes that occur earlier are cut, as a digest."""
     kept = repeated_bytes.remove_repeats(read_table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as digests."""
+    path = tokenizer_file("piece_bpe_32k.model")
+
+    def run(texts: list) -> list:
+        bpe = piece_bpe.load(path)
+        rows = [
+            (
+                len(ids),
+                hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+                hashlib.sha256(bpe.decode(ids).encode()).hexdigest(),
+            )
+            for ids in bpe.encode(texts)
+        ]
+        return list(zip(*rows))
+
+    docs = read_table(spark, source_dir, "documents")
+    return add_columns(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", lambda: run, keep=["doc_id"])
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how frequent the linked pairs are."""
+    docs = read_table(spark, source_dir, "documents")
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), pieces, keep=["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return token_alignment.count_links(aligned, token_alignment.vocabulary_size(pieces))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Merkle path of every document, tried with a changed text on a fifth of them."""
+    docs = read_table(spark, source_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    digest = lambda text: merkle_manifest.digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    leaves = docs.select(
+        "doc_id", "source", digest(F.col("text")).alias("leaf"), F.when(changed, digest(lower)).alias("changed_leaf")
+    )
+    found = merkle_manifest.manifest(leaves, "source", ["doc_id"]).withColumn(
+        "folded_root", merkle_manifest.folded(F.coalesce("changed_leaf", "leaf"), F.col("witness"))
+    )
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
