@@ -19,10 +19,9 @@ once and gets its count back, so the counts are never gathered in one place.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +43,7 @@ BETWEEN_PARTS = regex.compile(r"(?<=\S)(?= )|(?<=\p{L})(?=[^\w\s'])")
 #: Parts that a task remembers, and the longest of them.
 KNOWN_PARTS = 200_000
 KNOWN_LENGTH = 64
+PARTS_A_LINE = 500
 BLOCK_CHARS = 8_000_000
 #: Added columns. ``links`` holds a number per link, A's id times the size of B's vocabulary plus B's id.
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links binary, _block long"
@@ -64,13 +64,15 @@ def byte_values() -> dict[str, int]:
     return values
 
 
-def groups_of(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of each side have ended at every place where both end one.
+def refined(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The byte at which each token ends, from coarse ends and the bytes that the tokens stand for.
 
-    Of tokens with the same end only the last one really ends there.
+    Tokens that share a character have its end as theirs. Only the last of them
+    reaches it; the others stop short of it by the bytes behind them.
     """
-    a, b = ({end: k for k, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
-    return [(a[end], b[end]) for end in sorted(a.keys() & b.keys())]
+    last = np.searchsorted(ends, ends, side="right") - 1
+    total = np.cumsum(lengths)
+    return ends - (total[last] - total)
 
 
 class Aligner:
@@ -82,54 +84,78 @@ class Aligner:
         self.b = SentencePieceProcessor(model_file=piece_model)
         self.size_b = self.b.get_piece_size()
         self.space_b = self.b.piece_to_id("▁")
-        self.byte_ids = {i for i in range(self.size_b) if self.b.is_byte(i)}
         values = byte_values()
         self.bytes_a = {i: bytes(map(values.get, t)) for t, i in self.a.get_vocab().items() if values.keys() >= set(t)}
         self.bytes_b = [
-            bytes([int(p[3:5], 16)]) if i in self.byte_ids else p.replace("▁", " ").encode()
+            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(self.b.id_to_piece(list(range(self.size_b))))
         ]
+        self.length_a = np.zeros(self.a.get_vocab_size(), np.int64)
+        self.length_a[list(self.bytes_a)] = list(map(len, self.bytes_a.values()))
+        self.length_b = np.array(list(map(len, self.bytes_b)))
+        self.is_byte = np.array([self.b.is_byte(i) for i in range(self.size_b)])
+        #: Every id with the sign behind it: inside a side, after A's side, after B's.
+        self.written = [np.array([f"{i}{sign}" for i in range(max(self.size_b, len(self.length_a)))], object) for sign in ",|;"]
         in_texts = [i for i in range(self.size_b) if not (self.b.is_control(i) or self.b.is_unknown(i))]
         inseparable = any(BETWEEN_PARTS.search(self.bytes_b[i].decode("utf-8", "replace")) for i in in_texts)
         self.cut = (lambda text: [text]) if inseparable else BETWEEN_PARTS.split
         self.known: dict[str, tuple | None] = {}
 
-    def _align(self, parts: list[str]) -> list[tuple | None]:
-        """(groups, links, tokens of A, tokens of B) of each part; None if its tokens have other bytes."""
-        a = self.a.encode_batch(parts, add_special_tokens=False)
-        # B puts a space before every text that is not empty. Parts without one get a letter before them.
-        b = self.b.encode([p[1:] if p[0] == " " else f"a{p}" for p in parts], return_type="proto")
-        out = []
-        for part, x, y in zip(parts, a, b):
-            spans, shift = [(t.id, t.begin, t.end) for t in y.pieces], 1
-            if part[0] != " ":
-                spans, shift = [t for t in spans if t[1]], -1
-            elif part == " ":
-                spans = [(self.space_b, 0, 0)]
-            # The span of a character written as bytes belongs to the last of them; the others have none.
-            ends_b = [0 if start == end and i in self.byte_ids else end + shift for i, start, end in spans]
-            out.append(self._align_part(part, x.ids, [end for _, end in x.offsets], [t[0] for t in spans], ends_b))
-        return out
-
-    def _align_part(self, part: str, a: list[int], ends_a: list[int], b: list[int], ends_b: list[int]) -> tuple | None:
-        if part.isascii():
-            cuts = groups_of(ends_a, ends_b)
-        else:
-            bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if not b"".join(bytes_a) == b"".join(bytes_b) == part.encode():
-                return None
-            places = [0, *accumulate(len(c.encode()) for c in part)]
-            cuts, i, j = [], 0, 0
-            for to_a, to_b in groups_of([places[end] for end in ends_a], ends_b):
-                inner = groups_of(*(list(accumulate(map(len, x))) for x in (bytes_a[i:to_a], bytes_b[j:to_b])))
-                cuts += [(i + p, j + q) for p, q in inner]
-                i, j = to_a, to_b
-        groups, links, i, j = [], array("q"), 0, 0
-        for to_a, to_b in cuts:
-            groups.append(f"{','.join(map(str, a[i:to_a]))}|{','.join(map(str, b[j:to_b]))}")
-            links.append(a[to_a - 1] * self.size_b + b[to_b - 1])
-            i, j = to_a, to_b
-        return ";".join(groups), links.tobytes(), len(a), len(b)
+    def _align(self, parts: list[str]) -> dict[str, tuple | None]:
+        """(groups, links, tokens of A, tokens of B) of each part; None if its tokens have other bytes.
+
+        Many parts are aligned as one line. White space at the end of a part
+        would run into the next one, so such parts are lines of their own.
+        """
+        open_end = [p for p in parts if p[-1].isspace()]
+        others = [p for p in parts if not p[-1].isspace()]
+        lines = [[p] for p in open_end] + [others[k : k + PARTS_A_LINE] for k in range(0, len(others), PARTS_A_LINE)]
+        found: dict[str, tuple | None] = {}
+        while lines:
+            line = lines.pop()
+            aligned = self._align_line(line)
+            if aligned is not None:
+                found.update(zip(line, aligned))
+            elif len(line) == 1:
+                found[line[0]] = None
+            else:
+                lines += [line[: len(line) // 2], line[len(line) // 2 :]]
+        return found
+
+    def _align_line(self, parts: list[str]) -> list[tuple] | None:
+        """The parts of one line, or None if a tokenizer changed a text of it."""
+        # A part that follows a letter gets one, so that it stays apart from the part before.
+        line = "".join([p if p[0] == " " else f" a{p}" for p in parts])
+        a = self.a.encode(line, add_special_tokens=False)
+        # B puts a space before every text that is not empty.
+        spans = [(t.id, t.begin, t.end) for t in self.b.encode(line[1:], return_type="proto").pieces] or [(self.space_b, 0, 0)]
+        ids_a, (ids_b, starts_b, ends_b) = np.array(a.ids), np.array(spans).T
+        raw = line.encode()
+        if not b"".join(map(self.bytes_a.get, a.ids)) == b"".join([self.bytes_b[t[0]] for t in spans]) == raw:
+            return None
+        code = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+        places = np.r_[0, np.cumsum(1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF))]
+        ends_a = refined(places[np.array(a.offsets)[:, 1]], self.length_a[ids_a])
+        # The span of a character written as bytes belongs to the last of them; the others take it over.
+        without_span = (starts_b == ends_b) & self.is_byte[ids_b]
+        coarse = np.minimum.accumulate(np.where(without_span, len(raw), ends_b + 1)[::-1])[::-1]
+        ends_b = refined(coarse, self.length_b[ids_b])
+
+        both, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        links = ids_a[last_a] * self.size_b + ids_b[last_b]
+        texts = np.concatenate([self.written[0][ids_a], self.written[0][ids_b]])
+        texts[last_a] = self.written[1][ids_a[last_a]]
+        texts[len(ids_a) + last_b] = self.written[2][ids_b[last_b]]
+        group = np.concatenate([2 * np.searchsorted(both, ends_a), 2 * np.searchsorted(both, ends_b) + 1])
+        texts = texts[np.argsort(group, kind="stable")].tolist()
+
+        stops = np.cumsum([len(p.encode()) + 2 * (p[0] != " ") for p in parts])
+        bounds = np.stack([stops - [len(p.encode()) for p in parts], stops])
+        in_a, in_b, in_both = (np.searchsorted(x, bounds, side="right") for x in (ends_a, ends_b, both))
+        return [
+            ("".join(texts[i + j : to_i + to_j])[:-1], links[k:to_k].astype(LINK).tobytes(), to_i - i, to_j - j)
+            for i, to_i, j, to_j, k, to_k in zip(*in_a.tolist(), *in_b.tolist(), *in_both.tolist())
+        ]
 
     def __call__(self, texts: list) -> list[tuple[str, bytes, int, int]]:
         """Groups, links and numbers of tokens of each text, all empty if it has no tokens."""
@@ -138,7 +164,7 @@ class Aligner:
             # Frequent parts are met early, so the later half is forgotten.
             self.known = dict(islice(self.known.items(), KNOWN_PARTS // 2))
         new = list(set().union(*rows).difference(self.known))
-        found = dict(zip(new, self._align(new)))
+        found = self._align(new)
         long = {p: x for p, x in found.items() if len(p) > KNOWN_LENGTH}
         self.known.update((p, x) for p, x in found.items() if p not in long)
         out = []
