@@ -151,11 +151,11 @@ def piece_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, and how frequent the linked pairs are."""
     docs = read_table(spark, source_dir, "documents")
-    pieces = tokenizer_file("piece_bpe_32k.model")
-    aligned = token_alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), pieces, keep=["doc_id"])
+    tokenizers = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align(docs, *tokenizers, keep=["doc_id"])
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
-    return token_alignment.count_links(aligned, token_alignment.vocabulary_size(pieces))
+    return token_alignment.count_links(aligned, token_alignment.vocabulary_sizes(*tokenizers))
 
 
 def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:

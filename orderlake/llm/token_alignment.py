@@ -19,13 +19,14 @@ once and gets its count back, so the counts are never gathered in one place.
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ from orderlake.llm.batches import add_columns
 from orderlake.sources.scratch import stored
 
 #: Before a space that follows a word, and between a letter and a sign. An apostrophe may begin "'s".
-BETWEEN_PARTS = regex.compile(r"(?<=\S)(?= )|(?<=\p{L})(?=[^\w\s'])")
+SIGNS = re.escape(string.punctuation.replace("'", ""))
+BETWEEN_PARTS = re.compile(rf"(?<=\S)(?= )|(?<=[a-zA-Z])(?=[{SIGNS}])")
 #: Parts that a task remembers, and the longest of them.
 KNOWN_PARTS = 200_000
 KNOWN_LENGTH = 64
@@ -48,7 +50,11 @@ BLOCK_CHARS = 8_000_000
 #: Added columns. ``links`` holds a number per link, A's id times the size of B's vocabulary plus B's id.
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links binary, _block long"
 COUNTED = "n_links long, n_best long, count_sum long"
-LINK = np.dtype("<i8")
+
+
+def link_type(sizes: tuple[int, int]) -> np.dtype:
+    """The smallest type that holds every link of vocabularies of these sizes."""
+    return np.dtype("<u4" if sizes[0] * sizes[1] <= 1 << 32 else "<u8")
 
 
 def byte_values() -> dict[str, int]:
@@ -83,6 +89,7 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_model)
         self.size_b = self.b.get_piece_size()
+        self.link = link_type((self.a.get_vocab_size(), self.size_b))
         self.space_b = self.b.piece_to_id("▁")
         values = byte_values()
         self.bytes_a = {i: bytes(map(values.get, t)) for t, i in self.a.get_vocab().items() if values.keys() >= set(t)}
@@ -149,11 +156,13 @@ class Aligner:
         group = np.concatenate([2 * np.searchsorted(both, ends_a), 2 * np.searchsorted(both, ends_b) + 1])
         texts = texts[np.argsort(group, kind="stable")].tolist()
 
-        stops = np.cumsum([len(p.encode()) + 2 * (p[0] != " ") for p in parts])
-        bounds = np.stack([stops - [len(p.encode()) for p in parts], stops])
+        size = np.array([len(p) if p.isascii() else len(p.encode()) for p in parts])
+        stops = np.cumsum(size + [2 * (p[0] != " ") for p in parts])
+        bounds = np.stack([stops - size, stops])
         in_a, in_b, in_both = (np.searchsorted(x, bounds, side="right") for x in (ends_a, ends_b, both))
+        packed, width = links.astype(self.link).tobytes(), self.link.itemsize
         return [
-            ("".join(texts[i + j : to_i + to_j])[:-1], links[k:to_k].astype(LINK).tobytes(), to_i - i, to_j - j)
+            ("".join(texts[i + j : to_i + to_j])[:-1], packed[width * k : width * to_k], to_i - i, to_j - j)
             for i, to_i, j, to_j, k, to_k in zip(*in_a.tolist(), *in_b.tolist(), *in_both.tolist())
         ]
 
@@ -164,17 +173,18 @@ class Aligner:
             # Frequent parts are met early, so the later half is forgotten.
             self.known = dict(islice(self.known.items(), KNOWN_PARTS // 2))
         new = list(set().union(*rows).difference(self.known))
-        found = self._align(new)
-        long = {p: x for p, x in found.items() if len(p) > KNOWN_LENGTH}
-        self.known.update((p, x) for p, x in found.items() if p not in long)
+        self.known.update(self._align(new))
         out = []
         for row in rows:
-            parts = [long[p] if p in long else self.known[p] for p in row]
+            parts = list(map(self.known.__getitem__, row))
             if not parts or None in parts:
                 out.append(("", b"", 0, 0))
                 continue
             groups, links, a, b = zip(*parts)
             out.append((";".join(groups), b"".join(links), sum(a), sum(b)))
+        for part in new:
+            if len(part) > KNOWN_LENGTH:
+                del self.known[part]
         return out
 
 
@@ -183,8 +193,9 @@ def load(byte_tokenizer: str, piece_model: str) -> Aligner:
     return Aligner(byte_tokenizer, piece_model)
 
 
-def vocabulary_size(piece_model: str) -> int:
-    return SentencePieceProcessor(model_file=piece_model).get_piece_size()
+def vocabulary_sizes(byte_tokenizer: str, piece_model: str) -> tuple[int, int]:
+    sizes = Tokenizer.from_file(byte_tokenizer).get_vocab_size(), SentencePieceProcessor(model_file=piece_model).get_piece_size()
+    return sizes
 
 
 def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, keep: list[str] | None = None) -> DataFrame:
@@ -195,6 +206,8 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, keep: list[str
     Input columns with a name of ``ALIGNED`` are replaced.
     """
 
+    width = link_type(vocabulary_sizes(byte_tokenizer, piece_model)).itemsize
+
     def make():
         task, seen = TaskContext.get().partitionId(), 0
 
@@ -203,36 +216,39 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, keep: list[str
             seen += sum(len(t or "") for t in texts)
             block = (task << 32) + seen // BLOCK_CHARS
             groups, links, a, b = zip(*load(byte_tokenizer, piece_model)(texts)) if texts else ((), (), (), ())
-            return [a, b, [len(x) // LINK.itemsize for x in links], groups, links, [block] * len(texts)]
+            return [a, b, [len(x) // width for x in links], groups, links, [block] * len(texts)]
 
         return run
 
     return add_columns(docs, ALIGNED, make, keep=keep)
 
 
-def _distinct_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_links(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
     """Each distinct link of every block in a batch, with its number there."""
     for batch in batches:
         blocks = batch.column("_block").to_numpy()
         bounds = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True]) if len(blocks) else np.zeros(1, np.int64)
         for start, end in zip(bounds[:-1], bounds[1:]):
-            links = np.frombuffer(b"".join(batch.column("links")[start:end].to_pylist()), LINK)
+            links = np.frombuffer(b"".join(batch.column("links")[start:end].to_pylist()), kind)
             link, n = np.unique(links, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(link), blocks[start])), pa.array(link), pa.array(n.astype(np.int64))],
+                [pa.array(np.full(len(link), blocks[start])), pa.array(link.astype(np.int64)), pa.array(n.astype(np.int64))],
                 names=["_block", "link", "n"],
             )
 
 
-def count_links(aligned: DataFrame, size_b: int) -> DataFrame:
+def count_links(aligned: DataFrame, sizes: tuple[int, int]) -> DataFrame:
     """``aligned``, stored, without ``links`` and with the columns of ``COUNTED``.
 
     A link's count is how many links of all documents have its pair of ids;
     ``count_sum`` adds these up, and ``n_best`` counts the links whose pair is
-    the most frequent one of B's id, ties included.
+    the most frequent one of B's id, ties included. ``sizes`` are those of both
+    vocabularies.
     """
-    asked = stored(aligned.select("_block", "links").mapInArrow(_distinct_links, "_block long, link long, n long"), "links")
-    of_b = Window.partitionBy(F.col("link") % size_b)  # at most one row for each id of A
+    kind = link_type(sizes)
+    distinct = lambda batches: _distinct_links(batches, kind)
+    asked = stored(aligned.select("_block", "links").mapInArrow(distinct, "_block long, link long, n long"), "links")
+    of_b = Window.partitionBy(F.col("link") % sizes[1])  # at most one row for each id of A
     counts = asked.groupBy("link").agg(F.sum("n").alias("total")).withColumn("best", F.col("total") == F.max("total").over(of_b))
     answers = asked.select("_block", "link").distinct().join(counts, "link")
     kept = [c for c in aligned.columns if c not in ("links", "_block", "n_links", "n_best", "count_sum")]
@@ -243,8 +259,8 @@ def count_links(aligned: DataFrame, size_b: int) -> DataFrame:
         order = np.argsort(answered.column("link").to_numpy())
         known = answered.column("link").to_numpy()[order]
         links = docs.column("links").to_pylist()
-        ends = np.cumsum([0, *(len(x) // LINK.itemsize for x in links)])
-        at = order[np.searchsorted(known, np.frombuffer(b"".join(links), LINK))]
+        ends = np.cumsum([0, *(len(x) // kind.itemsize for x in links)])
+        at = order[np.searchsorted(known, np.frombuffer(b"".join(links), kind))]
         sums = [np.r_[0, np.cumsum(answered.column(c).to_numpy()[at].astype(np.int64))][ends] for c in ("best", "total")]
         new = [pa.array(np.diff(x)) for x in (ends, *sums)]
         return pa.Table.from_arrays([*(docs.column(c) for c in kept), *new], names=arrow.names).cast(arrow)

@@ -92,7 +92,7 @@ def test_alignment_equals_a_plain_version():
     for text, (groups, links, n_a, n_b) in zip(tried, aligner(tried)):
         want = plain_groups(text, aligner.a, aligner.b)
         assert groups == written(want), text
-        assert (len(links) // 8, n_a, n_b) == (len(want), sum(len(g[0]) for g in want), sum(len(g[1]) for g in want))
+        assert (len(links) // aligner.link.itemsize, n_a, n_b) == (len(want), sum(len(g[0]) for g in want), sum(len(g[1]) for g in want))
 
 
 def test_links_are_counted_over_all_documents(spark, odd_docs, no_docs, rows, folder, monkeypatch):
@@ -117,7 +117,7 @@ def test_links_are_counted_over_all_documents(spark, odd_docs, no_docs, rows, fo
         assert (r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups_sha256) == want
     for df in (odd_docs, no_docs):
         aligned = token_alignment.align(df, *files)
-        assert token_alignment.count_links(aligned, aligner.size_b).count() == df.count()
+        assert token_alignment.count_links(aligned, token_alignment.vocabulary_sizes(*files)).count() == df.count()
 
 
 def plain_tree(digests: list[str]) -> tuple[str, list[list[str]]]:
