@@ -38,6 +38,7 @@ def add_columns(
     make: Callable[[], TextFunction],
     text: str = "text",
     keep: list[str] | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """``df`` with the columns of the DDL string ``fields`` computed from ``text``.
 
@@ -55,7 +56,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for whole in batches:
-            for part in slices(whole, text):
+            for part in slices(whole, text, batch_bytes):
                 values = function(part.column(part.schema.get_field_index(text)).to_pylist())
                 columns = [part.column(part.schema.get_field_index(c)) for c in kept]
                 columns += [

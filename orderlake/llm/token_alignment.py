@@ -43,7 +43,7 @@ from orderlake.sources.scratch import stored
 SIGNS = re.escape(string.punctuation.replace("'", ""))
 BETWEEN_PARTS = re.compile(rf"(?<=\S)(?= )|(?<=[a-zA-Z])(?=[{SIGNS}])")
 #: Parts that a task remembers, and the longest of them.
-KNOWN_PARTS = 200_000
+KNOWN_PARTS = 120_000
 KNOWN_LENGTH = 64
 PARTS_A_LINE = 500
 BLOCK_CHARS = 8_000_000
@@ -220,7 +220,7 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, keep: list[str
 
         return run
 
-    return add_columns(docs, ALIGNED, make, keep=keep)
+    return add_columns(docs, ALIGNED, make, keep=keep, batch_bytes=1 << 20)
 
 
 def _distinct_links(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
