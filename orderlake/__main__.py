@@ -2,7 +2,7 @@
 
     orderlake jobs                                  list the named jobs
     orderlake run JOB SOURCE_DIR OUTPUT             write a job's result as Parquet
-    orderlake refresh SOURCE_DIR STORE_ROOT         rebuild every layer, print failed checks
+    orderlake refresh SOURCE_DIR STORE_ROOT         rebuild every table that is queried by name, print failed checks
     orderlake ingest-csv STORE_ROOT TABLE=PATH ...  load CSV exports into the raw layer
 """
 
@@ -52,9 +52,10 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job}")
         getattr(queries, args.job)(spark, args.source_dir).write.mode("errorifexists").parquet(args.output)
     elif args.command == "refresh":
-        from orderlake.plans.refresh import full_refresh
+        from orderlake.plans.refresh import refresh_by_name
 
-        failed = full_refresh(spark, args.source_dir, args.store_root).where("status = 'FAIL'")
+        refresh_by_name(spark, args.source_dir, args.store_root)
+        failed = spark.table("quality.data_quality_results").where("status = 'FAIL'")
         for row in failed.orderBy("check_name").collect():
             print(f"FAIL {row.check_name}: {row.actual_value}")
     elif args.command == "ingest-csv":

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from orderlake.operators import (
     analytics,
     audits,
+    cube,
     fulfilment,
     graph,
     mining,
     models,
+    open_orders,
+    profiling,
     quality,
     sales,
     sketches,
@@ -27,6 +30,7 @@ from orderlake import schemas as S
 from orderlake.plans.context import LazyTables, Tables
 from orderlake.plans.refresh import QUALITY_TABLE
 from orderlake.sources import files
+from orderlake.sources.clustered import ClusteredTables
 from orderlake.sources.scratch import stored
 from orderlake.sources.tables import LayerStore
 
@@ -384,6 +388,47 @@ def full_refresh(spark: SparkSession, source_dir: str, store_root: str | None =
     return refresh.full_refresh(spark, source_dir, store_root or files.scratch_dir(spark, "refresh"))
 
 
+def refresh_by_name(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild every layer, move the names ``layer.table`` to it, and count the rows behind each name."""
+    from orderlake.plans import refresh
+
+    return refresh.refresh_by_name(spark, source_dir, store_root or files.scratch_dir(spark, "named"))
+
+
+def failed_check_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh every layer, then list the staged rows behind each stored failure."""
+    from orderlake.plans import from_store
+
+    root = files.scratch_dir(spark, "refresh")
+    full_refresh(spark, source_dir, root)
+    return from_store.failed_check_rows(LayerStore(spark, root))
+
+
+def bucketed_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered items with their orders, joined in place from tables clustered on ``order_id``."""
+    t = Tables(spark, source_dir)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = ClusteredTables(spark, "clustered", files.scratch_dir(spark, "clustered"))
+    children = {S.staged_name(name): t.stg(name) for name in ("order_items", "payments")}
+    tables.store((S.staged_name("orders"), t.stg("orders")), children, "order_id", buckets)
+    return sales.clustered_delivered_items(tables)
+
+
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.raw_column_profile(Tables(spark, source_dir).all_raw())
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return cube.sales_cube(
+        t.stg("orders"), t.stg("order_items"), t.stg("products"), t.stg("customers"), t.stg("category_translation")
+    )
+
+
+def open_orders_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return open_orders.open_orders_daily(Tables(spark, source_dir).stg("orders"))
+
+
 # Basket mining and graphs
 def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)

@@ -20,6 +20,7 @@ from orderlake import schemas as S
 from orderlake.operators import quality, staging
 from orderlake.operators.sales import build_marts, shared_pairs
 from orderlake.sources import files
+from orderlake.sources.named import NamedTables, Refresh
 from orderlake.sources.raw import raw_path, read_raw
 from orderlake.sources.scratch import stored
 from orderlake.sources.tables import LayerStore
@@ -40,7 +41,7 @@ def marts_from_store(store: LayerStore) -> dict[str, DataFrame]:
 
 
 def refresh_from_raw(
-    store: LayerStore,
+    store: LayerStore | Refresh,
     on_table_written: Callable[[str, str], None] | None = None,
 ) -> DataFrame:
     """Rebuild staging, marts and quality from the store's committed raw layer."""
@@ -58,6 +59,12 @@ def refresh_from_raw(
     return store.read(S.QUALITY, QUALITY_TABLE)
 
 
+def _require_inputs(spark: SparkSession, source_dir: str) -> None:
+    missing = [t for t in S.TABLES if not files.exists(spark, raw_path(source_dir, t))]
+    if missing:
+        raise FileNotFoundError(f"missing raw inputs in {source_dir}: {missing}")
+
+
 def full_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -69,14 +76,31 @@ def full_refresh(
     All seven inputs are checked before anything is written. Returns the
     stored quality results (39 rows with status).
     """
-    missing = [t for t in S.TABLES if not files.exists(spark, raw_path(source_dir, t))]
-    if missing:
-        raise FileNotFoundError(f"missing raw inputs in {source_dir}: {missing}")
+    _require_inputs(spark, source_dir)
     store = LayerStore(spark, store_root)
     store.replace_layer(S.RAW, {t: read_raw(spark, source_dir, t) for t in S.TABLES}, on_table_written)
     return refresh_from_raw(store, on_table_written)
 
 
+def refresh_by_name(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    on_table_written: Callable[[str, str], None] | None = None,
+) -> DataFrame:
+    """Rebuild every layer and move the names ``layer.table`` to it, all at once.
+
+    If anything fails, the names stay on the refresh before. Returns the rows
+    found under each name.
+    """
+    _require_inputs(spark, source_dir)
+    tables = NamedTables(spark, root)
+    refresh = tables.begin()
+    refresh.replace_layer(S.RAW, {t: read_raw(spark, source_dir, t) for t in S.TABLES}, on_table_written)
+    refresh_from_raw(refresh, on_table_written)
+    return tables.sizes(refresh.commit())
+
+
 def quality_history(store: LayerStore) -> DataFrame:
     """The check results of every committed refresh, with the refresh's version number.
 
