@@ -71,3 +71,18 @@ def sales_cube(
     )
     month = F.trunc("order_purchase_timestamp", "month").alias("order_month")
     return cube(placed.select("order_id", month, "category", "customer_state", "price", "freight_value"), DIMENSIONS)
+
+
+#: ``sales_cube`` in DuckDB, over views of the staged tables and the labelled delivered pairs.
+SALES_CUBE_SQL = """
+WITH placed AS (
+  SELECT l.order_id, l.price, l.freight_value, l.category, c.customer_state,
+    CAST(date_trunc('month', l.order_purchase_timestamp) AS DATE) AS order_month
+  FROM labelled l LEFT JOIN stg_customers c ON l.customer_id = c.customer_id)
+SELECT concat_ws('+', CASE WHEN grouping(order_month) = 0 THEN 'order_month' END,
+    CASE WHEN grouping(category) = 0 THEN 'category' END,
+    CASE WHEN grouping(customer_state) = 0 THEN 'customer_state' END) AS kept,
+  order_month, category, customer_state, count(DISTINCT order_id), count(*),
+  CAST(sum(price) AS DECIMAL(20, 2)), CAST(sum(freight_value) AS DECIMAL(20, 2))
+FROM placed GROUP BY CUBE (order_month, category, customer_state)
+"""

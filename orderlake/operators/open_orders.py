@@ -74,3 +74,19 @@ def open_orders_daily(orders: DataFrame) -> DataFrame:
         .where("listed")
         .drop("listed")
     )
+
+
+#: ``open_orders_daily`` in DuckDB: every order row on every day, for small tables.
+OPEN_ORDERS_DAILY_SQL = """
+WITH counted AS (
+  SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS bought, CAST(order_delivered_customer_date AS DATE) AS delivered,
+    CAST(order_estimated_delivery_date AS DATE) AS due
+  FROM stg_orders
+  WHERE order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+    AND (order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable'))
+    AND NOT (coalesce(order_status, '') = 'delivered' AND order_delivered_customer_date IS NULL)),
+days AS (
+  SELECT CAST(unnest(generate_series(min(bought), max(bought), INTERVAL 1 DAY)) AS DATE) AS day FROM counted)
+SELECT day, count(DISTINCT order_id), count(DISTINCT order_id) FILTER (WHERE due <= day)
+FROM days LEFT JOIN counted ON bought <= day AND (delivered IS NULL OR delivered > day) GROUP BY day
+"""

@@ -55,3 +55,21 @@ def profile_columns(raw: DataFrame, table_name: str) -> DataFrame:
 def raw_column_profile(raw: dict[str, DataFrame]) -> DataFrame:
     """The profiles of all raw tables."""
     return reduce(DataFrame.unionByName, [profile_columns(df, f"raw_{t}") for t, df in raw.items()])
+
+
+def _column_sql(table: str, column: str) -> str:
+    whole, decimal = r"'^\s*[+-]?\d+\s*$'", r"'^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$'"
+    time = r"'^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\s*$'"
+    given = f"FILTER (WHERE {column} <> '')"
+    fits = " ".join(
+        f"WHEN bool_and(regexp_matches({column}, {p})) {given} THEN '{t}'"
+        for p, t in ((whole, "integer"), (decimal, "money"), (time, "timestamp"))
+    )
+    return (
+        f"SELECT 'raw_{table}', '{column}', count(*) FILTER (WHERE {column} IS NULL), count(*) FILTER (WHERE {column} = ''),"
+        f" count(DISTINCT {column}), min(length({column})), max(length({column})), CASE {fits} ELSE 'text' END FROM raw_{table}"
+    )
+
+
+#: ``raw_column_profile`` in DuckDB, over the raw tables, for values of usual size.
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(_column_sql(t, c) for t in S.TABLES for c in S.RAW_COLUMNS[t])

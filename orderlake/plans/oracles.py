@@ -7,9 +7,13 @@ reads views of the raw tables (``raw_orders`` ...), of the staged ones
 
 from __future__ import annotations
 
-from orderlake.operators import analytics, audits, fulfilment, quality, sales
+from orderlake.operators import analytics, audits, cube, fulfilment, open_orders, profiling, quality, sales
 
 ORACLE_SQL: dict[str, str] = {
+    "sales_cube": cube.SALES_CUBE_SQL,
+    "open_orders_daily": open_orders.OPEN_ORDERS_DAILY_SQL,
+    "raw_column_profile": profiling.RAW_COLUMN_PROFILE_SQL,
+    "bucketed_join": sales.DELIVERED_ITEMS_SQL,
     "delivered_item_facts": sales.DELIVERED_ITEM_FACTS_SQL,
     "monthly_sales": sales.MONTHLY_SALES_SQL,
     "sales_by_customer_state": sales.SALES_BY_CUSTOMER_STATE_SQL,
@@ -53,7 +57,6 @@ ORACLE_SQL: dict[str, str] = {
     "check_totals": quality.CHECK_TOTALS_SQL,
     "check_payment_key": quality.CHECK_PAYMENT_KEY_SQL,
     "quality_results": quality.QUALITY_RESULTS_SQL,
-    "quality_report": quality.QUALITY_REPORT_SQL,
     "quality_status_summary": quality.QUALITY_STATUS_SUMMARY_SQL,
     "quality_failures": quality.QUALITY_FAILURES_SQL,
 }

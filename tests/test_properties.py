@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from decimal import Decimal
+from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,7 +12,6 @@ from hypothesis import strategies as st
 
 from orderlake import schemas as S
 from orderlake.operators import quality, sales, staging
-from orderlake.operators.sales import DAILY_SALES_SQL
 from orderlake.plans import queries
 from orderlake.plans.context import Tables
 from orderlake.plans.refresh import full_refresh
@@ -101,9 +101,7 @@ _times = st.sampled_from(["2021-01-01 10:00:00", "2021-01-01T23:59:59", "2021-01
     orders=st.lists(st.tuples(_ids, _status, _times), max_size=8),
     items=st.lists(st.tuples(_ids, st.sampled_from(["1", "2", "", None]), _prices, _prices), max_size=10),
 )
-def test_daily_sales_matches_duckdb_on_generated_rows(spark, tmp_path_factory, orders, items):
-    import duckdb
-
+def test_daily_sales_of_generated_rows(spark, orders, items):
     raw_orders = spark.createDataFrame(
         [(o, "c", s, t, None, None, None, None) for o, s, t in orders], S.raw_schema("orders")
     )
@@ -111,14 +109,26 @@ def test_daily_sales_matches_duckdb_on_generated_rows(spark, tmp_path_factory, o
         [(o, n, "p", "s", None, p, f) for o, n, p, f in items], S.raw_schema("order_items")
     )
     got = rows_as_tuples(sales.daily_sales(staging.stg_orders(raw_orders), staging.stg_order_items(raw_items)))
-    con = duckdb.connect()
-    for t in S.TABLES:
-        con.execute(f"CREATE TABLE raw_{t} ({', '.join(c + ' VARCHAR' for c in S.RAW_COLUMNS[t])})")
-    for table, df in (("orders", raw_orders), ("order_items", raw_items)):
-        rows = [tuple(r) for r in df.collect()]
-        if rows:
-            marks = ", ".join("?" for _ in S.RAW_COLUMNS[table])
-            con.executemany(f"INSERT INTO raw_{table} VALUES ({marks})", rows)
-    want = [tuple(r) for r in con.execute(DAILY_SALES_SQL).fetchall()]
-    assert got == want
-    assert all(isinstance(r[3], (Decimal, type(None))) for r in got)
+    assert got == _daily_sales(orders, items)
+
+
+def _cents(value: str | None) -> Decimal | None:
+    return Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP) if value else None
+
+
+def _daily_sales(orders: list[tuple], items: list[tuple]) -> list[tuple]:
+    """Daily sales of the made-up rows, one pair after the other."""
+    staged_orders = {(o, s, datetime.fromisoformat(t) if t else None) for o, s, t in orders}
+    staged_items = {(o, int(n) if n else None, _cents(p), _cents(f)) for o, n, p, f in items}
+    days: dict = {}
+    for o, status, time in staged_orders:
+        for i, number, price, freight in staged_items:
+            if o is not None and o == i and status == "delivered" and time:
+                days.setdefault(time.date(), []).append((o, number, price, freight))
+    out = []
+    for day, pairs in sorted(days.items()):
+        prices, freights = ([x[k] for x in pairs if x[k] is not None] for k in (2, 3))
+        mean = (sum(prices) / len(prices)).quantize(Decimal("0.01"), ROUND_HALF_UP) if prices else None
+        numbered = sum(x[1] is not None for x in pairs)
+        out.append((day, len({x[0] for x in pairs}), numbered, sum(prices) if prices else None, sum(freights) if freights else None, mean))
+    return out

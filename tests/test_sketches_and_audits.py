@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from orderlake import schemas as S
 from orderlake.operators import analytics, audits
@@ -23,23 +23,26 @@ def test_approx_daily_customers_within_5_percent(spark, sf001):
     assert all(abs(got[d] - len(v)) <= 0.05 * len(v) for d, v in exact.items())
 
 
-def test_approx_seller_customers_within_5_percent(spark, sf001, duck001):
-    from orderlake.operators.staging import with_staged
-
-    exact = dict(
-        duck001.execute(
-            with_staged(
-                """
-SELECT i.seller_id, count(DISTINCT c.customer_unique_id)
-FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
-JOIN stg_customers c ON o.customer_id = c.customer_id
-WHERE o.order_status = 'delivered' AND c.customer_unique_id IS NOT NULL GROUP BY 1"""
-            )
-        ).fetchall()
-    )
+def test_approx_seller_customers_within_5_percent(spark, sf001):
+    people = defaultdict(set)
+    for r in Tables(spark, sf001).stg("customers").collect():
+        people[r.customer_id].add(r.customer_unique_id)
+    exact = defaultdict(set)
+    for seller, _, customer in _delivered_items(spark, sf001):
+        exact[seller] |= people[customer] - {None}
     got = {r.seller_id: r.approx_customers for r in queries.approx_seller_customers(spark, sf001).collect()}
-    assert set(got) == set(exact)
-    assert all(abs(got[s] - n) <= 0.05 * n for s, n in exact.items())
+    assert set(got) == {s for s, found in exact.items() if found}
+    assert all(abs(got[s] - len(exact[s])) <= 0.05 * len(exact[s]) for s in got)
+
+
+def _delivered_items(spark, folder) -> list[tuple]:
+    """(seller, product, customer) of every delivered item and order row."""
+    t = Tables(spark, folder)
+    customers = defaultdict(list)
+    for r in t.stg("orders").collect():
+        if r.order_id is not None and r.order_status == "delivered":
+            customers[r.order_id].append(r.customer_id)
+    return [(r.seller_id, r.product_id, c) for r in t.stg("order_items").collect() for c in customers.get(r.order_id, [])]
 
 
 def test_percentiles_within_rank_bound(spark, sf001):
@@ -69,18 +72,8 @@ def test_percentiles_within_rank_bound(spark, sf001):
             assert ranks and any(abs(k - target) <= slack for k in ranks)
 
 
-def test_heavy_hitters(spark, sf001, duck001):
-    from orderlake.operators.staging import with_staged
-
-    counts = dict(
-        duck001.execute(
-            with_staged(
-                """
-SELECT i.product_id, count(*) FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
-WHERE o.order_status = 'delivered' GROUP BY 1"""
-            )
-        ).fetchall()
-    )
+def test_heavy_hitters(spark, sf001):
+    counts = Counter(product for _, product, _ in _delivered_items(spark, sf001))
     n = sum(counts.values())
     got = {r.product_id: r.approx_items for r in queries.heavy_hitter_products(spark, sf001).collect()}
     assert all(p in got for p, c in counts.items() if c >= 0.01 * n)
