@@ -49,8 +49,8 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every document piece in training sequences of 1,024 tokens."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    cut = packing.pieces(docs, tokenizer_file("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS)
-    return packing.layout(cut.drop("ids"), SEQUENCE_TOKENS)
+    cut = packing.pieces(docs, tokenizer_file("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS, with_ids=False)
+    return packing.layout(cut, SEQUENCE_TOKENS)
 
 
 def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,21 +5,25 @@
 each length matters for the plan, so the driver plans with at most ``capacity``
 counts, whatever the size of the corpus:
 
+* the best-fit decreasing plan is the first to beat;
 * take the longest remaining length and enumerate the undominated fillings of
   the space beside it, exact ones first, each only when it is needed;
 * a filling is used as many times as its lengths last;
 * a branch ends when the space it has wasted already costs as many sequences
-  as the best plan so far; the first plan found is the best-fit one.
+  as the best plan so far.
 
 The search stops at a plan that meets the lower bound, or after
-``SEARCH_STEPS``. Pieces are then numbered within their length and take the
-places of the plan in that order.
+``SEARCH_STEPS``. In the second case a few sequences at a time are emptied and
+completed again, which gathers wasted space until it makes up a sequence.
+Pieces are then numbered within their length and take the places of the plan in
+that order.
 """
 
 from __future__ import annotations
 
+import random
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,7 +38,12 @@ from orderlake.sources.scratch import stored
 SEARCH_STEPS = 20_000
 #: Fillings that are looked at and put in order together.
 LOOKED_AT = 400
-SALTS = 64
+#: How often a few sequences are completed again, and how many at most.
+REPACKINGS = 6_000
+REPACKED = 11
+#: Pieces of one length that are numbered together.
+NUMBERED_TOGETHER = 500_000
+PIECE_FIELDS = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long", "ids": "array<int>"}
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -44,15 +53,19 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(starts, [*starts[1:], n_tokens])]
 
 
-def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep: list[str] | None = None) -> DataFrame:
+def pieces(
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep: list[str] | None = None, with_ids: bool = True
+) -> DataFrame:
     """One row per piece of each document, stored, with its token ids and their checksum.
 
     A NULL or empty text is one piece that holds the end id. The columns are
     those of ``keep`` (default: all but the text), ``piece``, ``start``,
-    ``length``, ``ids_crc32`` and ``ids``.
+    ``length``, ``ids_crc32`` and, unless ``with_ids`` is false, ``ids``. They
+    take the place of columns of ``docs`` with the same names.
     """
-    keep = [c for c in docs.columns if c != "text"] if keep is None else keep
-    fields = "pieces array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:array<int>>>"
+    names = [name for name in PIECE_FIELDS if with_ids or name != "ids"]
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("text", *names)]
+    fields = f"pieces array<struct<{','.join(f'{name}:{PIECE_FIELDS[name]}' for name in names)}>>"
 
     def make():
         memory = load(tokenizer, False)
@@ -64,8 +77,8 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep: li
                         {
                             "piece": k, "start": start, "length": length,
                             "ids_crc32": zlib.crc32(ids[start : start + length].tobytes()),
-                            "ids": ids[start : start + length].view(np.int32),
                         }
+                        | ({"ids": ids[start : start + length].view(np.int32)} if with_ids else {})
                         for k, (start, length) in enumerate(cut(len(ids), capacity))
                     ]
                     for ids in memory.encode(texts, end_id)
@@ -128,13 +141,94 @@ def fillings(space: int, counts: dict[int, int], longest: int) -> Iterator[tuple
     yield from best_fit()
 
 
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """The plan that puts every piece, longest first, where it leaves the least space."""
+    open_spaces: list[int] = []
+    by_space: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+
+    def put(space: int, pattern: tuple[int, ...], times: int) -> None:
+        if times and pattern:
+            if space not in by_space:
+                insort(open_spaces, space)
+            by_space.setdefault(space, []).append((pattern, times))
+
+    for n in sorted(counts, reverse=True):
+        left = counts[n]
+        while left:
+            at = bisect_left(open_spaces, n)
+            space, pattern, times = capacity, (), left
+            if at < len(open_spaces):
+                space = open_spaces[at]
+                pattern, times = by_space[space].pop()
+                if not by_space[space]:
+                    del by_space[space], open_spaces[at]
+            each = min(space // n, left)
+            filled = min(times, left // each)
+            left -= filled * each
+            put(space - n * each, pattern + (n,) * each, filled)
+            put(space, pattern, times - filled)
+    return [group for space in open_spaces for group in by_space[space]]
+
+
+def completed(lengths: Counter, capacity: int) -> list[tuple[int, ...]]:
+    """Sequences for a few pieces: the longest one left takes its first undominated filling, and so on."""
+    found = []
+    while lengths:
+        longest = max(lengths)
+        rest = next((f for f in fillings(capacity - longest, lengths, longest) if f is not None), ())
+        found.append((longest, *rest))
+        for n in found[-1]:
+            lengths[n] -= 1
+            if not lengths[n]:
+                del lengths[n]
+    return found
+
+
+def repacked(patterns: list[tuple[tuple[int, ...], int]], capacity: int, bound: int) -> list[tuple[tuple[int, ...], int]]:
+    """The plan ``patterns`` after wasted space was gathered in few sequences, which then may fall away.
+
+    The emptiest sequence and some others, emptier ones more often, are
+    completed again. The result stays if its spaces have a larger or equal sum
+    of squares, so the plan never needs more sequences than before. It ends
+    with ``bound`` sequences or after ``REPACKINGS``.
+    """
+    times: Counter = Counter()
+    for pattern, n in patterns:
+        times[pattern] += n
+    used = sum(times.values())
+    by_fill = sorted((sum(pattern), pattern) for pattern in times)
+    choice = random.Random(0)
+    gathered = lambda group, size: sum((capacity - sum(p)) ** 2 for p in group) + (size - len(group)) * capacity**2
+    for _ in range(REPACKINGS):
+        if used <= bound:
+            break
+        others = {int(len(by_fill) * choice.random() ** 3) for _ in range(choice.randrange(1, REPACKED))}
+        old = [by_fill[i][1] for i in {0} | others]
+        new = completed(Counter(n for pattern in old for n in pattern), capacity)
+        if gathered(new, len(old)) < gathered(old, len(old)):
+            continue
+        used += len(new) - len(old)
+        for pattern in old:
+            times[pattern] -= 1
+            if not times[pattern]:
+                del times[pattern], by_fill[bisect_left(by_fill, (sum(pattern), pattern))]
+        for pattern in new:
+            if pattern not in times:
+                insort(by_fill, (sum(pattern), pattern))
+            times[pattern] += 1
+    return list(times.items())
+
+
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Fillings and how many sequences use each, for ``counts`` pieces of each length."""
     total = sum(n * c for n, c in counts.items())
     bound = -(-total // capacity)
-    allowed = None  # tokens that a better plan may waste
-    best: list = []
     left = {n: c for n, c in counts.items() if c}
+    best = best_fit(left, capacity)
+    used = sum(times for _, times in best)
+    if used == bound:
+        return best
+    allowed = (used - 1) * capacity - total  # tokens that a better plan may waste
 
     def branches() -> Iterator[tuple[tuple[int, ...], int]]:
         """Fillings for the longest piece and how often each can be used; 0 times: none found yet."""
@@ -144,9 +238,9 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
             yield pattern, 0 if rest is None else min(left[n] // k for n, k in Counter(pattern).items())
 
     steps, path, wasted = 0, [], 0
-    stack = [branches()] if left else []
+    stack = [branches()]
     while stack:
-        step = None if best and steps >= SEARCH_STEPS else next(stack[-1], None)
+        step = None if steps >= SEARCH_STEPS else next(stack[-1], None)
         steps += 1
         if step is None:
             stack.pop()
@@ -158,7 +252,7 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
             continue
         pattern, times = step
         waste = (capacity - sum(pattern)) * times
-        if not times or (allowed is not None and wasted + waste > allowed):
+        if not times or wasted + waste > allowed:
             continue
         for n in pattern:
             left[n] -= times
@@ -173,10 +267,10 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
         best = list(path)
         used = sum(t for _, t in best)
         if used == bound:
-            break
+            return best
         allowed = (used - 1) * capacity - total
         stack.append(iter(()))
-    return best
+    return best if steps < SEARCH_STEPS else repacked(best, capacity, bound)
 
 
 def places(patterns: list[tuple[tuple[int, ...], int]]) -> dict[int, list[tuple[int, int, int]]]:
@@ -198,18 +292,26 @@ def layout(cut_pieces: DataFrame, capacity: int) -> DataFrame:
     """``cut_pieces`` with ``sequence_id`` and ``offset``, the place of each piece.
 
     Pieces are numbered within salted parts of a length, so a frequent length
-    is spread over tasks. The tables sent to all tasks have at most
-    ``capacity * SALTS`` rows.
+    is spread over tasks. The tables sent to all tasks have a row for each
+    length, and one more for every ``NUMBERED_TOGETHER`` pieces.
     """
     spark = cut_pieces.sparkSession
-    salted = cut_pieces.withColumn("_salt", F.pmod(F.xxhash64("ids_crc32", "doc_id", "piece"), F.lit(SALTS)))
-    counts = salted.groupBy("length", "_salt").agg(F.count(F.lit(1)).alias("n")).collect()
-    per_length: Counter = Counter()
+    count = F.count(F.lit(1)).alias("n")
+    per_length = {r["length"]: r["n"] for r in cut_pieces.groupBy("length").agg(count).collect()}
+    salts = {n: c // NUMBERED_TOGETHER + 1 for n, c in per_length.items()}
+    salts_table = spark.createDataFrame(list(salts.items()), "length long, _salts long")
+    salted = cut_pieces.join(F.broadcast(salts_table), "length").withColumn(
+        "_salt", F.pmod(F.xxhash64("ids_crc32", "doc_id", "piece"), "_salts")
+    )
+    parts = [(n, 0, per_length[n]) for n, k in salts.items() if k == 1]
+    if len(parts) < len(salts):
+        parts += salted.where("_salts > 1").groupBy("length", "_salt").agg(count).collect()
+    numbered_before: Counter = Counter()
     firsts = []
-    for r in sorted(counts, key=lambda r: (r["length"], r["_salt"])):
-        firsts.append((r["length"], r["_salt"], per_length[r["length"]]))
-        per_length[r["length"]] += r["n"]
-    runs = places(plan(dict(per_length), capacity))
+    for length, salt, n in sorted(parts):
+        firsts.append((length, salt, numbered_before[length]))
+        numbered_before[length] += n
+    runs = places(plan(per_length, capacity))
     firsts_table = spark.createDataFrame(firsts, "length long, _salt long, _first long")
     runs_table = spark.createDataFrame(
         list(runs.items()), "length long, _runs array<struct<number:long,sequence:long,offset:long>>"

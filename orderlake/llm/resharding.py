@@ -113,13 +113,13 @@ def rebalance(
     """``docs`` in ``n_shards`` shards of nearly equal bytes, rewritten where a shard changes.
 
     Adds ``size`` (bytes of the text and one more; NULL counts as empty) and
-    ``shard``. Rows that are equal in id and text stay together. Each old
+    ``shard`` in place of columns of these names. Rows that are equal in id and text stay together. Each old
     shard below ``n_shards`` counts as the new one of that number.
     """
     unit = F.xxhash64("doc_id", text)
     sized = docs.withColumns({"size": F.octet_length(F.coalesce(text, F.lit(""))).cast("long") + 1, "_old": old_shard.cast("int")})
-    sized = sized.withColumn("unit", unit)
-    units = sized.groupBy("unit").agg(F.min("_old").alias("old"), F.sum("size").alias("size"))
+    sized = sized.withColumn("_unit", unit).drop("shard")
+    units = sized.groupBy(F.col("_unit").alias("unit")).agg(F.min("_old").alias("old"), F.sum("size").alias("size"))
     rows = stored(units.withColumn("shard", F.col("old")), "shard-sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
     capacity = {j: total // n_shards + (j < total % n_shards) for j in range(n_shards)}
@@ -130,7 +130,7 @@ def rebalance(
         rows = stored(rows, "shard-sizes")
     changed = rows.where("shard <> old")
     affected = {r[0] for side in ("old", "shard") for r in changed.select(side).distinct().collect()}
-    new = sized.drop("_old").join(rows.select("unit", "shard"), "unit").drop("unit")
+    new = sized.drop("_old").join(rows.select(F.col("unit").alias("_unit"), "shard"), "_unit").drop("_unit")
     touched = F.col("shard").isin(*affected) if affected else F.lit(False)
     written = stored(new.where(touched), "shards", partition_by=["shard"])
     if len(affected) == n_shards:

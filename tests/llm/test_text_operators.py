@@ -170,6 +170,42 @@ def test_bin_completion_tries_other_exact_fillings():
     assert sum(times for _, times in patterns) == 3
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_no_more_sequences_than_best_fit_decreasing(seed):
+    rng = random.Random(seed)
+    # Made-up pieces: more than half need a sequence of their own, as in a corpus of long documents.
+    lengths = [rng.randint(100, 1_000) if rng.random() < 0.4 else rng.randint(500, 1_024) for _ in range(600)]
+    spaces: list[int] = []
+    for n in sorted(lengths, reverse=True):
+        fitting = [s for s in spaces if s >= n]
+        if fitting:
+            spaces.remove(min(fitting))
+        spaces.append(min(fitting, default=1_024) - n)
+    assert sum(times for _, times in packing.best_fit(Counter(lengths), 1_024)) == len(spaces)
+    patterns = packing.plan(dict(Counter(lengths)), 1_024)
+    used = Counter(n for pattern, times in patterns for n in pattern for _ in range(times))
+    assert used == Counter(lengths) and max(sum(p) for p, _ in patterns) <= 1_024
+    assert sum(times for _, times in patterns) <= len(spaces)
+
+
+def test_frequent_lengths_are_numbered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "NUMBERED_TOGETHER", 40)
+    cut = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "if(id % 5 = 0, 3L, 5L) AS length", "id AS ids_crc32")
+    packed = packing.layout(cut, 8).collect()
+    spots = {(r.sequence_id, r.offset + k) for r in packed for k in range(r.length)}
+    assert len(packed) == 500 and len(spots) == sum(r.length for r in packed)
+    assert len({r.sequence_id for r in packed}) == 400
+
+
+def test_columns_with_the_names_of_results_give_way(docs):
+    named = docs.selectExpr("doc_id", "text", "'x' AS length", "'y' AS ids", "'z' AS shard", "'u' AS unit", "'v' AS size")
+    cut = packing.pieces(named, tokenizer_file("byte_bpe_50k.json"), 2, 128, with_ids=False)
+    assert dict(cut.dtypes)["length"] == "bigint" and "ids" in cut.columns and cut.where("length > 0").count() > 0
+    moved = resharding.rebalance(named, F.lit(0), 3)
+    assert sorted(moved.columns) == ["doc_id", "ids", "length", "shard", "size", "text", "unit"]
+    assert moved.where("shard BETWEEN 0 AND 2 AND unit = 'u'").count() == docs.count()
+
+
 def test_a_sequence_may_hold_thousands_of_pieces():
     assert packing.plan({1: 10_000}, 4_096) == [((1,) * 4_096, 2), ((1,) * 1_808, 1)]
 
