@@ -6,6 +6,7 @@ stored the layers, these jobs start from them: the raw exports may be gone.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.functions.casts import sql_name, sql_string
 from orderlake.operators import quality
-from orderlake.operators.sales import build_marts, shared_pairs
+from orderlake.operators.sales import build_marts, daily_sales, shared_pairs, sorted_small
 from orderlake.plans.context import LazyTables
 from orderlake.plans.refresh import QUALITY_TABLE, marts_from_store, staged_from_store
 from orderlake.sources.scratch import stored
@@ -68,6 +69,25 @@ def sales_revisions(store: LayerStore, new_daily_sales: DataFrame) -> DataFrame:
     return changed_days(old, new)
 
 
+def backfill_daily_sales(
+    store: LayerStore, orders: DataFrame, items: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Replace the stored daily sales from ``first`` to ``last`` by those of the staged ``orders`` and ``items``.
+
+    All other days keep their stored rows. Only orders bought in these days are
+    joined. The mart has one row per day, so writing it anew costs little; a
+    failure leaves the version before in place. Returns the whole mart.
+    """
+    if first > last:
+        raise ValueError(f"the first day {first} comes after the last day {last}")
+    day = F.to_date("order_purchase_timestamp")
+    corrected = daily_sales(orders.where(day.between(F.lit(first), F.lit(last))), items)
+    marts = {t: store.read(S.MART, t) for t in store.tables(S.MART)}
+    others = marts["daily_sales"].where(~F.col("order_date").between(F.lit(first), F.lit(last)))
+    store.replace_layer(S.MART, {**marts, "daily_sales": sorted_small(others.unionByName(corrected), "order_date")})
+    return store.read(S.MART, "daily_sales")
+
+
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """Days that only one mart has or whose rows differ, NULL equal to NULL."""
     measures = ("order_count", "item_count", "total_sales")

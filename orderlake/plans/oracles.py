@@ -7,12 +7,13 @@ reads views of the raw tables (``raw_orders`` ...), of the staged ones
 
 from __future__ import annotations
 
-from orderlake.operators import analytics, audits, cube, fulfilment, open_orders, profiling, quality, sales
+from orderlake.operators import analytics, audits, cube, double_counting, fulfilment, open_orders, profiling, quality, sales
 
 ORACLE_SQL: dict[str, str] = {
     "sales_cube": cube.SALES_CUBE_SQL,
     "open_orders_daily": open_orders.OPEN_ORDERS_DAILY_SQL,
     "raw_column_profile": profiling.RAW_COLUMN_PROFILE_SQL,
+    "double_counted_sales": double_counting.DOUBLE_COUNTED_SALES_SQL,
     "bucketed_join": sales.DELIVERED_ITEMS_SQL,
     "delivered_item_facts": sales.DELIVERED_ITEM_FACTS_SQL,
     "monthly_sales": sales.MONTHLY_SALES_SQL,

@@ -16,11 +16,13 @@ from orderlake.operators import (
     analytics,
     audits,
     cube,
+    double_counting,
     fulfilment,
     graph,
     mining,
     models,
     open_orders,
+    payouts,
     profiling,
     quality,
     sales,
@@ -429,6 +431,26 @@ def open_orders_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_orders.open_orders_daily(Tables(spark, source_dir).stg("orders"))
 
 
+def seller_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return payouts.seller_payouts(t.stg("orders"), t.stg("order_items"), t.stg("payments"))
+
+
+def double_counted_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return double_counting.double_counted_sales(
+        t.stg("orders"), t.stg("order_items"), t.stg("products"), t.stg("category_translation")
+    )
+
+
+def sales_star_schema(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store delivered sales with their dimensions; a ``store_root`` used before keeps all keys given there."""
+    from orderlake.plans import star
+
+    store = LayerStore(spark, store_root or files.scratch_dir(spark, "star"))
+    return star.refresh_star(store, LazyTables(S.TABLES, Tables(spark, source_dir, materialize=True).stg))
+
+
 # Basket mining and graphs
 def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
