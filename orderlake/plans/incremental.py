@@ -4,8 +4,11 @@
 each mart per batch::
 
     {root}/raw/{table}/batch={id}/        raw rows of batch id
-    {root}/staging/{table}/batch={id}/    staged rows first seen in batch id
-    {root}/mart/{name}/batch={id}/        mart snapshot after batch id
+    {root}/staging/{table}/batch={id}/    staged rows first seen in batch id,
+                                          large tables in part={n}/ by key
+    {root}/changed/sales/batch={id}/      item pairs of the orders it touched
+    {root}/mart/{name}/batch={id}/        mart snapshot after batch id, with
+                                          the sums that the next one adds to
     {root}/quality/batch={id}/            check results after batch id
     {root}/_commits/{id}                  written last: batch id is complete
 
@@ -18,11 +21,12 @@ without losing or repeating rows.
 
 Staged rows are added only if no equal row (NULLs equal) is already
 staged, so the staged tables always equal the staging jobs over all rows
-seen so far. Marts are rebuilt only for the groups a batch can change:
-the purchase days, sellers, payment methods and category labels touched
-by new orders, items or payments. The category mart is rebuilt whole only
-when a batch changes the product or translation lookups, since those can
-move existing pairs to other labels.
+seen so far. Marts are never rebuilt: a batch adds to their stored sums what
+its orders change (see ``mart_sums``). Orders, items, payments and customers
+are stored in parts by a hash of their key, and a batch opens only the parts
+that its own keys fall in. New products or translations can move earlier
+pairs to other labels; then the orders holding such products are looked up
+in all parts and count as touched.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ from pyspark.sql import types as T
 from orderlake import schemas as S
 from orderlake.operators import sales, staging
 from orderlake.operators.sales import build_marts
-from orderlake.plans import incremental_checks
+from orderlake.plans import incremental_checks, mart_sums
 from orderlake.sources import files
 from orderlake.sources.raw import conform
 
@@ -57,6 +61,11 @@ LOOKUP_KEYS: dict[str, str] = {
     "category_translation": "product_category_name",
 }
 
+# Staged tables that grow with the orders; their history is stored in parts by key.
+PARTED = ("orders", "order_items", "payments", "customers")
+PART = "part"
+SALES_MARTS = ("daily_sales", "seller_order_summary", "category_sales_summary")
+
 
 def not_already(new: DataFrame, existing: DataFrame, key: str | None = None) -> DataFrame:
     """Rows of ``new`` with no equal row in ``existing`` (all columns, NULLs equal).
@@ -72,117 +81,32 @@ def not_already(new: DataFrame, existing: DataFrame, key: str | None = None) ->
     return new.join(existing, _null_safe_on(new, existing, new.columns), "left_anti")
 
 
-def _restrict(df: DataFrame, keys: DataFrame, key: str, null_safe: bool) -> DataFrame:
-    k = keys.select(F.col(key).alias("_k")).distinct()
-    cond = df[key].eqNullSafe(k["_k"]) if null_safe else df[key] == k["_k"]
-    return df.join(k, cond, "left_semi")
-
-
-def _replace_groups(old: DataFrame, fresh: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    k = keys.select(F.col(key).alias("_k")).distinct()
-    kept = old.join(k, old[key].eqNullSafe(k["_k"]), "left_anti")
-    return kept.unionByName(fresh)
-
-
-def update_daily_sales(old: DataFrame, new_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
-    """Rebuild the days touched by new delivered orders or by new items of delivered orders."""
-    day = F.to_date("order_purchase_timestamp").alias("order_date")
-    delivered = sales.delivered_orders(st["orders"]).where(F.col("order_purchase_timestamp").isNotNull())
-    days_new_orders = sales.delivered_orders(new_st["orders"]).where(
-        F.col("order_purchase_timestamp").isNotNull()
-    ).select(day)
-    days_new_items = delivered.join(new_st["order_items"].select("order_id").distinct(), "order_id", "left_semi").select(day)
-    affected = days_new_orders.unionByName(days_new_items).distinct()
-    orders_of_days = delivered.join(affected, F.to_date(delivered["order_purchase_timestamp"]) == affected["order_date"], "left_semi")
-    fresh = sales.daily_sales(orders_of_days, st["order_items"])
-    return sales.sorted_small(_replace_groups(old, fresh, affected, "order_date"), "order_date")
-
-
-def update_seller_summary(old: DataFrame, new_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
-    """Rebuild the sellers of new items and of items of new delivered orders."""
-    new_orders = sales.delivered_orders(new_st["orders"]).select("order_id").distinct()
-    affected = (
-        new_st["order_items"].select("seller_id")
-        .unionByName(st["order_items"].join(new_orders, "order_id", "left_semi").select("seller_id"))
+def relabelled_orders(new_st: dict[str, DataFrame], old_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
+    """Ids of earlier orders whose items may change their label through new products or translations."""
+    native = new_st["category_translation"].select("product_category_name").distinct()
+    products = (
+        new_st["products"].select("product_id")
+        .unionByName(st["products"].join(native, "product_category_name", "left_semi").select("product_id"))
         .distinct()
     )
-    items = _restrict(st["order_items"], affected, "seller_id", null_safe=True)
-    fresh = sales.seller_order_summary(st["orders"], items)
-    return _replace_groups(old, fresh, affected, "seller_id").orderBy(
-        F.col("total_sales").desc_nulls_first(), F.col("seller_id").asc_nulls_last()
-    )
+    return old_st["order_items"].join(products, "product_id", "left_semi").select("order_id")
 
 
-def update_payment_summary(old: DataFrame, new_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
-    """Rebuild the payment methods of new payments and of payments of new delivered orders."""
-    new_orders = sales.delivered_orders(new_st["orders"]).select("order_id").distinct()
-    affected = (
-        new_st["payments"].select("payment_type")
-        .unionByName(st["payments"].join(new_orders, "order_id", "left_semi").select("payment_type"))
-        .distinct()
-    )
-    payments = _restrict(st["payments"], affected, "payment_type", null_safe=True)
-    fresh = sales.payment_type_summary(st["orders"], payments)
-    return sales.sorted_small(
-        _replace_groups(old, fresh, affected, "payment_type"),
-        F.col("total_payment_value").desc_nulls_first(),
-        F.col("payment_type").asc_nulls_last(),
-    )
-
-
-def new_delivered_pairs(new_st: dict[str, DataFrame], old_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
-    """Delivered pairs a batch adds: new items with any delivered order row, earlier items with new ones."""
-    new_orders = sales.delivered_orders(new_st["orders"]).select("order_id")
-    all_orders = _restrict(sales.delivered_orders(st["orders"]), new_st["order_items"], "order_id", null_safe=False)
-    old_items = _restrict(old_st["order_items"], new_orders, "order_id", null_safe=False)
-    return new_st["order_items"].join(all_orders.select("order_id"), "order_id").unionByName(
-        old_items.join(new_orders, "order_id")
-    )
-
-
-def update_category_summary(
-    old: DataFrame, new_st: dict[str, DataFrame], old_st: dict[str, DataFrame], st: dict[str, DataFrame]
-) -> DataFrame:
-    """Rebuild the labels of a batch's new delivered pairs; everything when the lookups change.
+class IncrementalStore:
+    """Append-only staged history with one commit per applied batch.
 
-    A label's total can only change through new pairs while products and
-    translations stay as they were. Its pairs are those whose product
-    carries the label, plus, for ``unknown``, pairs whose product is absent.
+    ``parts`` is the number of parts that a new store spreads its large
+    tables over; an existing store keeps the number it was made with. More
+    parts let small batches open less of a long history, at the price of more
+    files per batch.
     """
-    if not (new_st["products"].isEmpty() and new_st["category_translation"].isEmpty()):
-        return build_marts(st, only="category_sales_summary")["category_sales_summary"]
-    products, translation = st["products"], st["category_translation"]
-    touched = sales.with_category(new_delivered_pairs(new_st, old_st, st), products, translation)
-    labels = touched.select(F.col("category").alias("product_category_name")).distinct()
-    product_labels = sales.with_category(products.select("product_id").distinct(), products, translation)
-    affected_products = product_labels.join(
-        labels, product_labels["category"] == labels["product_category_name"], "left_semi"
-    ).select("product_id")
-    known = st["order_items"].join(affected_products, "product_id", "left_semi")
-    unknown = (
-        st["order_items"]
-        .join(products.select("product_id"), "product_id", "left_anti")
-        .withColumn("_label", F.lit(sales.UNKNOWN_LABEL))
-    )
-    unknown = unknown.join(labels, unknown["_label"] == labels["product_category_name"], "left_semi").drop("_label")
-    pairs = sales.delivered_pairs(st["orders"], known.unionByName(unknown))
-    fresh = sales.category_summary_from_pairs(pairs, products, translation).join(
-        labels, "product_category_name", "left_semi"
-    )
-    return sales.sorted_small(
-        _replace_groups(old, fresh, labels, "product_category_name"),
-        F.col("total_sales").desc_nulls_first(),
-        F.col("product_category_name").asc_nulls_last(),
-    )
-
 
-class IncrementalStore:
-    """Append-only staged history with one commit per applied batch."""
-
-    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
+    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4, parts: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.parallel_writes = parallel_writes
+        self._new_parts = parts
+        self._parts: int | None = None
         self._schemas: dict[tuple[str, str], T.StructType] = {}
 
     # Layout
@@ -190,6 +114,26 @@ class IncrementalStore:
         base = files.join(self.root, layer, name)
         return base if batch_id is None else files.join(base, f"batch={batch_id}")
 
+    @property
+    def parts(self) -> int:
+        """Parts per large table, written down when the store takes its first batch."""
+        if self._parts is None:
+            path = files.join(self.root, "_parts")
+            text = files.read_text(self.spark, path)
+            if not text:
+                text = str(self._new_parts)
+                files.create_text(self.spark, path, text)
+            self._parts = int(text)
+        return self._parts
+
+    def _part(self, table: str, parts: int):
+        return F.pmod(F.xxhash64(LOOKUP_KEYS[table]), F.lit(parts)).cast("int").alias(PART)
+
+    def _parts_written(self, batch_id: int, tables: Iterable[str]) -> list[int]:
+        """Parts in which a batch has staged rows of the given tables."""
+        names = [n for t in tables for n in files.list_names(self.spark, self._path("staging", t, batch_id))]
+        return sorted({int(n.removeprefix(f"{PART}=")) for n in names if n.startswith(f"{PART}=")})
+
     def committed(self) -> int | None:
         ids = [int(n) for n in files.list_names(self.spark, files.join(self.root, "_commits")) if n.isdigit()]
         return max(ids) if ids else None
@@ -215,16 +159,26 @@ class IncrementalStore:
         return self._schemas[key]
 
     def _empty(self, key: tuple[str, str]) -> DataFrame:
-        return self.spark.createDataFrame([], self._schema(*key))
+        # The constant filter tells the optimizer that joins with this table need no other side.
+        return self.spark.createDataFrame([], self._schema(*key)).where(F.lit(False))
 
     # Reading
-    def _history(self, layer: str, name: str, upto: int | None) -> DataFrame:
+    def _history(self, layer: str, name: str, upto: int | None, parts: list[int] | None = None) -> DataFrame:
+        """Rows of all batches up to ``upto``, of the given parts only if the table has parts."""
         path = self._path(layer, name)
         if upto is None or not files.exists(self.spark, path):
             return self._empty((layer, name))
-        schema = T.StructType(list(self._schema(layer, name).fields) + [T.StructField("batch", T.IntegerType())])
-        df = self.spark.read.schema(schema).parquet(path)
-        return df.where(F.col("batch") <= upto).drop("batch")
+        folders = ["batch", PART] if layer == "staging" and name in PARTED else ["batch"]
+        schema = T.StructType(list(self._schema(layer, name).fields) + [T.StructField(f, T.IntegerType()) for f in folders])
+        df = self.spark.read.schema(schema).parquet(path).where(F.col("batch") <= upto)
+        if parts is not None and PART in folders:
+            df = df.where(F.col(PART).isin(parts))
+        return df.drop(*folders)
+
+    def _batch(self, table: str, batch_id: int) -> DataFrame:
+        """Rows that one batch added to a staged table."""
+        schema = self._schema("staging", table)
+        return self.spark.read.schema(schema).parquet(self._path("staging", table, batch_id)).select(*schema.names)
 
     def raw(self, table: str, upto: int | None = None) -> DataFrame:
         """Raw rows of all batches up to ``upto`` (default: last commit)."""
@@ -257,50 +211,110 @@ class IncrementalStore:
     ) -> bool:
         """Apply one batch of raw rows; returns False when it was already committed.
 
-        Tables are staged as concurrent jobs, then the mart snapshots are
-        written as concurrent jobs, then the checks; the commit marker
-        comes last.
+        Tables are staged as concurrent jobs, then the mart snapshots and the
+        check counters are written as concurrent jobs, then the check results;
+        the commit marker comes last.
         """
         from orderlake.concurrency import run_all
 
         last = self.committed()
         if last is not None and batch_id <= last:
             return False
+        part_count = self.parts
 
         def stage_table(t: str):
             def task() -> None:
                 conform(raw_batch[t], t).write.mode("overwrite").parquet(self._path("raw", t, batch_id))
                 stored = self.spark.read.schema(S.raw_schema(t)).parquet(self._path("raw", t, batch_id))
                 fresh = staging.stage_table(stored, t)
-                not_already(fresh, self.staged(t, upto=last), LOOKUP_KEYS[t]).write.mode("overwrite").parquet(
-                    self._path("staging", t, batch_id)
-                )
+                path = self._path("staging", t, batch_id)
+                if t not in PARTED:
+                    not_already(fresh, self.staged(t, upto=last), LOOKUP_KEYS[t]).write.mode("overwrite").parquet(path)
+                    return
+                if last is not None:
+                    parts = [r[PART] for r in stored.select(self._part(t, part_count)).distinct().collect()]
+                    fresh = not_already(fresh, self._history("staging", t, last, parts), LOOKUP_KEYS[t])
+                parted = fresh.select("*", self._part(t, part_count)).hint("rebalance", F.col(PART))
+                parted.write.mode("overwrite").partitionBy(PART).parquet(path)
 
             return task
 
         run_all({t: stage_table(t) for t in S.TABLES if t in raw_batch}, self.parallel_writes)
         new_st = {
-            t: self.spark.read.schema(self._schema("staging", t)).parquet(self._path("staging", t, batch_id))
+            t: self._batch(t, batch_id)
             if t in raw_batch
             else self._empty(("staging", t))
             for t in S.TABLES
         }
         st = {t: self._history("staging", t, batch_id) for t in S.TABLES}
+        tasks = {"marts": lambda: self._update_marts(batch_id, last, new_st, st, marts)}
+        if with_quality:
+            tasks["counters"] = lambda: self._update_counters(batch_id, last, raw_batch, new_st, st)
+        run_all(tasks, self.parallel_writes)
+        if with_quality:
+            self._write_results(batch_id, st, marts)
+        files.create_text(self.spark, files.join(self.root, "_commits", str(batch_id)), "")
+        return True
 
-        old_st = {t: self._history("staging", t, last) for t in S.TABLES}
+    def _update_marts(
+        self, batch_id: int, last: int | None, new_st: dict[str, DataFrame], st: dict[str, DataFrame], marts: tuple[str, ...]
+    ) -> None:
+        """Write the next snapshot of each mart: the last one plus what this batch changes."""
+        from orderlake.concurrency import run_all
 
-        def snapshot(name: str):
+        old_st = {t: self._history("staging", t, last) for t in S.TABLES}
+        lookups_changed = (
+            last is not None
+            and "category_sales_summary" in marts
+            and not (new_st["products"].isEmpty() and new_st["category_translation"].isEmpty())
+        )
+
+        def pairs_with(facts: str) -> DataFrame:
+            parts = self._parts_written(batch_id, ("orders", facts))
+            touched = new_st[facts].select("order_id").unionByName(
+                sales.delivered_orders(new_st["orders"]).select("order_id")
+            )
+            if facts == "order_items" and lookups_changed:
+                touched, parts = touched.unionByName(relabelled_orders(new_st, old_st, st)), None
+            old_orders, old_facts = (self._history("staging", t, last, parts) for t in ("orders", facts))
+            return mart_sums.changed_pairs(touched.distinct(), new_st["orders"], old_orders, new_st[facts], old_facts)
+
+        def snapshot(name: str, pairs: DataFrame):
             def task() -> None:
-                fresh = self._updated_mart(name, self.mart(name, upto=last), new_st, old_st, st)
+                layout = mart_sums.LAYOUTS[name]
+                if name == "daily_sales":
+                    dated = pairs.where(F.col("order_purchase_timestamp").isNotNull())
+                    rows = mart_sums.signed(dated.withColumn(layout.key, F.to_date("order_purchase_timestamp")))
+                elif name == "category_sales_summary":
+                    rows = self._labelled(pairs, old_st, st, lookups_changed).withColumnRenamed("category", layout.key)
+                else:
+                    rows = mart_sums.signed(pairs)
+                previous = None if last is None else self.spark.read.parquet(self._path("mart", name, last))
+                fresh = mart_sums.merge(previous, mart_sums.changes(rows, layout), layout)
                 fresh.write.mode("overwrite").parquet(self._path("mart", name, batch_id))
 
             return task
 
-        run_all({m: snapshot(m) for m in marts}, self.parallel_writes)
-        if with_quality:
-            self._update_checks(batch_id, last, raw_batch, new_st, st, marts)
-        files.create_text(self.spark, files.join(self.root, "_commits", str(batch_id)), "")
-        return True
+        tasks = {}
+        if any(m in SALES_MARTS for m in marts):
+            path = self._path("changed", "sales", batch_id)
+            pairs = pairs_with("order_items").drop("shipping_limit_date")
+            pairs.write.mode("overwrite").parquet(path)
+            sold = self.spark.read.schema(pairs.schema).parquet(path)
+            tasks = {m: snapshot(m, sold) for m in marts if m in SALES_MARTS}
+        if "payment_type_summary" in marts:
+            tasks["payment_type_summary"] = snapshot("payment_type_summary", pairs_with("payments"))
+        run_all(tasks, self.parallel_writes)
+
+    @staticmethod
+    def _labelled(pairs: DataFrame, old_st: dict[str, DataFrame], st: dict[str, DataFrame], lookups_changed: bool) -> DataFrame:
+        """Signed pairs with their labels, earlier ones as the lookups gave them then."""
+        now = sales.with_category(pairs, st["products"], st["category_translation"])
+        if not lookups_changed:
+            return mart_sums.signed(now)
+        before = pairs.where(F.col(mart_sums.WAS_THERE))
+        before = sales.with_category(before, old_st["products"], old_st["category_translation"])
+        return now.withColumn(mart_sums.SIGN, F.lit(1)).unionByName(before.withColumn(mart_sums.SIGN, F.lit(-1)))
 
     def _check_state(self, batch_id: int | None) -> DataFrame | None:
         """Counters after batch ``batch_id``, rebuilt from history if that batch kept none."""
@@ -314,16 +328,15 @@ class IncrementalStore:
         raw = {t: self._history("raw", t, batch_id) for t in S.TABLES}
         return incremental_checks.fold(None, incremental_checks.batch_deltas(raw, history, empty, history))
 
-    def _update_checks(
+    def _update_counters(
         self,
         batch_id: int,
         last: int | None,
         raw_batch: dict[str, DataFrame],
         new_st: dict[str, DataFrame],
         st: dict[str, DataFrame],
-        marts: tuple[str, ...],
     ) -> None:
-        """Carry the check counters forward by this batch and write the 39 results."""
+        """Carry the check counters forward by this batch."""
         new_raw = {
             t: self.spark.read.schema(S.raw_schema(t)).parquet(self._path("raw", t, batch_id))
             if t in raw_batch
@@ -331,26 +344,19 @@ class IncrementalStore:
             for t in S.TABLES
         }
         old_st = {t: self._history("staging", t, last) for t in S.TABLES}
-        deltas = incremental_checks.batch_deltas(new_raw, new_st, old_st, st)
+        order_parts = self._parts_written(batch_id, ("orders", "order_items", "payments"))
+        parts = {t: order_parts for t in ("orders", "order_items", "payments")}
+        parts["customers"] = self._parts_written(batch_id, ("customers",))
+        old_by_key, all_by_key = (
+            {t: self._history("staging", t, upto, parts.get(t)) for t in S.TABLES} for upto in (last, batch_id)
+        )
+        deltas = incremental_checks.batch_deltas(new_raw, new_st, old_st, st, old_by_key, all_by_key)
         counters = incremental_checks.fold(self._check_state(last), deltas)
         counters.write.mode("overwrite").parquet(self._path("checks", "counters", batch_id))
+
+    def _write_results(self, batch_id: int, st: dict[str, DataFrame], marts: tuple[str, ...]) -> None:
+        """Write the 39 results from the counters and marts after this batch."""
         counters = self.spark.read.parquet(self._path("checks", "counters", batch_id))
         built = {m: self.mart(m, upto=batch_id) if m in marts else build_marts(st, only=m)[m] for m in S.MARTS}
         results = incremental_checks.results(counters, built)
         results.write.mode("overwrite").parquet(self._path("quality", "results", batch_id))
-
-    @staticmethod
-    def _updated_mart(
-        name: str,
-        old: DataFrame,
-        new_st: dict[str, DataFrame],
-        old_st: dict[str, DataFrame],
-        st: dict[str, DataFrame],
-    ) -> DataFrame:
-        if name == "daily_sales":
-            return update_daily_sales(old, new_st, st)
-        if name == "seller_order_summary":
-            return update_seller_summary(old, new_st, st)
-        if name == "payment_type_summary":
-            return update_payment_summary(old, new_st, st)
-        return update_category_summary(old, new_st, old_st, st)

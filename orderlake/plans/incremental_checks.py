@@ -164,11 +164,20 @@ def results(counters: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     return Q.with_status(Q.emit(wide, rows))
 
 
-def batch_deltas(new_raw: dict, new_st: dict, old_st: dict, all_st: dict) -> list[DataFrame]:
-    """Every counter change brought by one batch; tables absent from it are empty frames."""
+def batch_deltas(
+    new_raw: dict, new_st: dict, old_st: dict, all_st: dict, old_by_key: dict | None = None, all_by_key: dict | None = None
+) -> list[DataFrame]:
+    """Every counter change brought by one batch; tables absent from it are empty frames.
+
+    ``old_by_key`` and ``all_by_key`` may hold less history: the rows whose own
+    lookup key can occur in the batch. Comparisons on that key use them.
+    """
+    old_by_key, all_by_key = old_by_key or old_st, all_by_key or all_st
     deltas = []
     for t in S.TABLES:
-        deltas += table_deltas(t, new_raw[t], new_st[t], old_st[t])
-    deltas += [reference_delta(c, k, p, new_st, old_st, all_st) for c, k, p in Q.REFERENCES]
-    deltas.append(sales_delta(new_st, old_st, all_st))
+        deltas += table_deltas(t, new_raw[t], new_st[t], old_by_key[t])
+    for child, key, parent in Q.REFERENCES:
+        old, everything = (old_by_key, all_by_key) if key == "order_id" else (old_st, all_st)
+        deltas.append(reference_delta(child, key, parent, new_st, old, everything))
+    deltas.append(sales_delta(new_st, old_by_key, all_by_key))
     return deltas
