@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -64,6 +65,14 @@ def test_bytes_that_occurred_earlier_go(docs, odd_docs, no_docs, rows):
     assert repeated_bytes.remove_repeats(no_docs).collect() == []
 
 
+def test_places_in_a_block_do_not_depend_on_the_order_of_its_rows():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh", k=rng.randint(0, 300))) for _ in range(40)]
+    rows = [{"_key": k // 2, "_block": 0, "text": t or None} for k, t in enumerate(texts + texts[:20])]
+    sent = lambda rows: repeated_bytes.Fragments(pa.Table.from_pylist(rows), "text").rows(0, 3).sort_by("_shard")
+    assert sent(rows) == sent(rng.sample(rows, len(rows)))
+
+
 def test_rows_without_an_id_are_spread_over_blocks(spark, monkeypatch):
     monkeypatch.setattr(exchange, "BLOCK_CHARS", 1_000)
     docs = spark.createDataFrame([(None, f"{i} " * 50) for i in range(100)], "doc_id long, text string")
