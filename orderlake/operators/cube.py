@@ -6,7 +6,8 @@ counts of distinct orders don't, so each level needs its own. They are all taken
 from one table of partial results: the pairs reduced to one row for each order
 and combination of values. Only these rows, not the pairs, are multiplied by the
 eight levels, and they are grouped by order as well as by level first, so that a
-total over everything is still spread over all tasks.
+total over everything is still spread over all tasks. The pairs are brought
+together by order once, before all this, so the multiplied rows stay where they are.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def cube(pairs: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     ``kept`` names the dimensions of a row's level, joined by ``+``. The others
     are NULL; a kept one may be NULL too and is then a group of its own.
     """
-    per_order = pairs.groupBy("order_id", *dimensions).agg(
+    per_order = pairs.repartition("order_id").groupBy("order_id", *dimensions).agg(
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("sales"), F.sum("freight_value").alias("freight")
     )
     rows = [
@@ -65,10 +66,10 @@ def sales_cube(
     An order whose customer is unknown counts under the NULL state; one with
     several customer rows counts once for each.
     """
-    pairs = delivered_pairs(orders, items, ("order_purchase_timestamp", "customer_id"))
-    placed = with_category(pairs, products, translation).join(
-        customers.select("customer_id", "customer_state"), "customer_id", "left"
-    )
+    # Items and orders get their dimensions before they meet, so the pairs come out together by order.
+    located = orders.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    labelled = with_category(items, products, translation)
+    placed = delivered_pairs(located, labelled, ("order_purchase_timestamp", "customer_state"))
     month = F.trunc("order_purchase_timestamp", "month").alias("order_month")
     return cube(placed.select("order_id", month, "category", "customer_state", "price", "freight_value"), DIMENSIONS)
 

@@ -111,3 +111,11 @@ def test_revised_days(spark):
     got = {r.order_date: (r.old_item_count, r.new_item_count, r.sales_change) for r in from_store.changed_days(old, new).collect()}
     assert got == {"d2": (2, 3, 4), "d3": (1, None, -7), "d4": (None, 1, 4)}
     assert from_store.changed_days(old, old).collect() == []
+
+
+def test_cube_brings_orders_together_once(spark, capsys):
+    from orderlake.operators.cube import cube
+
+    pairs = spark.createDataFrame([("o1", "a", "x", 1, 2)], "order_id string, month string, category string, price int, freight_value int")
+    cube(pairs, ("month", "category")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(order_id") == 1
