@@ -143,7 +143,7 @@ def write_keyed(df: DataFrame, path: str, key: str | None) -> None:
     data on key lookups and joins.
     """
     out = df.sortWithinPartitions(key) if key else df
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").parquet(path, compression=files.COMPRESSION)
 
 
 class UnknownColumnsError(ValueError):

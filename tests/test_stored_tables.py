@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from orderlake import schemas as S
@@ -119,3 +121,11 @@ def test_cube_brings_orders_together_once(spark, capsys):
     pairs = spark.createDataFrame([("o1", "a", "x", 1, 2)], "order_id string, month string, category string, price int, freight_value int")
     cube(pairs, ("month", "category")).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_stored_tables_are_compressed_for_ids(spark):
+    from orderlake.sources.scratch import stored
+
+    ids = spark.range(20_000).selectExpr("md5(CAST(id AS STRING)) AS id")
+    size = lambda df: sum(os.path.getsize(f.removeprefix("file:").replace("///", "/")) for f in df.inputFiles())
+    assert size(stored(ids, "ids")) < 20_000 * 24
