@@ -224,18 +224,18 @@ class IncrementalStore:
 
         def stage_table(t: str):
             def task() -> None:
-                conform(raw_batch[t], t).write.mode("overwrite").parquet(self._path("raw", t, batch_id))
+                conform(raw_batch[t], t).write.mode("overwrite").parquet(self._path("raw", t, batch_id), compression=files.COMPRESSION)
                 stored = self.spark.read.schema(S.raw_schema(t)).parquet(self._path("raw", t, batch_id))
                 fresh = staging.stage_table(stored, t)
                 path = self._path("staging", t, batch_id)
                 if t not in PARTED:
-                    not_already(fresh, self.staged(t, upto=last), LOOKUP_KEYS[t]).write.mode("overwrite").parquet(path)
+                    not_already(fresh, self.staged(t, upto=last), LOOKUP_KEYS[t]).write.mode("overwrite").parquet(path, compression=files.COMPRESSION)
                     return
                 if last is not None:
                     parts = [r[PART] for r in stored.select(self._part(t, part_count)).distinct().collect()]
                     fresh = not_already(fresh, self._history("staging", t, last, parts), LOOKUP_KEYS[t])
                 parted = fresh.select("*", self._part(t, part_count)).hint("rebalance", F.col(PART))
-                parted.write.mode("overwrite").partitionBy(PART).parquet(path)
+                parted.write.mode("overwrite").partitionBy(PART).parquet(path, compression=files.COMPRESSION)
 
             return task
 
@@ -291,7 +291,7 @@ class IncrementalStore:
                     rows = mart_sums.signed(pairs)
                 previous = None if last is None else self.spark.read.parquet(self._path("mart", name, last))
                 fresh = mart_sums.merge(previous, mart_sums.changes(rows, layout), layout)
-                fresh.write.mode("overwrite").parquet(self._path("mart", name, batch_id))
+                fresh.write.mode("overwrite").parquet(self._path("mart", name, batch_id), compression=files.COMPRESSION)
 
             return task
 
@@ -299,7 +299,7 @@ class IncrementalStore:
         if any(m in SALES_MARTS for m in marts):
             path = self._path("changed", "sales", batch_id)
             pairs = pairs_with("order_items").drop("shipping_limit_date")
-            pairs.write.mode("overwrite").parquet(path)
+            pairs.write.mode("overwrite").parquet(path, compression=files.COMPRESSION)
             sold = self.spark.read.schema(pairs.schema).parquet(path)
             tasks = {m: snapshot(m, sold) for m in marts if m in SALES_MARTS}
         if "payment_type_summary" in marts:
@@ -352,11 +352,11 @@ class IncrementalStore:
         )
         deltas = incremental_checks.batch_deltas(new_raw, new_st, old_st, st, old_by_key, all_by_key)
         counters = incremental_checks.fold(self._check_state(last), deltas)
-        counters.write.mode("overwrite").parquet(self._path("checks", "counters", batch_id))
+        counters.write.mode("overwrite").parquet(self._path("checks", "counters", batch_id), compression=files.COMPRESSION)
 
     def _write_results(self, batch_id: int, st: dict[str, DataFrame], marts: tuple[str, ...]) -> None:
         """Write the 39 results from the counters and marts after this batch."""
         counters = self.spark.read.parquet(self._path("checks", "counters", batch_id))
         built = {m: self.mart(m, upto=batch_id) if m in marts else build_marts(st, only=m)[m] for m in S.MARTS}
         results = incremental_checks.results(counters, built)
-        results.write.mode("overwrite").parquet(self._path("quality", "results", batch_id))
+        results.write.mode("overwrite").parquet(self._path("quality", "results", batch_id), compression=files.COMPRESSION)
