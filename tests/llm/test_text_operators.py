@@ -292,6 +292,14 @@ def test_fingerprints_estimate_weighted_jaccard(docs, odd_docs, no_docs, rows):
     assert weighted_sampling.compare_with_edits(no_docs).collect() == []
 
 
+def test_fingerprints_are_stored_as_bytes(docs, monkeypatch):
+    kept, stored = {}, weighted_sampling.stored
+    monkeypatch.setattr(weighted_sampling, "stored", lambda df, purpose: kept.setdefault(purpose, stored(df, purpose)))
+    weighted_sampling.compare_with_edits(docs.limit(5))
+    types = dict(kept["fingerprints"].dtypes)
+    assert {types[c] for c in ("fingerprint", "edited_fingerprint", "edited_sha256")} == {"binary"}
+
+
 def test_quality_counts_and_order(docs, odd_docs, no_docs, rows):
     got = by_id(quality_cascade.quality_report(docs), "n_words", "n_repeat_words", "n_dup_lines", "base_failed", "kept")
     for i, text, *_ in rows:
