@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from orderlake.llm import byte_bpe, exchange, grammar_files, packing, quality_cascade, repeated_bytes, repeated_phrases
 from orderlake.llm import resharding, simhash, toxicity, weighted_sampling
+from orderlake.llm.batches import frees_memory
 
 
 def tokenizer_file(name: str) -> str:
@@ -206,6 +207,17 @@ def test_frequent_lengths_are_numbered_in_parts(spark, monkeypatch):
     assert len({r.sequence_id for r in packed}) == 400
 
 
+def test_long_pieces_are_numbered_in_smaller_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "NUMBERED_TOKENS", 200)
+    tables, create = [], spark.createDataFrame
+    monkeypatch.setattr(spark, "createDataFrame", lambda rows, schema: tables.append(rows) or create(rows, schema))
+    cut = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "if(id % 5 = 0, 1L, 8L) AS length", "id AS ids_crc32")
+    packed = packing.layout(cut, 8).collect()
+    spots = {(r.sequence_id, r.offset + k) for r in packed for k in range(r.length)}
+    assert len(packed) == 500 and len(spots) == sum(r.length for r in packed)
+    assert dict(tables[0]) == {1: 1, 8: 17}
+
+
 def test_columns_with_the_names_of_results_give_way(docs):
     named = docs.selectExpr("doc_id", "text", "'x' AS length", "'y' AS ids", "'z' AS shard", "'u' AS unit", "'v' AS size")
     cut = packing.pieces(named, tokenizer_file("byte_bpe_50k.json"), 2, 128, with_ids=False)
@@ -300,6 +312,22 @@ def test_fingerprints_are_stored_as_bytes(docs, monkeypatch):
     assert {types[c] for c in ("fingerprint", "edited_fingerprint", "edited_sha256")} == {"binary"}
 
 
+def test_finished_tasks_return_their_memory():
+    def resident_mb() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGESIZE") >> 20
+
+    pinned = []
+
+    def run(batches):
+        held = [np.ones(10_000) for _ in range(5_000)]
+        pinned.append(np.ones(1_000))  # outlives the task at the end of the heap
+        yield resident_mb() + 0 * len(held)
+
+    [full] = frees_memory(run)(iter(()))
+    assert resident_mb() < full - 300
+
+
 def test_quality_counts_and_order(docs, odd_docs, no_docs, rows):
     got = by_id(quality_cascade.quality_report(docs), "n_words", "n_repeat_words", "n_dup_lines", "base_failed", "kept")
     for i, text, *_ in rows:
