@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from orderlake.functions.components import components
 from orderlake.operators import graph, mining
 from orderlake.plans import queries
 from orderlake.plans.context import Tables
@@ -123,6 +124,22 @@ def test_a_long_chain_is_one_component(spark):
     assert len(nodes) == 601 and {r.label for r in nodes} == {"s000"}
 
 
+def test_buyers_of_one_seller_add_no_links(spark, monkeypatch):
+    # Made-up links: 500 buyers of s1, one of whom also bought from s2.
+    rows = [("s1", f"p{i:03}") for i in range(500)] + [("s2", "p007")]
+    edges = spark.createDataFrame(rows, "seller_id string, customer_unique_id string")
+    searched = []
+
+    def recorded(links, *ends):
+        searched.append(links.count())
+        return components(links, *ends)
+
+    monkeypatch.setattr(graph, "components", recorded)
+    nodes = graph.bipartite_components(edges, "seller_id", "customer_unique_id").collect()
+    assert len(nodes) == 502 and {r.label for r in nodes} == {"s1"}
+    assert searched == [1]
+
+
 def test_components_match_union_find(spark, sf001):
     t = Tables(spark, sf001)
     edges = [
