@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from orderlake import schemas as S
 from orderlake.functions import casts
+from orderlake.functions.repeats import distinct_rows
 
 
 def conversion_exprs(spec: tuple[S.StagedColumn, ...]) -> list[str]:
@@ -39,6 +40,11 @@ def stage_table(raw: DataFrame, table: str) -> DataFrame:
     return stage(raw, S.STAGING_SPECS[table])
 
 
+def stage_stored(raw: DataFrame, table: str) -> DataFrame:
+    """``stage_table`` of a stored table, which is read twice so that few rows have to be moved."""
+    return distinct_rows(typed(raw, S.STAGING_SPECS[table]))
+
+
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Orders with the five lifecycle times parsed."""
     return stage_table(raw_orders, "orders")

@@ -123,7 +123,8 @@ def rows_sharing_a_key(staged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     if len(keys) == 1:
         shared |= F.col(f"_{keys[0]}").isNull()
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    return staged.join(per_key.where(shared), same, "left_semi")
+    # Stored, the usually few keys have a known size, so Spark can send them to the rows and leave these in place.
+    return staged.join(stored(per_key.where(shared).drop("_n"), "shared-keys"), same, "left_semi")
 
 
 def failed_check_rows(store: LayerStore) -> DataFrame:

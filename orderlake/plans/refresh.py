@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas as S
+from orderlake.concurrency import run_all
 from orderlake.operators import quality, staging
 from orderlake.operators.sales import build_marts, shared_pairs
 from orderlake.sources import files
@@ -46,9 +47,13 @@ def refresh_from_raw(
 ) -> DataFrame:
     """Rebuild staging, marts and quality from the store's committed raw layer."""
     raw = raw_from_store(store)
-    store.replace_layer(
-        S.STAGING, {S.staged_name(t): staging.stage_table(raw[t], t) for t in S.TABLES}, on_table_written
-    )
+    staged: dict[str, DataFrame] = {}
+
+    def stage(t: str) -> Callable[[], None]:
+        return lambda: staged.update({t: staging.stage_stored(raw[t], t)})
+
+    run_all({t: stage(t) for t in S.TABLES})
+    store.replace_layer(S.STAGING, {S.staged_name(t): staged[t] for t in S.TABLES}, on_table_written)
     st = staged_from_store(store)
     # Items joined to delivered orders once; the item marts and the
     # reconciliation aggregate this one join.
