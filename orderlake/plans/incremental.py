@@ -32,13 +32,13 @@ in all parts and count as touched.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas as S
+from orderlake.functions.repeats import rows_not_in
 from orderlake.operators import sales, staging
 from orderlake.operators.sales import build_marts
 from orderlake.plans import incremental_checks, mart_sums
@@ -46,11 +46,7 @@ from orderlake.sources import files
 from orderlake.sources.raw import conform
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Iterable[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
-# Column on which staged history is narrowed before rows are compared.
+# Column by whose hash the large tables are stored in parts.
 LOOKUP_KEYS: dict[str, str] = {
     "orders": "order_id",
     "order_items": "order_id",
@@ -67,20 +63,6 @@ PART = "part"
 SALES_MARTS = ("daily_sales", "seller_order_summary", "category_sales_summary")
 
 
-def not_already(new: DataFrame, existing: DataFrame, key: str | None = None) -> DataFrame:
-    """Rows of ``new`` with no equal row in ``existing`` (all columns, NULLs equal).
-
-    With ``key``, ``existing`` is first narrowed to rows whose key occurs
-    in ``new`` (NULL matching NULL): equal rows share their key, so the
-    result is unchanged, and only history rows that can match reach the
-    row-by-row comparison.
-    """
-    if key is not None:
-        keys = new.select(F.col(key).alias("_key")).distinct()
-        existing = existing.join(keys, existing[key].eqNullSafe(keys["_key"]), "left_semi")
-    return new.join(existing, _null_safe_on(new, existing, new.columns), "left_anti")
-
-
 def relabelled_orders(new_st: dict[str, DataFrame], old_st: dict[str, DataFrame], st: dict[str, DataFrame]) -> DataFrame:
     """Ids of earlier orders whose items may change their label through new products or translations."""
     native = new_st["category_translation"].select("product_category_name").distinct()
@@ -226,14 +208,16 @@ class IncrementalStore:
             def task() -> None:
                 conform(raw_batch[t], t).write.mode("overwrite").parquet(self._path("raw", t, batch_id), compression=files.COMPRESSION)
                 stored = self.spark.read.schema(S.raw_schema(t)).parquet(self._path("raw", t, batch_id))
-                fresh = staging.stage_table(stored, t)
+                fresh = staging.stage_stored(stored, t)
                 path = self._path("staging", t, batch_id)
                 if t not in PARTED:
-                    not_already(fresh, self.staged(t, upto=last), LOOKUP_KEYS[t]).write.mode("overwrite").parquet(path, compression=files.COMPRESSION)
+                    if last is not None:
+                        fresh = rows_not_in(fresh, self._history("staging", t, last))
+                    fresh.write.mode("overwrite").parquet(path, compression=files.COMPRESSION)
                     return
                 if last is not None:
                     parts = [r[PART] for r in stored.select(self._part(t, part_count)).distinct().collect()]
-                    fresh = not_already(fresh, self._history("staging", t, last, parts), LOOKUP_KEYS[t])
+                    fresh = rows_not_in(fresh, self._history("staging", t, last, parts))
                 parted = fresh.select("*", self._part(t, part_count)).hint("rebalance", F.col(PART))
                 parted.write.mode("overwrite").partitionBy(PART).parquet(path, compression=files.COMPRESSION)
 
