@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from orderlake.llm import byte_bpe, exchange, grammar_files, packing, quality_cascade, repeated_bytes, repeated_phrases
 from orderlake.llm import resharding, simhash, toxicity, weighted_sampling
 from orderlake.llm.batches import frees_memory
+from orderlake.llm.tokenization import WordMemory
 
 
 def tokenizer_file(name: str) -> str:
@@ -251,6 +252,32 @@ def test_token_files_round_trip(spark, docs, odd_docs, no_docs, rows):
         assert grammar_files.read(spark, files).count() == table.count()
 
 
+def test_columns_of_words_are_encoded_as_by_the_tokenizer():
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    texts = ["", None, " \n", "  Two  words!! ", "it's 'twas", "\u00c9t\u00e9 e\u0301 STRASSE stra\u00dfe", "a\x1cb\x0bc", "<|endoftext|> 12a"]
+    ids, n_ids = WordMemory(path, True).encode_words(pa.array(texts), 1)
+    got = np.split(ids, np.cumsum(n_ids)[:-1])
+    assert [g.tolist() for g in got] == [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+
+
+def test_blocks_expand_each_rule_once_for_all_documents(monkeypatch):
+    rng = np.random.default_rng(5)
+    n_ids = rng.integers(1, 90, 60)
+    ids, owner = rng.integers(0, 5, n_ids.sum()).astype(np.uint32), np.repeat(np.arange(60), n_ids)
+    left, right, symbols, kept = grammar_files.compress(ids, owner, 10)
+    lengths = grammar_files.expansion_lengths(left, right, 10)
+    row = {k: v.astype(np.uint32).tobytes() for k, v in {"left": left, "right": right, "expansion": lengths, "symbols": symbols}.items()}
+    starts = np.searchsorted(kept, np.arange(60)).tolist()
+    block = grammar_files.Block(row | {"first_rule": 10, "n_ids": n_ids.tolist(), "starts": starts})
+    expand, calls = grammar_files.expand, []
+    monkeypatch.setattr(grammar_files, "expand", lambda *a: calls.append(1) or expand(*a))
+    together = [d.tolist() for d in block.documents()]
+    assert len(calls) == 1
+    assert together == [block.document(k).tolist() for k in range(60)] == [ids[owner == k].tolist() for k in range(60)]
+
+
 def test_no_frequent_pair_of_ids_is_left():
     rng = np.random.default_rng(4)
     passage = rng.integers(0, 1_000, 700)
